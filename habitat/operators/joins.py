@@ -1,0 +1,21 @@
+"""Join helpers that broadcast only inputs of a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup broadcast to every task: a postal directory of a country is
+# tens of thousands of lines, far below this bound.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only when a count shows it holds at most ``max_rows`` rows.
+
+    Larger inputs are returned unchanged and joined by shuffle, where
+    adaptive execution splits skewed partitions.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -1,0 +1,5 @@
+"""Reference SQL of the queries, collected from the plan modules."""
+
+from __future__ import annotations
+
+REFERENCE_SQL: dict[str, str] = {}
