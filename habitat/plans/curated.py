@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from habitat.functions import reference_sql as R
 from habitat.functions.cleaning import (
     LATITUDE_TYPE,
     RATE_TYPE,
@@ -306,3 +307,63 @@ def department_constraint_violations(departements: DataFrame) -> DataFrame:
         .where("r.broken")
         .select("num_dep", F.col("r.rule").alias("rule"), F.col("r.lines").cast("long").alias("lines"))
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+CURATED_COMMUNES_SQL = f"""
+SELECT *, {R.RUN_AT} AS created_at, {R.RUN_AT} AS updated_at FROM {R.curated_commune_rows_view()} c
+"""
+
+ASSIGN_COMMUNE_IDS_SQL = f"""
+SELECT ROW_NUMBER() OVER (ORDER BY {R.commune_order()}) AS id, insee5 AS code_commune_INSEE,
+       postal5 AS code_postal, nom_commune_postal
+FROM {R.commune_lines_view()} l
+"""
+
+_CRIME_PAIRS = f"""(
+  SELECT c.*, l.nom_commune AS line_name, {R.pad('l.code_postal')} AS line_postal
+  FROM {R.crime_view()} c
+  JOIN communes l ON c.codgeo = {R.pad('l.code_commune_INSEE')}
+)"""
+
+CURATED_CRIME_SQL = f"""
+SELECT {R.whole_number('annee')} AS annee, classe, unite_de_compte,
+       {R.decimal_text('valeur_publiee', 'DECIMAL(15,2)', comma=False)} AS valeur_publiee,
+       {R.whole_number('faits')} AS faits, line_name AS nom_commune, line_postal AS code_postal,
+       rate AS tauxpourmille, {R.RUN_AT} AS created_at, {R.RUN_AT} AS updated_at
+FROM {_CRIME_PAIRS} p
+"""
+
+CRIME_RATE_BY_COMMUNE_NAME_SQL = f"""
+SELECT line_name AS nom_commune, {R.rate_mean()} AS safety_rate, COUNT(*) AS pairs
+FROM {_CRIME_PAIRS} p GROUP BY line_name
+"""
+
+DEPARTMENT_ROWS_SUBQUERY = f"""(
+  SELECT d.num_dep, d.dep_name, d.region_name, m.average_cost, m.safety_rate, s.avg_valeur_fonciere
+  FROM {R.valid_departments_view()} d
+  LEFT JOIN (SELECT dept_code, {R.price_mean('average_cost')} AS average_cost,
+                    {R.rate_mean('safety_rate')} AS safety_rate
+             FROM (SELECT {R.department_of('postal5')} AS dept_code, average_cost, safety_rate
+                   FROM {R.commune_indicators_view()} i) x GROUP BY dept_code) m ON d.num_dep = m.dept_code
+  LEFT JOIN (SELECT dept_code, {R.price_mean()} AS avg_valeur_fonciere FROM {R.sales_view()} s GROUP BY dept_code) s
+         ON d.num_dep = s.dept_code
+)"""
+
+CURATED_DEPARTMENTS_SQL = f"""
+SELECT *, {R.RUN_AT} AS created_at, {R.RUN_AT} AS updated_at FROM {DEPARTMENT_ROWS_SUBQUERY} r
+"""
+
+DEPARTMENT_CONSTRAINT_VIOLATIONS_SQL = f"""
+WITH lines AS (SELECT {R.department_number('num_dep')} AS num_dep, dep_name, region_name FROM departements),
+per_code AS (
+  SELECT num_dep, COUNT(*) AS all_lines, COUNT(*) FILTER (WHERE dep_name IS NULL) AS no_name,
+         COUNT(*) FILTER (WHERE region_name IS NULL) AS no_region
+  FROM lines GROUP BY num_dep)
+SELECT num_dep, 'duplicate_code' AS rule, all_lines AS lines FROM per_code WHERE num_dep IS NOT NULL AND all_lines > 1
+UNION ALL SELECT num_dep, 'missing_dep_name', no_name FROM per_code WHERE num_dep IS NOT NULL AND no_name > 0
+UNION ALL SELECT num_dep, 'missing_region_name', no_region FROM per_code WHERE num_dep IS NOT NULL AND no_region > 0
+UNION ALL SELECT num_dep, 'missing_num_dep', all_lines FROM per_code WHERE num_dep IS NULL
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from habitat.functions import reference_sql as R
 from habitat.functions.cleaning import (
     PRICE_TYPE,
     decimal_text,
@@ -199,3 +200,88 @@ def derive_department(communes: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lines"))
         .select("code_postal", department_of("code_postal").alias("dept_code"), "lines")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_SQL_M2_LINES = f"""(
+  SELECT *, CAST(price AS DOUBLE) / built AS price_m2 FROM (
+    SELECT *, (CASE WHEN regexp_full_match(surface_reelle_bati, {R.DECIMAL_RE})
+                    THEN TRY_CAST(surface_reelle_bati AS DOUBLE) END) AS built
+    FROM {R.sales_view()} s) b
+  WHERE type_local IN ('Maison', 'Appartement') AND price IS NOT NULL AND built > 0
+)"""
+
+
+def _sql_nearest_rank(groups: str, percents: dict[str, int]) -> str:
+    picks = ", ".join(
+        f"max(CASE WHEN k = (n * {p} + 99) // 100 THEN price_m2 END) AS {name}" for name, p in percents.items()
+    )
+    return f"""
+SELECT {groups}, max(n) AS lines, {picks} FROM (
+  SELECT {groups}, price_m2, ROW_NUMBER() OVER (PARTITION BY {groups} ORDER BY price_m2) AS k,
+         COUNT(*) OVER (PARTITION BY {groups}) AS n
+  FROM {_SQL_M2_LINES} m
+) r GROUP BY {groups}
+"""
+
+
+PRICE_PER_M2_BY_POSTAL_SQL = _sql_nearest_rank("postal_code, type_local", {"median_price_m2": 50})
+
+PRICE_PER_M2_BY_DEPARTMENT_TYPE_SQL = _sql_nearest_rank(
+    "dept_code, type_local", {"p10_price_m2": 10, "p50_price_m2": 50, "p90_price_m2": 90}
+)
+
+MONTHLY_SALES_BY_DEPARTMENT_SQL = f"""
+SELECT dept_code, month, COUNT(*) AS sales, {R.price_mean()} AS avg_valeur_fonciere FROM (
+  SELECT *, CAST(date_trunc('month', {R.strict_date('date_mutation')}) AS DATE) AS month FROM {R.sales_view()} s
+) d WHERE month IS NOT NULL GROUP BY dept_code, month
+"""
+
+SALES_BY_NATURE_AND_TYPE_SQL = f"""
+SELECT dept_code, nature_mutation, type_local, COUNT(*) AS sales, {R.price_mean()} AS avg_valeur_fonciere
+FROM {R.sales_view()} s GROUP BY dept_code, nature_mutation, type_local
+"""
+
+DISTINCT_MUTATIONS_SQL = f"""
+SELECT date_mutation AS date_text, nature_mutation, valeur_fonciere AS price_text,
+       code_departement AS department_code, code_commune AS commune_code, code_postal AS postal_text,
+       {R.price('valeur_fonciere')} AS valeur_fonciere, {R.sale_postal('code_postal')} AS postal_code,
+       COUNT(*) AS lines,
+       CAST(sum({R.decimal_text('surface_reelle_bati', 'DECIMAL(10,2)', comma=False, trim=True)}) AS DECIMAL(20,2)) AS built_surface,
+       CAST(sum({R.decimal_text('surface_terrain', 'DECIMAL(10,2)', comma=False, trim=True)}) AS DECIMAL(20,2)) AS land_surface,
+       COUNT(*) FILTER (WHERE type_local = 'Maison') AS houses,
+       COUNT(*) FILTER (WHERE type_local = 'Appartement') AS flats
+FROM (SELECT DISTINCT * FROM mutations) d
+GROUP BY date_mutation, nature_mutation, valeur_fonciere, code_departement, code_commune, code_postal
+"""
+
+CLEAN_SALE_DATES_SQL = f"""
+SELECT date_text, {R.strict_date('date_text')} AS mutation_date, lines
+FROM (SELECT date_mutation AS date_text, COUNT(*) AS lines FROM mutations GROUP BY date_mutation) g
+"""
+
+REPAIR_POSTAL_CODES_SQL = f"""
+SELECT raw_postal, {R.sale_postal('raw_postal')} AS postal_code, lines
+FROM (SELECT code_postal AS raw_postal, COUNT(*) AS lines FROM mutations GROUP BY code_postal) g
+"""
+
+COERCE_SALE_TYPES_SQL = f"""
+SELECT {R.whole_number('no_voie')} AS no_voie, {R.whole_number('no_plan')} AS no_plan,
+       {R.whole_number('nombre_de_lots')} AS nombre_de_lots, {R.whole_number('nombre_pieces_principales')} AS nombre_pieces,
+       {R.decimal_text('surface_reelle_bati', 'DECIMAL(10,2)', comma=False, trim=True)} AS surface_reelle_bati,
+       {R.decimal_text('surface_terrain', 'DECIMAL(10,2)', comma=False, trim=True)} AS surface_terrain,
+       {R.decimal_text('valeur_fonciere', 'DECIMAL(15,2)', trim=True)} AS valeur_fonciere
+FROM mutations
+"""
+
+PAD_COMMUNE_CODES_SQL = f"""
+SELECT raw_insee, raw_postal, {R.pad('raw_insee')} AS code_commune_INSEE, {R.pad('raw_postal')} AS code_postal, lines
+FROM (SELECT code_commune_INSEE AS raw_insee, code_postal AS raw_postal, COUNT(*) AS lines
+      FROM communes GROUP BY code_commune_INSEE, code_postal) g
+"""
+
+DERIVE_DEPARTMENT_SQL = f"""
+SELECT code_postal, {R.department_of('code_postal')} AS dept_code, lines
+FROM (SELECT {R.pad('code_postal')} AS code_postal, COUNT(*) AS lines FROM communes GROUP BY 1) g
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from habitat.functions import reference_sql as R
 from habitat.functions.cleaning import (
     PRICE_TYPE,
     RATE_TYPE,
@@ -113,3 +114,50 @@ def normalize_department_codes(departements: DataFrame) -> DataFrame:
     return departements.groupBy(F.col("num_dep").alias("raw_num_dep")).agg(F.count(F.lit(1)).alias("lines")).select(
         "raw_num_dep", department_number("raw_num_dep").alias("num_dep"), "lines"
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+AVG_PRICE_BY_POSTAL_SQL = f"""
+SELECT postal_code, {R.price_mean()} AS average_cost, COUNT(*) AS sales
+FROM {R.sales_view()} s GROUP BY postal_code
+"""
+
+DEPARTMENT_SALE_MEAN_SQL = f"""
+SELECT dept_code, {R.price_mean()} AS avg_valeur_fonciere, COUNT(*) AS sales
+FROM {R.sales_view()} s GROUP BY dept_code
+"""
+
+AVG_PRICE_BY_COMMUNE_NAME_SQL = f"""
+SELECT commune, {R.price_mean()} AS average_cost, COUNT(*) AS sales
+FROM {R.sales_view()} s GROUP BY commune
+"""
+
+CRIME_RATE_BY_COMMUNE_SQL = f"""
+SELECT codgeo, {R.rate_mean()} AS safety_rate, COUNT(*) AS "rows"
+FROM {R.crime_view()} c GROUP BY codgeo
+"""
+
+DEPARTMENT_COMMUNE_MEANS_SQL = f"""
+SELECT dept_code, {R.price_mean('average_cost')} AS average_cost, {R.rate_mean('safety_rate')} AS safety_rate,
+       COUNT(*) AS communes
+FROM (SELECT {R.department_of('postal5')} AS dept_code, average_cost, safety_rate FROM {R.commune_indicators_view()} i) d
+GROUP BY dept_code
+"""
+
+SCHOOL_COUNT_BY_COMMUNE_NAME_SQL = """
+SELECT nom_commune AS commune, COUNT(*) AS school_count FROM schools GROUP BY nom_commune
+"""
+
+SCHOOL_COUNT_BY_DEPARTMENT_SQL = f"""
+SELECT d.num_dep, COALESCE(n.school_count, 0) AS school_count
+FROM {R.valid_departments_view()} d
+LEFT JOIN (SELECT {R.department_of(R.pad('code_postal'))} AS dept_code, COUNT(*) AS school_count
+           FROM schools GROUP BY 1) n ON d.num_dep = n.dept_code
+"""
+
+NORMALIZE_DEPARTMENT_CODES_SQL = f"""
+SELECT raw_num_dep, {R.department_number('raw_num_dep')} AS num_dep, lines
+FROM (SELECT num_dep AS raw_num_dep, COUNT(*) AS lines FROM departements GROUP BY num_dep) g
+"""

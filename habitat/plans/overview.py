@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from habitat.functions import reference_sql as R
 from habitat.functions.cleaning import PRICE_TYPE, department_of, half_up_mean, pad_code
 from habitat.operators.numbering import number_in_order
 from habitat.plans.curated import (
+    DEPARTMENT_ROWS_SUBQUERY,
     commune_indicators,
     commune_lines,
     commune_order,
@@ -273,3 +275,122 @@ def safest_communes_by_department(communes: DataFrame, crime: DataFrame, k: int
             F.col("position").cast("int").alias("position"),
         )
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_SQL_ANCHORS = f"""(
+  SELECT dept_code, lat AS latitude, lon AS longitude FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY dept_code ORDER BY postal5, {R.commune_order()}) AS k
+    FROM (SELECT *, {R.department_of('postal5')} AS dept_code FROM {R.commune_lines_view()} l) x
+    WHERE dept_code IS NOT NULL
+  ) a WHERE k = 1
+)"""
+
+DEPARTMENT_OVERVIEW_SQL = f"""
+SELECT d.num_dep, d.dep_name, d.region_name, d.average_cost, d.safety_rate, d.avg_valeur_fonciere,
+       a.latitude, a.longitude, COALESCE(s.school_count, 0) AS school_count
+FROM {DEPARTMENT_ROWS_SUBQUERY} d
+LEFT JOIN {_SQL_ANCHORS} a ON d.num_dep = a.dept_code
+LEFT JOIN (SELECT {R.department_of(R.pad('code_postal'))} AS dept_code, COUNT(*) AS school_count
+           FROM schools GROUP BY 1) s ON d.num_dep = s.dept_code
+"""
+
+DEPARTMENT_SEARCH_SQL = f"""
+SELECT * FROM ({DEPARTMENT_OVERVIEW_SQL}) o WHERE contains(lower(dep_name), lower('val'))
+"""
+
+DEPARTMENT_ANCHOR_SQL = f"""
+SELECT dept_code, id, postal5 AS code_postal, lat AS latitude, lon AS longitude FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY dept_code ORDER BY postal5, id) AS k FROM (
+    SELECT *, {R.department_of('postal5')} AS dept_code, ROW_NUMBER() OVER (ORDER BY {R.commune_order()}) AS id
+    FROM {R.commune_lines_view()} l
+  ) x WHERE dept_code IS NOT NULL
+) a WHERE k = 1
+"""
+
+LOCATION_DETAILS_SQL = f"""
+WITH rows AS {R.curated_commune_rows_view()},
+places AS (
+  SELECT code_postal, nom_commune_postal, average_cost, safety_rate, latitude, longitude FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY code_postal ORDER BY id) AS k FROM rows WHERE code_postal IS NOT NULL
+  ) f WHERE k = 1),
+schools_per_code AS (
+  SELECT {R.pad('code_postal')} AS p, COUNT(*) AS school_count FROM schools WHERE {R.pad('code_postal')} IS NOT NULL GROUP BY 1),
+best AS (
+  SELECT postal, note_moyenne AS rating, rank, total FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY postal ORDER BY rank) AS k FROM {R.ranked_ratings_view()} r
+    WHERE postal IS NOT NULL) b WHERE k = 1)
+SELECT p.code_postal, p.nom_commune_postal, p.average_cost, p.safety_rate, p.latitude, p.longitude,
+       COALESCE(s.school_count, 0) AS school_count, b.rating, b.rank, b.total
+FROM places p LEFT JOIN schools_per_code s ON p.code_postal = s.p LEFT JOIN best b ON p.code_postal = b.postal
+"""
+
+AFFORDABLE_SAFE_COMMUNES_SQL = f"""
+SELECT * FROM ({LOCATION_DETAILS_SQL}) d WHERE average_cost <= 200000 AND safety_rate <= 3
+"""
+
+_SQL_LIST = "id, nom_commune_postal, latitude, longitude, code_postal, average_cost, safety_rate"
+_SQL_TOP_POSTALS = f"(SELECT DISTINCT postal FROM {R.ranked_ratings_view()} r WHERE rank <= 100 AND postal IS NOT NULL)"
+
+CITY_LIST_SQL = f"SELECT {_SQL_LIST} FROM {R.curated_commune_rows_view()} c"
+
+FEATURED_CITIES_SQL = f"""
+SELECT {_SQL_LIST} FROM {R.curated_commune_rows_view()} c
+WHERE (id - 1) % 5 = 0 AND code_postal IN {_SQL_TOP_POSTALS}
+"""
+
+TOP_RATED_COMMUNES_SQL = f"""
+SELECT {_SQL_LIST} FROM {R.curated_commune_rows_view()} c WHERE code_postal IN {_SQL_TOP_POSTALS}
+"""
+
+FILTER_BY_POSTAL_SQL = f"""
+SELECT id, code_postal, nom_commune_postal, latitude, longitude, average_cost, safety_rate
+FROM {R.curated_commune_rows_view()} c WHERE code_postal IN ('13008', '01400', '99999')
+"""
+
+CITY_SEARCH_SQL = f"""
+SELECT id, nom_commune_postal, code_postal, latitude, longitude, average_cost, safety_rate
+FROM {R.curated_commune_rows_view()} c
+WHERE contains(lower(nom_commune_postal), lower(translate('l''isle', '''-', '  ')))
+ORDER BY id LIMIT 100
+"""
+
+GEOLOCATED_COMMUNES_SQL = f"""
+SELECT id, code_postal, nom_commune_postal, latitude, longitude
+FROM {R.curated_commune_rows_view()} c WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+"""
+
+DEPARTMENT_PRICE_RANK_SQL = f"""
+SELECT d.num_dep, d.dep_name, s.avg_valeur_fonciere,
+       CAST(ROW_NUMBER() OVER (ORDER BY s.avg_valeur_fonciere DESC NULLS LAST, d.num_dep ASC) AS INTEGER) AS price_rank
+FROM {R.valid_departments_view()} d
+LEFT JOIN (SELECT dept_code, {R.price_mean()} AS avg_valeur_fonciere FROM {R.sales_view()} s GROUP BY dept_code) s
+       ON d.num_dep = s.dept_code
+"""
+
+REGION_SUMMARY_SQL = f"""
+SELECT d.region_name, COUNT(*) AS departments,
+       {R.half_up_mean('sum(s.units)', 'sum(s.priced)', 2, 'DECIMAL(15,2)')} AS avg_valeur_fonciere,
+       COALESCE(sum(n.school_count), 0) AS school_count
+FROM {R.valid_departments_view()} d
+LEFT JOIN (SELECT dept_code, sum({R.minor_units('price', 2)}) AS units, count(price) AS priced
+           FROM {R.sales_view()} s GROUP BY dept_code) s ON d.num_dep = s.dept_code
+LEFT JOIN (SELECT {R.department_of(R.pad('code_postal'))} AS dept_code, COUNT(*) AS school_count
+           FROM schools GROUP BY 1) n ON d.num_dep = n.dept_code
+GROUP BY d.region_name
+"""
+
+SAFEST_COMMUNES_BY_DEPARTMENT_SQL = f"""
+WITH rates AS (SELECT codgeo, {R.rate_mean()} AS safety_rate FROM {R.crime_view()} c GROUP BY codgeo),
+names AS (
+  SELECT insee5, nom_commune_postal FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY insee5 ORDER BY {R.commune_order()}) AS k
+    FROM {R.commune_lines_view()} l WHERE insee5 IS NOT NULL) x WHERE k = 1),
+candidates AS (
+  SELECT {R.department_of('n.insee5')} AS dept_code, n.insee5, n.nom_commune_postal, r.safety_rate
+  FROM names n JOIN rates r ON n.insee5 = r.codgeo WHERE r.safety_rate IS NOT NULL)
+SELECT dept_code, insee5 AS code_commune_INSEE, nom_commune_postal, safety_rate, CAST(position AS INTEGER) AS position FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY dept_code ORDER BY safety_rate, insee5) AS position FROM candidates) c
+WHERE position <= 10
+"""

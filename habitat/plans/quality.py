@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from habitat.functions import reference_sql as R
 from habitat.functions.cleaning import department_of, pad_code, strict_date, whole_number
 from habitat.operators.components import bipartite_components
 from habitat.operators.joins import bounded_broadcast
@@ -158,3 +159,65 @@ def sale_lines_passing(mutations: DataFrame, communes: DataFrame) -> DataFrame:
     """Raw sale lines that pass every check, ready for curation."""
     checked = validated_sales(mutations, communes)
     return checked.where(F.size("reasons") == 0).select(*SALE_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_SQL_KNOWN_POSTALS = f"(SELECT DISTINCT {R.pad('code_postal')} AS known_postal FROM communes WHERE {R.pad('code_postal')} IS NOT NULL)"
+
+QUARANTINE_BAD_SALES_SQL = f"""
+SELECT date_mutation, valeur_fonciere, code_postal, commune, code_departement, code_commune, reasons FROM (
+  SELECT s.*, list_filter([
+      CASE WHEN {R.strict_date('s.date_mutation')} IS NULL THEN 'bad_date' END,
+      CASE WHEN s.price IS NULL THEN 'bad_price' END,
+      CASE WHEN s.postal_code IS NULL THEN 'no_postal' END,
+      CASE WHEN s.postal_code IS NOT NULL AND k.known_postal IS NULL THEN 'unknown_postal' END
+    ], lambda x: x IS NOT NULL) AS reasons
+  FROM {R.sales_view()} s LEFT JOIN {_SQL_KNOWN_POSTALS} k ON s.postal_code = k.known_postal
+) q WHERE len(reasons) > 0
+"""
+
+DUPLICATE_SALE_LINES_SQL = f"""
+SELECT {', '.join(SALE_COLUMNS)}, COUNT(*) AS copies FROM mutations
+GROUP BY {', '.join(SALE_COLUMNS)} HAVING COUNT(*) > 1
+"""
+
+UNMATCHED_SALE_POSTAL_CODES_SQL = f"""
+SELECT postal_code, COUNT(*) AS sales, COUNT(DISTINCT code_departement) AS departments
+FROM {R.sales_view()} s
+WHERE postal_code IS NOT NULL AND postal_code NOT IN {_SQL_KNOWN_POSTALS}
+GROUP BY postal_code
+"""
+
+COMMUNES_WITHOUT_SALES_SQL = f"""
+SELECT code_postal, {R.department_of('code_postal')} AS dept_code, COUNT(DISTINCT insee5) AS communes
+FROM (SELECT {R.pad('code_postal')} AS code_postal, {R.pad('code_commune_INSEE')} AS insee5 FROM communes) c
+WHERE code_postal IS NOT NULL
+  AND code_postal NOT IN (SELECT postal_code FROM {R.sales_view()} s WHERE postal_code IS NOT NULL)
+GROUP BY code_postal
+"""
+
+POSTAL_COMMUNE_FANOUT_SQL = f"""
+WITH lines AS (SELECT {R.pad('code_postal')} AS code_postal, {R.pad('code_commune_INSEE')} AS insee5 FROM communes),
+per_insee AS (SELECT insee5, COUNT(DISTINCT code_postal) AS n FROM lines WHERE insee5 IS NOT NULL GROUP BY insee5),
+widest AS (SELECT p.code_postal, max(i.n) AS max_postal_per_insee
+           FROM (SELECT DISTINCT code_postal, insee5 FROM lines) p JOIN per_insee i ON p.insee5 = i.insee5
+           GROUP BY p.code_postal)
+SELECT l.code_postal, COUNT(*) AS lines, COUNT(DISTINCT l.insee5) AS insee_codes, max(w.max_postal_per_insee) AS max_postal_per_insee
+FROM lines l LEFT JOIN widest w ON l.code_postal IS NOT DISTINCT FROM w.code_postal
+GROUP BY l.code_postal
+"""
+
+SCHOOL_IDENTIFIER_CONFLICTS_SQL = f"""
+SELECT identifiant_de_l_etablissement AS identifiant, COUNT(*) AS lines,
+       COUNT(DISTINCT ({', '.join(SCHOOL_COLUMNS)})) AS versions, COUNT(DISTINCT code_commune) AS communes
+FROM schools GROUP BY identifiant_de_l_etablissement HAVING COUNT(*) >= 2
+"""
+
+DEPARTMENT_SCHOOL_PROFILE_SQL = f"""
+SELECT dept_code, type_etablissement, statut_public_prive, COUNT(*) AS schools,
+       CAST(sum(pupils) AS BIGINT) AS pupils, COUNT(pupils) AS with_pupils
+FROM (SELECT {R.department_of(R.pad('code_postal'))} AS dept_code, type_etablissement, statut_public_prive,
+             {R.whole_number('nombre_d_eleves')} AS pupils FROM schools) s
+GROUP BY dept_code, type_etablissement, statut_public_prive
+"""

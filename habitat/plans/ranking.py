@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from habitat.functions import reference_sql as R
 from habitat.functions.documents import parse_rating
 from habitat.operators.numbering import number_in_order
 
@@ -92,3 +93,22 @@ def best_rating_by_postal(city_ratings: DataFrame) -> DataFrame:
         F.col("b.rank").alias("rank"),
         F.col("b.total").alias("total"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CITY_RANK_SQL = f"""
+SELECT doc_id, postal, note_moyenne, rank, total FROM {R.ranked_ratings_view()} r
+"""
+
+TOP_RATED_CITIES_SQL = f"""
+SELECT doc_id, ville, postal, note_moyenne, nombre_avis, CAST(rank AS INTEGER) AS position
+FROM {R.ranked_ratings_view()} r WHERE rank <= {TOP_K}
+"""
+
+RATING_LOOKUP_SQL = f"""
+SELECT postal, doc_id, ville, note_moyenne, matches FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY postal ORDER BY rank) AS k, COUNT(*) OVER (PARTITION BY postal) AS matches
+  FROM {R.ranked_ratings_view()} r WHERE postal IS NOT NULL
+) b WHERE k = 1
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from habitat.functions import reference_sql as R
 from habitat.functions.labels import (
     VOTE_CANDIDATE,
     euro_text,
@@ -13,6 +14,7 @@ from habitat.functions.labels import (
     safety_label,
     vote_label,
 )
+from habitat.plans.overview import LOCATION_DETAILS_SQL
 from habitat.plans.profiles import FIGURE_COLUMNS, chosen_profiles
 
 
@@ -45,3 +47,27 @@ def location_scorecard(details: DataFrame, city_profiles: DataFrame, candidate:
         *figures,
         *scorecard_columns(),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_SQL_SAFETY = """(CASE WHEN safety_rate IS NULL THEN 'N/A' WHEN safety_rate < 2 THEN 'Safe'
+  WHEN safety_rate < 5 THEN 'Moderate' ELSE 'Dangerous' END)"""
+
+_SQL_LABELS = """
+  CASE WHEN rank IS NULL OR rank = 0 THEN 'N/A'
+       ELSE CAST(rank AS VARCHAR) || CASE WHEN rank % 100 IN (11, 12, 13) THEN 'th' WHEN rank % 10 = 1 THEN 'st'
+                                           WHEN rank % 10 = 2 THEN 'nd' WHEN rank % 10 = 3 THEN 'rd' ELSE 'th' END
+  END AS rank_label,
+  CASE WHEN rating IS NULL OR rating = 0 THEN NULL ELSE CAST(rating AS DOUBLE) / 100 END AS rating_out_of_5,
+  CASE WHEN average_cost IS NULL THEN 'N/A'
+       ELSE translate(format('{:,.2f}', CAST(average_cost AS DOUBLE)), ',.', chr(8239) || ',') || chr(160) || '€'
+  END AS cost_text"""
+
+CLASSIFY_SAFETY_SQL = f"""
+SELECT id, code_postal, safety_rate, {_SQL_SAFETY} AS safety_label FROM {R.curated_commune_rows_view()} c
+"""
+
+SCORECARD_LABELS_SQL = f"""
+SELECT code_postal, {_SQL_LABELS} FROM ({LOCATION_DETAILS_SQL}) d
+"""
