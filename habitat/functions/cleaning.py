@@ -115,6 +115,9 @@ def half_up_mean(total: Column, count: Column, data_type: str, scale: int) -> Co
     """Exact mean ``total / count`` rounded half up to ``scale`` places.
 
     Dividing the exact decimal sum keeps the result independent of the
-    order in which partial sums are merged; a zero count gives NULL.
+    order in which partial sums are merged; a zero count gives NULL. The sum
+    is held at 28 digits so the quotient keeps at least ten digits beyond
+    ``scale`` and rounds once.
     """
-    return F.round(F.try_divide(total, count), scale).cast(data_type)
+    exact = total.cast(f"decimal(28,{scale})")
+    return F.round(F.try_divide(exact, count), scale).cast(data_type)

@@ -42,14 +42,44 @@ def mean_price(total_alias: str = "average_cost") -> list:
     ]
 
 
+def postal_price_totals(mutations: DataFrame) -> DataFrame:
+    """Exact partial sums per cleaned postal code: price total, priced lines, all lines.
+
+    Coarser price means (department, region) are derived from these sums, so
+    one scan of the sale lines feeds every price indicator of a plan, and
+    Spark reuses the same shuffle wherever the partial sums appear twice.
+    """
+    return sale_prices(mutations).groupBy("postal_code").agg(
+        F.sum("price").alias("total"),
+        F.count("price").alias("priced"),
+        F.count(F.lit(1)).alias("sales"),
+    )
+
+
 def avg_price_by_postal(mutations: DataFrame) -> DataFrame:
     """Mean price of every sale line per cleaned postal code; NULL codes form a group."""
-    return sale_prices(mutations).groupBy("postal_code").agg(*mean_price("average_cost"))
+    return postal_price_totals(mutations).select(
+        "postal_code", half_up_mean(F.col("total"), F.col("priced"), PRICE_TYPE, 2).alias("average_cost"), "sales"
+    )
+
+
+def department_price_totals(mutations: DataFrame) -> DataFrame:
+    """Exact price sums per department of the sale's postal code, from the postal partial sums."""
+    return (
+        postal_price_totals(mutations)
+        .withColumn("dept_code", department_of("postal_code"))
+        .groupBy("dept_code")
+        .agg(F.sum("total").alias("total"), F.sum("priced").alias("priced"), F.sum("sales").alias("sales"))
+    )
 
 
 def department_sale_mean(mutations: DataFrame) -> DataFrame:
     """Mean price of individual sale lines per department of the sale's postal code."""
-    return sale_prices(mutations).groupBy("dept_code").agg(*mean_price("avg_valeur_fonciere"))
+    return department_price_totals(mutations).select(
+        "dept_code",
+        half_up_mean(F.col("total"), F.col("priced"), PRICE_TYPE, 2).alias("avg_valeur_fonciere"),
+        F.col("sales").cast("long").alias("sales"),
+    )
 
 
 def avg_price_by_commune_name(mutations: DataFrame) -> DataFrame:

@@ -23,7 +23,12 @@ from habitat.plans.curated import (
     line_order_key,
     valid_departments,
 )
-from habitat.plans.metrics import crime_rate_by_commune, department_sale_mean, sale_prices, schools_by_department
+from habitat.plans.metrics import (
+    crime_rate_by_commune,
+    department_price_totals,
+    department_sale_mean,
+    schools_by_department,
+)
 from habitat.plans.ranking import best_rating_by_postal, top_rated_postals
 
 OVERVIEW_COLUMNS = (
@@ -232,11 +237,7 @@ def department_price_rank(departements: DataFrame, mutations: DataFrame) -> Data
 def region_summary(departements: DataFrame, mutations: DataFrame, schools: DataFrame) -> DataFrame:
     """Departments, mean sale price and school count per region."""
     deps = valid_departments(departements)
-    sales = (
-        sale_prices(mutations)
-        .groupBy("dept_code")
-        .agg(F.sum("price").alias("_total"), F.count("price").alias("_priced"))
-    )
+    sales = department_price_totals(mutations)
     counts = schools_by_department(schools)
     per_dep = (
         deps.join(sales, deps["num_dep"] == sales["dept_code"], "left")
@@ -245,7 +246,7 @@ def region_summary(departements: DataFrame, mutations: DataFrame, schools: DataF
     )
     return per_dep.groupBy("region_name").agg(
         F.count(F.lit(1)).alias("departments"),
-        half_up_mean(F.sum("_total"), F.sum("_priced"), PRICE_TYPE, 2).alias("avg_valeur_fonciere"),
+        half_up_mean(F.sum("total"), F.sum("priced"), PRICE_TYPE, 2).alias("avg_valeur_fonciere"),
         F.coalesce(F.sum("school_count"), F.lit(0)).cast("long").alias("school_count"),
     )
 

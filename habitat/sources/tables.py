@@ -86,7 +86,18 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    """Read one raw table, spreading it over the cluster when its files give too few splits.
+
+    Large inputs arrive as many files and already yield one task per split,
+    so this is a no-op for them. A table delivered as a few unsplittable
+    files (one row group, gzip, multi-line JSON) would otherwise be parsed
+    by a handful of tasks; it is redistributed once, right after the scan.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    parallelism = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        df = df.repartition(parallelism)
+    return df
 
 
 @dataclass
