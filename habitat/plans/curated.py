@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from habitat.functions import reference_sql as R
 from habitat.functions.cleaning import (
     LATITUDE_TYPE,
+    PRICE_TYPE,
     RATE_TYPE,
     LONGITUDE_TYPE,
     SURFACE_TYPE,
@@ -29,7 +30,8 @@ from habitat.functions.cleaning import (
 from habitat.operators.joins import bounded_broadcast
 from habitat.operators.numbering import number_in_order, number_rows
 from habitat.plans.metrics import (
-    avg_price_by_postal,
+    postal_price_totals,
+    shared_postal_totals,
     crime_rate_by_commune,
     department_commune_means,
     department_sale_mean,
@@ -120,10 +122,13 @@ def assign_commune_ids(communes: DataFrame) -> DataFrame:
     )
 
 
-def commune_indicators(communes: DataFrame, mutations: DataFrame, crime: DataFrame) -> DataFrame:
+def commune_indicators(
+    communes: DataFrame, mutations: DataFrame, crime: DataFrame, postal_totals: DataFrame | None = None
+) -> DataFrame:
     """Directory lines with the mean price of their postal code and crime rate of their commune."""
-    prices = avg_price_by_postal(mutations).where(F.col("postal_code").isNotNull()).select("postal_code", "average_cost")
-    rates = crime_rate_by_commune(crime).where(F.col("codgeo").isNotNull()).select("codgeo", "safety_rate")
+    totals = postal_totals if postal_totals is not None else postal_price_totals(mutations)
+    prices = totals.select("postal_code", half_up_mean(F.col("total"), F.col("priced"), PRICE_TYPE, 2).alias("average_cost"))
+    rates = crime_rate_by_commune(crime).select("codgeo", "safety_rate")
     lines = commune_lines(communes)
     return (
         lines.join(prices, lines["postal5"] == prices["postal_code"], "left")
@@ -262,10 +267,12 @@ def quarantined_departments(departements: DataFrame) -> DataFrame:
 
 def department_rows(departements: DataFrame, communes: DataFrame, mutations: DataFrame, crime: DataFrame) -> DataFrame:
     """Kept departments with their commune means and sale mean, without audit columns."""
-    means = department_commune_means(commune_indicators(communes, mutations, crime).select(
-        F.col("postal5").alias("code_postal"), "average_cost", "safety_rate"
-    )).select(F.col("dept_code").alias("_d1"), "average_cost", "safety_rate")
-    sales = department_sale_mean(mutations).select(F.col("dept_code").alias("_d2"), "avg_valeur_fonciere")
+    totals = shared_postal_totals(mutations)
+    lines = commune_indicators(communes, mutations, crime, totals)
+    means = department_commune_means(
+        lines.select(F.col("postal5").alias("code_postal"), "average_cost", "safety_rate")
+    ).select(F.col("dept_code").alias("_d1"), "average_cost", "safety_rate")
+    sales = department_sale_mean(mutations, totals).select(F.col("dept_code").alias("_d2"), "avg_valeur_fonciere")
     deps = valid_departments(departements)
     return (
         deps.join(means, deps["num_dep"] == means["_d1"], "left")

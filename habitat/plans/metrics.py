@@ -24,6 +24,7 @@ from habitat.functions.cleaning import (
     rate,
     sale_postal_code,
 )
+from habitat.sources.storage import ensure_checkpoint_dir
 
 
 def sale_prices(mutations: DataFrame) -> DataFrame:
@@ -63,19 +64,30 @@ def avg_price_by_postal(mutations: DataFrame) -> DataFrame:
     )
 
 
-def department_price_totals(mutations: DataFrame) -> DataFrame:
+def department_price_totals(mutations: DataFrame, postal_totals: DataFrame | None = None) -> DataFrame:
     """Exact price sums per department of the sale's postal code, from the postal partial sums."""
+    totals = postal_totals if postal_totals is not None else postal_price_totals(mutations)
     return (
-        postal_price_totals(mutations)
-        .withColumn("dept_code", department_of("postal_code"))
+        totals.withColumn("dept_code", department_of("postal_code"))
         .groupBy("dept_code")
         .agg(F.sum("total").alias("total"), F.sum("priced").alias("priced"), F.sum("sales").alias("sales"))
     )
 
 
-def department_sale_mean(mutations: DataFrame) -> DataFrame:
+def shared_postal_totals(mutations: DataFrame) -> DataFrame:
+    """Postal partial sums materialized once, for plans that need them at two levels.
+
+    The result has one row per postal code, so it is small at any scale;
+    checkpointing it guarantees a single scan of the sale lines even where
+    the optimizer pushes different filters into the two consumers.
+    """
+    ensure_checkpoint_dir(mutations.sparkSession)
+    return postal_price_totals(mutations).checkpoint(eager=True)
+
+
+def department_sale_mean(mutations: DataFrame, postal_totals: DataFrame | None = None) -> DataFrame:
     """Mean price of individual sale lines per department of the sale's postal code."""
-    return department_price_totals(mutations).select(
+    return department_price_totals(mutations, postal_totals).select(
         "dept_code",
         half_up_mean(F.col("total"), F.col("priced"), PRICE_TYPE, 2).alias("avg_valeur_fonciere"),
         F.col("sales").cast("long").alias("sales"),
