@@ -7,6 +7,7 @@ defaults the map application uses and can be passed as keywords.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 
 from habitat.operators.headers import normalize_headers as _normalize_headers
 from habitat.plans import crime as crime_plans
-from habitat.plans import curated, market, metrics, overview, profiles, quality, ranking, reports
+from habitat.plans import curated, market, metrics, overview, profiles, publish, quality, ranking, reports
+from habitat.sources.sinks import catalog_table_refresh
+from habitat.sources.storage import job_folder
 from habitat.sources.tables import RawInputs
 
 
@@ -352,3 +355,44 @@ def department_school_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.profile_parse_quarantine(_raw(spark, folder).city_profiles)
+
+
+# ---------------------------------------------------------------- publishing
+# Outputs go under the shared folder named by spark.checkpoint.dir, or under ``target``.
+
+
+def land_sources(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return publish.land_sources(_raw(spark, folder), target or job_folder(spark, "landed"))
+
+
+def refresh_warehouse(
+    spark: SparkSession, folder: str, target: str | None = None, run_at: datetime | None = None
+) -> DataFrame:
+    return publish.refresh_warehouse(_raw(spark, folder), target or job_folder(spark, "warehouse"), run_at)
+
+
+def publish_ratings(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    destination = target or job_folder(spark, "collections", "city_rank")
+    return publish.publish_ratings(spark, _raw(spark, folder).city_ratings, destination)
+
+
+def append_sales_batch(
+    spark: SparkSession, folder: str, table: str | None = None, run_at: datetime | None = None
+) -> DataFrame:
+    """Append the folder's sale lines to ``table`` (a new, empty table when none is given)."""
+    destination = table or job_folder(spark, "real_estate_appends", uuid.uuid4().hex)
+    return publish.append_sales_batch(spark, _raw(spark, folder).mutations, destination, run_at)
+
+
+def upsert_profiles_by_postal(spark: SparkSession, folder: str, collection: str | None = None) -> DataFrame:
+    """Merge the folder's profiles into ``collection`` (a new one when none is given)."""
+    destination = collection or job_folder(spark, "city_data_merged", uuid.uuid4().hex)
+    return publish.upsert_profiles_collection(spark, _raw(spark, folder).city_profiles, destination)
+
+
+def publish_overview_table(
+    spark: SparkSession, folder: str, table: str = "habitat_department_overview", location: str | None = None
+) -> DataFrame:
+    """Empty and refill the department overview catalog table, then read it back."""
+    destination = location or job_folder(spark, "tables", table)
+    return catalog_table_refresh(spark, _overview(_raw(spark, folder)), table, destination)
