@@ -19,6 +19,7 @@ from habitat.plans import curated, market, metrics, overview, profiles, publish,
 from habitat.sources.sinks import catalog_table_refresh
 from habitat.sources.storage import job_folder
 from habitat.sources.tables import RawInputs
+from habitat.streaming import sales as sale_streams
 
 
 def _raw(spark: SparkSession, folder: str) -> RawInputs:
@@ -396,3 +397,34 @@ def publish_overview_table(
     """Empty and refill the department overview catalog table, then read it back."""
     destination = location or job_folder(spark, "tables", table)
     return catalog_table_refresh(spark, _overview(_raw(spark, folder)), table, destination)
+
+
+# ---------------------------------------------------------------- streaming
+# The stream reads the folder's sale-line files; each call starts from a new
+# checkpoint so it replays the whole table, then stops once it has caught up.
+
+
+def _sale_files(folder: str) -> str:
+    return f"{folder.rstrip('/')}/mutations*.parquet"
+
+
+def _stream_folder(spark: SparkSession, name: str) -> str:
+    return job_folder(spark, "streams", name, uuid.uuid4().hex)
+
+
+def streaming_price_by_postal(spark: SparkSession, folder: str) -> DataFrame:
+    work = _stream_folder(spark, "price_by_postal")
+    return sale_streams.streaming_price_by_postal(spark, _sale_files(folder), f"{work}/checkpoint", f"{work}/result")
+
+
+def streaming_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    work = _stream_folder(spark, "monthly_sales")
+    return sale_streams.streaming_monthly_sales(spark, _sale_files(folder), f"{work}/checkpoint", f"{work}/result")
+
+
+def streaming_sale_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    work = _stream_folder(spark, "sale_quarantine")
+    communes = _raw(spark, folder).communes
+    return sale_streams.streaming_sale_quarantine(
+        spark, _sale_files(folder), communes, f"{work}/checkpoint", f"{work}/out"
+    )

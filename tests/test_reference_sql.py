@@ -9,13 +9,24 @@ from compare import differences
 
 from habitat import jobs
 
-PLAN_MODULES = ("metrics", "curated", "overview", "ranking", "reports", "market", "crime", "quality", "profiles")
+PLAN_MODULES = (
+    "habitat.plans.metrics",
+    "habitat.plans.curated",
+    "habitat.plans.overview",
+    "habitat.plans.ranking",
+    "habitat.plans.reports",
+    "habitat.plans.market",
+    "habitat.plans.crime",
+    "habitat.plans.quality",
+    "habitat.plans.profiles",
+    "habitat.streaming.sales",
+)
 
 
 def reference_cases():
     cases = {}
     for module_name in PLAN_MODULES:
-        module = importlib.import_module(f"habitat.plans.{module_name}")
+        module = importlib.import_module(module_name)
         for attr in dir(module):
             if attr.endswith("_SQL") and hasattr(jobs, attr[:-4].lower()):
                 cases.setdefault(attr[:-4].lower(), getattr(module, attr))
