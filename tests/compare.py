@@ -26,6 +26,8 @@ def _norm(v):
         return ("t", v.replace(tzinfo=None))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted(((k, _norm(x)) for k, x in v.items()), key=repr))
     return v
 
 
