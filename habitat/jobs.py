@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from habitat.operators.headers import normalize_headers as _normalize_headers
 from habitat.plans import crime as crime_plans
-from habitat.plans import curated, market, metrics, overview, profiles, publish, quality, ranking, reports
+from habitat.plans import curated, estimate, market, metrics, overview, profiles, publish, quality, ranking, reports
 from habitat.sources.sinks import catalog_table_refresh
 from habitat.sources.storage import job_folder
 from habitat.sources.tables import RawInputs
@@ -358,6 +358,10 @@ def profile_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.profile_parse_quarantine(_raw(spark, folder).city_profiles)
 
 
+def sale_price_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    return estimate.sale_price_estimate(_raw(spark, folder).mutations)
+
+
 # ---------------------------------------------------------------- publishing
 # Outputs go under the shared folder named by spark.checkpoint.dir, or under ``target``.
 
