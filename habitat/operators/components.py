@@ -1,11 +1,14 @@
 """Connected components of a bipartite graph with DataFrame joins.
 
-Each left node starts labelled with itself. Every round, a right node takes
-the smallest label of its left neighbours and each left node then takes the
-smallest label of its right neighbours. Rounds repeat until no label changes;
-the number of rounds grows with the diameter of the largest component. Each
-round's labels are checkpointed, which cuts the lineage so a long chain of
-rounds neither re-plans nor recomputes from the start after a lost executor.
+Left nodes (for example postal codes) are linked through right nodes (INSEE
+codes). Each right node first becomes a star: every left node it touches is
+linked to the smallest of them, which needs one edge per link, never all
+pairs. Labels then start as the smallest neighbour and improve each round by
+taking the smallest label of any neighbour and then the label of the label
+(pointer jumping), so the number of rounds grows with the logarithm of the
+component diameter rather than the diameter itself. Every round's labels are
+checkpointed, which cuts the lineage so a long run neither re-plans nor
+recomputes from the start after a lost executor.
 """
 
 from __future__ import annotations
@@ -16,7 +19,18 @@ from pyspark.sql import functions as F
 from habitat.sources.storage import ensure_checkpoint_dir
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 1000) -> DataFrame:
+def _star_edges(links: DataFrame, left: str, right: str) -> DataFrame:
+    """Undirected edges between each left node and the smallest left node of each of its right nodes."""
+    hubs = links.groupBy(right).agg(F.min(left).alias("_hub"))
+    star = (
+        links.join(hubs, right)
+        .select(F.col(left).alias("node"), F.col("_hub").alias("peer"))
+        .where(F.col("node") != F.col("peer"))
+    )
+    return star.unionByName(star.select(F.col("peer").alias("node"), F.col("node").alias("peer"))).distinct()
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 200) -> DataFrame:
     """Label every left node with the smallest left node reachable from it.
 
     ``edges`` holds (left, right) pairs; NULL ends are ignored. Returns
@@ -24,18 +38,28 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
     """
     ensure_checkpoint_dir(edges.sparkSession)
     links = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
-    links = links.checkpoint(eager=True)
-    labels = links.select(left).distinct().withColumn("label", F.col(left)).checkpoint(eager=True)
+    pairs = _star_edges(links, left, right).checkpoint(eager=True)
+    nodes = links.select(F.col(left).alias("node")).distinct()
+    labels = nodes.withColumn("label", F.col("node")).checkpoint(eager=True)
     for _ in range(max_rounds):
-        right_labels = links.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
-        pulled = links.join(right_labels, right).groupBy(left).agg(F.min("label").alias("pulled"))
+        neighbour = (
+            pairs.join(labels.withColumnRenamed("node", "peer"), "peer")
+            .groupBy("node")
+            .agg(F.min("label").alias("_near"))
+        )
+        hooked = labels.join(neighbour, "node", "left").select(
+            "node", F.least("label", F.coalesce("_near", "label")).alias("label")
+        )
+        parents = hooked.select(F.col("node").alias("label"), F.col("label").alias("_up"))
+        jumped = hooked.join(parents, "label").select("node", F.least("label", "_up").alias("label"))
         updated = (
-            labels.join(pulled, left, "left")
-            .select(left, F.least("label", F.coalesce("pulled", "label")).alias("label"), (F.col("pulled") < F.col("label")).alias("_moved"))
+            jumped.join(labels.withColumnRenamed("label", "_old"), "node")
+            .withColumn("_moved", F.col("label") != F.col("_old"))
+            .drop("_old")
             .checkpoint(eager=True)
         )
         moved = updated.where("_moved").limit(1).count()
         labels = updated.drop("_moved")
         if moved == 0:
-            return labels
+            return labels.select(F.col("node").alias(left), "label")
     raise RuntimeError(f"labels still changing after {max_rounds} rounds")

@@ -1,11 +1,13 @@
-"""Exact nearest-rank percentiles per group.
+"""Exact nearest-rank percentiles per group, safe for groups of any size.
 
 The p-th percentile of n values is the value at 1-based position
 ceil(p/100 * n). Values are first counted per (group, value) with partial
-aggregation, so repeated values collapse before any shuffle; a running sum
-over the distinct values of each group then locates every target position.
-Only distinct values of a group meet in one task, and that window sort can
-spill to disk, so a large group slows down but does not fail.
+aggregation, so repeated values collapse before any shuffle. The distinct
+(group, value) rows are then range-partitioned on (group, value): a group
+holding a large share of the rows is spread over many tasks instead of one.
+Each task keeps running counts of its own slice of a group; a small table of
+per-(task, group) totals, one row per slice, gives each slice its offset, so
+every row learns its exact position within its group.
 """
 
 from __future__ import annotations
@@ -13,6 +15,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from habitat.sources.storage import ensure_checkpoint_dir
+
+
+def _partitions(df: DataFrame) -> int:
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+
+
+def group_positions(df: DataFrame, groups: list[str], value: str, partitions: int | None = None) -> DataFrame:
+    """Distinct (group, value) rows with ``_c`` (repeats), ``_upto`` (running count) and ``_n`` (group size)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    counted = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
+    order = [F.col(g).asc_nulls_first() for g in groups] + [F.col(value).asc()]
+    ranged = counted.repartitionByRange(partitions or _partitions(df), *order).withColumn("_part", F.spark_partition_id())
+    # Materialize once so every consumer sees the same slice of each group.
+    ranged = ranged.checkpoint(eager=True)
+    slice_window = Window.partitionBy("_part", *groups).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_local", F.sum("_c").over(slice_window))
+    slices = ranged.groupBy("_part", *groups).agg(F.sum("_c").alias("_slice"))
+    # One row per (task, group) slice: at most groups + tasks rows.
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select(
+        "_part",
+        *groups,
+        F.coalesce(F.sum("_slice").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_slice").over(Window.partitionBy(*groups)).alias("_n"),
+    )
+    keys = ["_part", *groups]
+    joined = local.join(offsets, [local[k].eqNullSafe(offsets[k]) for k in keys])
+    return joined.select(
+        *[local[g] for g in groups],
+        local[value],
+        local["_c"],
+        (offsets["_before"] + local["_local"]).alias("_upto"),
+        offsets["_n"],
+    )
+
 
 def nearest_rank(
     df: DataFrame,
@@ -22,10 +60,7 @@ def nearest_rank(
     count_col: str = "lines",
 ) -> DataFrame:
     """One row per group with its row count and one column per named percentile."""
-    counted = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
-    by_group = Window.partitionBy(*groups)
-    upto = F.sum("_c").over(by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = counted.withColumn("_upto", upto).withColumn("_n", F.sum("_c").over(by_group))
+    ranked = group_positions(df, groups, value)
     picks = []
     for name, p in percents.items():
         # ceil(p * n / 100) in exact integer arithmetic.

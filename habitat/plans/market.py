@@ -28,8 +28,9 @@ from habitat.plans.profiles import chosen_profiles
 from habitat.sources.tables import SALE_COLUMNS
 
 HOUSING_TYPES = ("Maison", "Appartement")
-# Relative rank error of the approximate quantile sketch (1 / accuracy).
-QUANTILE_ACCURACY = 10000
+# Relative rank error of the approximate quantile sketch is 1 / accuracy: 0.1 %,
+# ten times inside the 1 % allowed, while keeping each group's sketch small.
+QUANTILE_ACCURACY = 1000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 

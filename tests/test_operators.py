@@ -35,10 +35,11 @@ def test_unordered_numbers_are_distinct(spark):
 
 def test_nearest_rank_matches_brute_force(spark):
     rnd = random.Random(3)
-    rows = [(rnd.choice("abc"), float(rnd.randint(0, 40))) for _ in range(500)] + [("d", 5.0)]
+    # Group "a" holds most rows, so its values span several range partitions.
+    rows = [(rnd.choice("aaaabc"), float(rnd.randint(0, 400))) for _ in range(2000)] + [("d", 5.0), (None, 1.0)]
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r["g"]: r for r in nearest_rank(df, ["g"], "v", {"p10": 10, "p50": 50, "p90": 90}).collect()}
-    for g in "abcd":
+    for g in ["a", "b", "c", "d", None]:
         values = sorted(v for k, v in rows if k == g)
         n = len(values)
         for name, p in (("p10", 10), ("p50", 50), ("p90", 90)):
