@@ -286,3 +286,20 @@ DERIVE_DEPARTMENT_SQL = f"""
 SELECT code_postal, {R.department_of('code_postal')} AS dept_code, lines
 FROM (SELECT {R.pad('code_postal')} AS code_postal, COUNT(*) AS lines FROM communes GROUP BY 1) g
 """
+
+PROFILE_PRICE_GAP_SQL = f"""
+WITH profiles AS (
+  SELECT departement, TRY_CAST(NULLIF(regexp_replace(COALESCE(maison_prix, 'N/A'), '[^0-9]', '', 'g'), '') AS BIGINT) AS profile_price
+  FROM (SELECT {R.json_text('body', 'departement')} AS departement,
+               {R.json_text('body', 'immobilier', 'Maison', 'Prix moyen')} AS maison_prix,
+               ROW_NUMBER() OVER (PARTITION BY {R.json_text('body', 'departement')} ORDER BY body, doc_id) AS k
+        FROM city_profiles WHERE json_valid(body)) p
+  WHERE k = 1 AND departement IS NOT NULL),
+houses AS (
+  SELECT postal_code, {R.price_mean()} AS observed_price, COUNT(*) AS houses
+  FROM {R.sales_view()} s WHERE type_local = 'Maison' GROUP BY postal_code)
+SELECT p.departement AS postal_code, p.profile_price, h.observed_price, h.houses,
+       CAST(h.observed_price AS DOUBLE) / CAST(p.profile_price AS DOUBLE) - 1 AS gap_ratio
+FROM profiles p JOIN houses h ON p.departement = h.postal_code
+WHERE p.profile_price > 0 AND h.houses > 0
+"""

@@ -395,3 +395,5 @@ SELECT dept_code, insee5 AS code_commune_INSEE, nom_commune_postal, safety_rate,
   SELECT *, ROW_NUMBER() OVER (PARTITION BY dept_code ORDER BY safety_rate, insee5) AS position FROM candidates) c
 WHERE position <= 10
 """
+
+PUBLISH_OVERVIEW_TABLE_SQL = DEPARTMENT_OVERVIEW_SQL

@@ -15,6 +15,7 @@ from habitat.functions.cleaning import department_of, pad_code, strict_date, who
 from habitat.operators.components import bipartite_components
 from habitat.operators.joins import bounded_broadcast
 from habitat.plans.metrics import sale_prices
+from habitat.plans.overview import LOCATION_DETAILS_SQL
 from habitat.plans.ranking import rating_documents
 from habitat.sources.tables import SALE_COLUMNS, SCHOOL_COLUMNS
 
@@ -221,3 +222,32 @@ FROM (SELECT {R.department_of(R.pad('code_postal'))} AS dept_code, type_etabliss
              {R.whole_number('nombre_d_eleves')} AS pupils FROM schools) s
 GROUP BY dept_code, type_etablissement, statut_public_prive
 """
+
+RATING_CRIME_CORRELATION_SQL = f"""
+SELECT dept_code, COUNT(*) AS pairs,
+       CASE WHEN COUNT(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN covar_pop(x, y) / sqrt(var_pop(x) * var_pop(y)) END
+         AS correlation
+FROM (
+  SELECT {R.department_of('r.postal')} AS dept_code, CAST(r.note_moyenne AS DOUBLE) AS x, CAST(d.safety_rate AS DOUBLE) AS y
+  FROM {R.rating_docs_view()} r
+  JOIN ({LOCATION_DETAILS_SQL}) d ON r.postal = d.code_postal
+  WHERE r.note_moyenne IS NOT NULL AND d.safety_rate IS NOT NULL
+) p GROUP BY dept_code
+"""
+
+POSTAL_INSEE_GROUPS_SQL = f"""
+WITH RECURSIVE links AS (
+  SELECT DISTINCT {R.pad('code_postal')} AS p, {R.pad('code_commune_INSEE')} AS i FROM communes
+  WHERE {R.pad('code_postal')} IS NOT NULL AND {R.pad('code_commune_INSEE')} IS NOT NULL),
+neighbours AS (SELECT DISTINCT a.p AS p, b.p AS q FROM links a JOIN links b ON a.i = b.i),
+reach(p, q) AS (
+  SELECT p, q FROM neighbours
+  UNION
+  SELECT r.p, n.q FROM reach r JOIN neighbours n ON r.q = n.p),
+groups AS (SELECT p AS code_postal, min(q) AS group_id FROM reach GROUP BY p),
+sizes AS (
+  SELECT g.group_id, COUNT(DISTINCT l.p) AS group_postal_codes, COUNT(DISTINCT l.i) AS group_insee_codes
+  FROM groups g JOIN links l ON g.code_postal = l.p GROUP BY g.group_id)
+SELECT g.code_postal, g.group_id, s.group_postal_codes, s.group_insee_codes
+FROM groups g JOIN sizes s ON g.group_id = s.group_id
+"""

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitat.functions import reference_sql as R
+from habitat.functions.documents import PROFILE_FIGURES
 from habitat.functions.labels import (
     VOTE_CANDIDATE,
+    VOTE_THRESHOLD,
     euro_text,
     ordinal_label,
     rating_out_of_5,
@@ -71,3 +73,27 @@ SELECT id, code_postal, safety_rate, {_SQL_SAFETY} AS safety_label FROM {R.curat
 SCORECARD_LABELS_SQL = f"""
 SELECT code_postal, {_SQL_LABELS} FROM ({LOCATION_DETAILS_SQL}) d
 """
+
+_SQL_CHOSEN_PROFILES = f"""(
+  SELECT * FROM (
+    SELECT doc_id, {R.json_text('body', 'departement')} AS departement,
+           {R.json_text('body', 'politique', 'tour2', VOTE_CANDIDATE)} AS share_text,
+           {', '.join(f"{R.json_text('body', *path)} AS {name}" for name, path in PROFILE_FIGURES)},
+           ROW_NUMBER() OVER (PARTITION BY {R.json_text('body', 'departement')} ORDER BY body, doc_id) AS k
+    FROM city_profiles WHERE json_valid(body)
+  ) p WHERE k = 1 AND departement IS NOT NULL
+)"""
+
+_SQL_SHARE_NUMBER = (
+    "NULLIF(regexp_extract(regexp_replace(p.share_text, ',', '.'), '^\\s*([+-]?[0-9]+(\\.[0-9]+)?)', 1), '')"
+)
+
+LOCATION_SCORECARD_SQL = f"""
+SELECT d.*, {_SQL_SAFETY} AS safety_label,
+       CASE WHEN p.doc_id IS NULL OR {_SQL_SHARE_NUMBER} IS NULL THEN 'Unknown'
+            WHEN CAST({_SQL_SHARE_NUMBER} AS DECIMAL(38,10)) > {VOTE_THRESHOLD} THEN 'Right-leaning'
+            ELSE 'Left-leaning' END AS vote_label,
+       {', '.join(f"COALESCE(p.{name}, 'N/A') AS {name}" for name, _ in PROFILE_FIGURES)},
+       {_SQL_LABELS}
+FROM ({LOCATION_DETAILS_SQL}) d LEFT JOIN {_SQL_CHOSEN_PROFILES} p ON d.code_postal = p.departement
+"""

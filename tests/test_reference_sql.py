@@ -20,6 +20,7 @@ PLAN_MODULES = (
     "habitat.plans.quality",
     "habitat.plans.profiles",
     "habitat.streaming.sales",
+    "habitat.plans.publish",
 )
 
 
