@@ -29,6 +29,7 @@ from habitat.functions.cleaning import (
 )
 from habitat.operators.joins import bounded_broadcast
 from habitat.operators.numbering import number_in_order, number_rows
+from habitat.operators.tables import audit_columns
 from habitat.plans.metrics import (
     postal_price_totals,
     shared_postal_totals,
@@ -47,8 +48,7 @@ COMMUNE_TIEBREAK = tuple(c for c in COMMUNE_COLUMNS if c not in ("code_commune_I
 
 
 def stamp(df: DataFrame, run_at: datetime | None) -> DataFrame:
-    at = F.lit(run_at or DEFAULT_RUN_AT).cast("timestamp")
-    return df.withColumns({"created_at": at, "updated_at": at})
+    return audit_columns(df, run_at or DEFAULT_RUN_AT)
 
 
 def surface(c: str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from habitat.functions import reference_sql as R
 from habitat.functions.cleaning import PRICE_TYPE, department_of, half_up_mean, pad_code
 from habitat.operators.numbering import number_in_order
+from habitat.operators.tables import first_rows, ranked_within, stride_sample
 from habitat.plans.curated import (
     DEPARTMENT_ROWS_SUBQUERY,
     commune_indicators,
@@ -182,7 +183,7 @@ def featured_cities(rows: DataFrame, city_ratings: DataFrame, k: int = 100, ever
 
     Rows are sampled by id before the membership test, as the map layer does.
     """
-    sampled = rows.where((F.col("id") - 1) % every == 0)
+    sampled = stride_sample(rows, every)
     top = top_rated_postals(city_ratings, k)
     return sampled.join(F.broadcast(top), sampled["code_postal"] == top["postal"], "left_semi").select(
         *COMMUNE_LIST_COLUMNS
@@ -205,11 +206,9 @@ def filter_by_postal(rows: DataFrame, codes: list[str]) -> DataFrame:
 def city_search(rows: DataFrame, term: str, limit: int = 100) -> DataFrame:
     """Rows whose postal name contains ``term`` (apostrophes and hyphens read as spaces), first 100 by id."""
     needle = F.lower(F.translate(F.lit(term), "'-", "  "))
-    return (
-        rows.where(F.lower("nom_commune_postal").contains(needle))
-        .orderBy("id")
-        .limit(limit)
-        .select("id", "nom_commune_postal", "code_postal", "latitude", "longitude", "average_cost", "safety_rate")
+    matches = rows.where(F.lower("nom_commune_postal").contains(needle))
+    return first_rows(matches, [F.col("id").asc()], limit).select(
+        "id", "nom_commune_postal", "code_postal", "latitude", "longitude", "average_cost", "safety_rate"
     )
 
 
@@ -264,10 +263,9 @@ def safest_communes_by_department(communes: DataFrame, crime: DataFrame, k: int
         "insee5", F.col("first.nom_commune_postal").alias("nom_commune_postal")
     )
     candidates = names.join(rates, names["insee5"] == rates["codgeo"]).withColumn("dept_code", department_of("insee5"))
-    order = Window.partitionBy("dept_code").orderBy(F.col("safety_rate").asc(), F.col("insee5").asc())
+    order = [F.col("safety_rate").asc(), F.col("insee5").asc()]
     return (
-        candidates.withColumn("position", F.row_number().over(order))
-        .where(F.col("position") <= k)
+        ranked_within(candidates, ["dept_code"], order, k)
         .select(
             "dept_code",
             F.col("insee5").alias("code_commune_INSEE"),
