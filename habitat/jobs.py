@@ -249,6 +249,10 @@ def monthly_sales_by_department(spark: SparkSession, folder: str) -> DataFrame:
     return market.monthly_sales_by_department(_raw(spark, folder).mutations)
 
 
+def price_trend_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    return market.price_trend_by_department(_raw(spark, folder).mutations)
+
+
 def sales_by_nature_and_type(spark: SparkSession, folder: str) -> DataFrame:
     return market.sales_by_nature_and_type(_raw(spark, folder).mutations)
 

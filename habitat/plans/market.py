@@ -7,7 +7,7 @@ approximate with mergeable sketches when the history is too large to sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitat.functions import reference_sql as R
@@ -303,3 +303,45 @@ SELECT p.departement AS postal_code, p.profile_price, h.observed_price, h.houses
 FROM profiles p JOIN houses h ON p.departement = h.postal_code
 WHERE p.profile_price > 0 AND h.houses > 0
 """
+
+
+def price_trend_by_department(mutations: DataFrame) -> DataFrame:
+    """Yearly mean sale price per department with the change from the department's previous year.
+
+    Lines without a valid sale date are left out; late registrations count in
+    the year they are dated. After aggregation a department has one row per
+    year, so the window over its years stays small.
+    """
+    dated = sale_prices(mutations).withColumn("year", F.year(strict_date("date_mutation")))
+    yearly = (
+        dated.where(F.col("year").isNotNull())
+        .groupBy("dept_code", "year")
+        .agg(
+            F.count(F.lit(1)).alias("sales"),
+            half_up_mean(F.sum("price"), F.count("price"), PRICE_TYPE, 2).alias("avg_valeur_fonciere"),
+        )
+    )
+    previous = F.lag("avg_valeur_fonciere").over(Window.partitionBy("dept_code").orderBy("year"))
+    return yearly.select(
+        "dept_code",
+        "year",
+        "sales",
+        "avg_valeur_fonciere",
+        (F.col("avg_valeur_fonciere") - previous).cast(PRICE_TYPE).alias("change"),
+        F.try_divide(F.col("avg_valeur_fonciere").cast("double"), previous.cast("double")).alias("_ratio"),
+    ).withColumn("change_ratio", F.col("_ratio") - 1).drop("_ratio")
+
+
+PRICE_TREND_BY_DEPARTMENT_SQL = f"""
+SELECT dept_code, year, sales, avg_valeur_fonciere,
+       CAST(avg_valeur_fonciere - lag(avg_valeur_fonciere) OVER w AS DECIMAL(15,2)) AS change,
+       CASE WHEN lag(avg_valeur_fonciere) OVER w <> 0
+            THEN CAST(avg_valeur_fonciere AS DOUBLE) / CAST(lag(avg_valeur_fonciere) OVER w AS DOUBLE) - 1 END
+         AS change_ratio
+FROM (
+  SELECT dept_code, CAST(year({R.strict_date('date_mutation')}) AS INTEGER) AS year, COUNT(*) AS sales,
+         {R.price_mean()} AS avg_valeur_fonciere
+  FROM {R.sales_view()} s WHERE {R.strict_date('date_mutation')} IS NOT NULL GROUP BY 1, 2
+) y
+WINDOW w AS (PARTITION BY dept_code ORDER BY year)
+"""
