@@ -110,7 +110,9 @@ def postal_insee_groups(communes: DataFrame) -> DataFrame:
 
 def school_identifier_conflicts(schools: DataFrame) -> DataFrame:
     """Identifiers on several directory lines: lines, distinct versions and communes."""
-    versions = schools.groupBy(*SCHOOL_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    # One shuffle on the identifier serves both the per-version and the per-identifier grouping.
+    by_identifier = schools.repartition("identifiant_de_l_etablissement")
+    versions = by_identifier.groupBy(*SCHOOL_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         versions.groupBy(F.col("identifiant_de_l_etablissement").alias("identifiant"))
         .agg(
