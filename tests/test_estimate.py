@@ -22,11 +22,11 @@ def test_estimates_beat_department_median_on_held_out_lines(spark):
         .groupBy("dept_code")
         .agg(F.percentile_approx("price", 0.5).alias("median"))
     )
-    judged = scored.join(medians, "dept_code", "left").select(
+    compared = scored.join(medians, "dept_code", "left").select(
         F.abs(F.log(F.col("estimated_price") / F.col("valeur_fonciere"))).alias("model_err"),
         F.abs(F.log(F.coalesce("median", F.lit(1)) / F.col("valeur_fonciere"))).alias("base_err"),
     )
-    errors = judged.agg(F.percentile_approx("model_err", 0.5), F.percentile_approx("base_err", 0.5)).first()
+    errors = compared.agg(F.percentile_approx("model_err", 0.5), F.percentile_approx("base_err", 0.5)).first()
     assert errors[0] < errors[1]
     every = estimate.sale_price_estimate(mutations)
     assert every.count() == mutations.count()
