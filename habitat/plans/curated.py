@@ -151,9 +151,11 @@ CURATED_COMMUNE_COLUMNS = (
 )
 
 
-def curated_commune_rows(communes: DataFrame, mutations: DataFrame, crime: DataFrame) -> DataFrame:
+def curated_commune_rows(
+    communes: DataFrame, mutations: DataFrame, crime: DataFrame, postal_totals: DataFrame | None = None
+) -> DataFrame:
     """Curated commune rows with ids, without the audit columns."""
-    numbered = number_in_order(commune_indicators(communes, mutations, crime), commune_order())
+    numbered = number_in_order(commune_indicators(communes, mutations, crime, postal_totals), commune_order())
     return numbered.select(
         "id",
         F.col("insee5").alias("code_commune_INSEE"),
@@ -265,13 +267,27 @@ def quarantined_departments(departements: DataFrame) -> DataFrame:
     return department_lines(departements).where(F.col("reason").isNotNull())
 
 
-def department_rows(departements: DataFrame, communes: DataFrame, mutations: DataFrame, crime: DataFrame) -> DataFrame:
-    """Kept departments with their commune means and sale mean, without audit columns."""
-    totals = shared_postal_totals(mutations)
-    lines = commune_indicators(communes, mutations, crime, totals)
-    means = department_commune_means(
-        lines.select(F.col("postal5").alias("code_postal"), "average_cost", "safety_rate")
-    ).select(F.col("dept_code").alias("_d1"), "average_cost", "safety_rate")
+def department_rows(
+    departements: DataFrame,
+    communes: DataFrame,
+    mutations: DataFrame,
+    crime: DataFrame,
+    postal_totals: DataFrame | None = None,
+    commune_rows: DataFrame | None = None,
+) -> DataFrame:
+    """Kept departments with their commune means and sale mean, without audit columns.
+
+    A caller that already built the postal partial sums or the curated
+    commune rows passes them in, so a refresh computes each only once.
+    """
+    totals = postal_totals if postal_totals is not None else shared_postal_totals(mutations)
+    if commune_rows is None:
+        commune_rows = commune_indicators(communes, mutations, crime, totals).select(
+            F.col("postal5").alias("code_postal"), "average_cost", "safety_rate"
+        )
+    means = department_commune_means(commune_rows.select("code_postal", "average_cost", "safety_rate")).select(
+        F.col("dept_code").alias("_d1"), "average_cost", "safety_rate"
+    )
     sales = department_sale_mean(mutations, totals).select(F.col("dept_code").alias("_d2"), "avg_valeur_fonciere")
     deps = valid_departments(departements)
     return (
