@@ -19,7 +19,6 @@ from habitat.plans.curated import (
     commune_indicators,
     commune_lines,
     commune_order,
-    curated_commune_rows,
     department_rows,
     line_order_key,
     valid_departments,
@@ -250,10 +249,6 @@ def region_summary(departements: DataFrame, mutations: DataFrame, schools: DataF
     )
 
 
-def curated_rows(communes: DataFrame, mutations: DataFrame, crime: DataFrame) -> DataFrame:
-    return curated_commune_rows(communes, mutations, crime)
-
-
 def safest_communes_by_department(communes: DataFrame, crime: DataFrame, k: int = 10) -> DataFrame:
     """The k communes with the lowest mean crime rate in each department."""
     rates = crime_rate_by_commune(crime).where(F.col("safety_rate").isNotNull()).select("codgeo", "safety_rate")

@@ -7,7 +7,7 @@ bounded by the country's postal lines and is broadcast after a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitat.functions import reference_sql as R
@@ -20,25 +20,32 @@ from habitat.plans.ranking import rating_documents
 from habitat.sources.tables import SALE_COLUMNS, SCHOOL_COLUMNS
 
 QUARANTINE_COLUMNS = ("date_mutation", "valeur_fonciere", "code_postal", "commune", "code_departement", "code_commune")
-# Sale-line checks, in the order their names are reported.
-SALE_CHECKS = ("bad_date", "bad_price", "no_postal", "unknown_postal")
 
 
 def directory_postal_codes(communes: DataFrame) -> DataFrame:
     return communes.select(pad_code("code_postal").alias("known_postal")).where(F.col("known_postal").isNotNull()).distinct()
 
 
+def sale_checks() -> list[tuple[str, Column]]:
+    """Sale-line checks in the order their names are reported."""
+    return [
+        ("bad_date", strict_date("date_mutation").isNull()),
+        ("bad_price", F.col("price").isNull()),
+        ("no_postal", F.col("postal_code").isNull()),
+        ("unknown_postal", F.col("postal_code").isNotNull() & F.col("_known").isNull()),
+    ]
+
+
 def validated_sales(mutations: DataFrame, communes: DataFrame) -> DataFrame:
-    """Sale lines with the ordered list of checks they fail (empty when they pass)."""
+    """Sale lines (batch or stream) with the ordered list of checks they fail, empty when they pass.
+
+    The directory's postal codes are a bounded lookup, broadcast after a size
+    check; for a stream it is the static side of a stream-static join.
+    """
     known = bounded_broadcast(directory_postal_codes(communes).withColumn("_known", F.lit(True)))
     lines = sale_prices(mutations)
     flagged = lines.join(known, lines["postal_code"] == known["known_postal"], "left")
-    reasons = F.array(
-        F.when(strict_date("date_mutation").isNull(), F.lit("bad_date")),
-        F.when(F.col("price").isNull(), F.lit("bad_price")),
-        F.when(F.col("postal_code").isNull(), F.lit("no_postal")),
-        F.when(F.col("postal_code").isNotNull() & F.col("_known").isNull(), F.lit("unknown_postal")),
-    )
+    reasons = F.array(*[F.when(failed, F.lit(name)) for name, failed in sale_checks()])
     return flagged.withColumn("reasons", F.filter(reasons, lambda r: r.isNotNull())).drop("known_postal", "_known")
 
 
@@ -158,12 +165,6 @@ def rating_crime_correlation(city_ratings: DataFrame, details: DataFrame) -> Dat
     return stats.select("dept_code", "pairs", F.when(usable, r).alias("correlation"))
 
 
-def sale_lines_passing(mutations: DataFrame, communes: DataFrame) -> DataFrame:
-    """Raw sale lines that pass every check, ready for curation."""
-    checked = validated_sales(mutations, communes)
-    return checked.where(F.size("reasons") == 0).select(*SALE_COLUMNS)
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _SQL_KNOWN_POSTALS = f"(SELECT DISTINCT {R.pad('code_postal')} AS known_postal FROM communes WHERE {R.pad('code_postal')} IS NOT NULL)"

@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from habitat.functions.cleaning import PRICE_TYPE, half_up_mean, strict_date
-from habitat.operators.joins import bounded_broadcast
 from habitat.plans.curated import curated_sales
 from habitat.plans.market import MONTHLY_SALES_BY_DEPARTMENT_SQL
 from habitat.plans.metrics import AVG_PRICE_BY_POSTAL_SQL, sale_prices
-from habitat.plans.quality import QUARANTINE_BAD_SALES_SQL, QUARANTINE_COLUMNS, directory_postal_codes
+from habitat.plans.quality import QUARANTINE_BAD_SALES_SQL, QUARANTINE_COLUMNS, validated_sales
 from habitat.sources.tables import SALE_COLUMNS
 
 SALE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in SALE_COLUMNS])
@@ -120,19 +119,7 @@ def streaming_sale_quarantine(
     so a replayed batch replaces its own files and nothing is duplicated.
     Curated rows get ids unique across batches (batch id in the high bits).
     """
-    known = bounded_broadcast(directory_postal_codes(communes).withColumn("_known", F.lit(True)))
-    lines = sale_prices(sale_stream(spark, source, files_per_batch))
-    flagged = lines.join(known, lines["postal_code"] == known["known_postal"], "left")
-    reasons = F.filter(
-        F.array(
-            F.when(strict_date("date_mutation").isNull(), F.lit("bad_date")),
-            F.when(F.col("price").isNull(), F.lit("bad_price")),
-            F.when(F.col("postal_code").isNull(), F.lit("no_postal")),
-            F.when(F.col("postal_code").isNotNull() & F.col("_known").isNull(), F.lit("unknown_postal")),
-        ),
-        lambda r: r.isNotNull(),
-    )
-    checked = flagged.withColumn("reasons", reasons)
+    checked = validated_sales(sale_stream(spark, source, files_per_batch), communes)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
