@@ -19,12 +19,6 @@ from habitat.sources.storage import ensure_checkpoint_dir
 _PARTITION_SHIFT = 33
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-
-
 def _with_offsets(tagged: DataFrame, id_col: str, total_col: str | None) -> DataFrame:
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     # One row per partition: the prefix sum runs on a table bounded by the partition count.
@@ -53,8 +47,10 @@ def number_in_order(
     With ``total_col`` the row count of the whole table is added as well.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    n = _partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count Spark picks the shuffle partitions and adaptive
+    # execution may merge neighbouring ranges, which keeps them in order.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order)
     tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.checkpoint(eager=True)
     return _with_offsets(tagged, id_col, total_col)

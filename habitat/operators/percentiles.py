@@ -18,16 +18,13 @@ from pyspark.sql import functions as F
 from habitat.sources.storage import ensure_checkpoint_dir
 
 
-def _partitions(df: DataFrame) -> int:
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-
-
 def group_positions(df: DataFrame, groups: list[str], value: str, partitions: int | None = None) -> DataFrame:
     """Distinct (group, value) rows with ``_c`` (repeats), ``_upto`` (running count) and ``_n`` (group size)."""
     ensure_checkpoint_dir(df.sparkSession)
     counted = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
     order = [F.col(g).asc_nulls_first() for g in groups] + [F.col(value).asc()]
-    ranged = counted.repartitionByRange(partitions or _partitions(df), *order).withColumn("_part", F.spark_partition_id())
+    ranged = counted.repartitionByRange(partitions, *order) if partitions else counted.repartitionByRange(*order)
+    ranged = ranged.withColumn("_part", F.spark_partition_id())
     # Materialize once so every consumer sees the same slice of each group.
     ranged = ranged.checkpoint(eager=True)
     slice_window = Window.partitionBy("_part", *groups).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from habitat.functions.cleaning import PRICE_TYPE, half_up_mean, strict_date
 from habitat.plans.curated import curated_sales
@@ -37,13 +38,14 @@ def sale_stream(spark: SparkSession, source: str, files_per_batch: int | None =
     return reader.parquet(source)
 
 
-def _run(writer, checkpoint: str, available_now: bool) -> None:
+def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start the query; with ``available_now`` process every file present and wait until done."""
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
-    else:
-        writer.start()
+        return query
+    return writer.start()
 
 
 def _snapshot_writer(output: str, finish):
@@ -60,11 +62,12 @@ def streaming_price_by_postal(
     output: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
-) -> DataFrame | None:
+) -> DataFrame | StreamingQuery:
     """Keep the mean price and line count per postal code current as sale lines arrive.
 
     With ``available_now`` the job processes every file present, stops, and
-    returns the published table; otherwise it keeps running and returns None.
+    returns the published table; otherwise it keeps running and returns the
+    running query.
     """
     totals = sale_prices(sale_stream(spark, source, files_per_batch)).groupBy("postal_code").agg(
         F.sum("price").alias("total"), F.count("price").alias("priced"), F.count(F.lit(1)).alias("sales")
@@ -75,8 +78,8 @@ def streaming_price_by_postal(
         return batch.select("postal_code", mean.alias("average_cost"), "sales")
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(output, finish))
-    _run(writer, checkpoint, available_now)
-    return spark.read.parquet(output) if available_now else None
+    query = _run(writer, checkpoint, available_now)
+    return spark.read.parquet(output) if available_now else query
 
 
 def streaming_monthly_sales(
@@ -86,7 +89,7 @@ def streaming_monthly_sales(
     output: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
-) -> DataFrame | None:
+) -> DataFrame | StreamingQuery:
     """Sale lines and mean price per department and month, updated by late lines of any month."""
     lines = sale_prices(sale_stream(spark, source, files_per_batch)).withColumn("sale_date", strict_date("date_mutation"))
     totals = (
@@ -100,8 +103,8 @@ def streaming_monthly_sales(
         return batch.select("dept_code", "month", "sales", mean.alias("avg_valeur_fonciere"))
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(output, finish))
-    _run(writer, checkpoint, available_now)
-    return spark.read.parquet(output) if available_now else None
+    query = _run(writer, checkpoint, available_now)
+    return spark.read.parquet(output) if available_now else query
 
 
 def streaming_sale_quarantine(
@@ -112,7 +115,7 @@ def streaming_sale_quarantine(
     output: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
-) -> DataFrame | None:
+) -> DataFrame | StreamingQuery:
     """Route each arriving sale line to the quarantine (with reasons) or onward as a curated row.
 
     Each micro-batch writes both outputs under its batch id with overwrite,
@@ -133,9 +136,9 @@ def streaming_sale_quarantine(
         batch.unpersist()
 
     writer = checked.writeStream.outputMode("append").foreachBatch(route)
-    _run(writer, checkpoint, available_now)
+    query = _run(writer, checkpoint, available_now)
     if not available_now:
-        return None
+        return query
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{output}/quarantine").select(*QUARANTINE_COLUMNS, "reasons")
 
 
