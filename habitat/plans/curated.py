@@ -390,3 +390,24 @@ UNION ALL SELECT num_dep, 'missing_dep_name', no_name FROM per_code WHERE num_de
 UNION ALL SELECT num_dep, 'missing_region_name', no_region FROM per_code WHERE num_dep IS NOT NULL AND no_region > 0
 UNION ALL SELECT num_dep, 'missing_num_dep', all_lines FROM per_code WHERE num_dep IS NULL
 """
+
+# Sales and schools get ids 1..n in no particular order, so their reference
+# SQL states every other column.
+CURATED_SALES_WITHOUT_IDS_SQL = f"""
+SELECT {R.strict_date('date_mutation')} AS mutation_date, nature_mutation, price AS valeur_fonciere,
+       regexp_replace(no_voie, '\\.0$', '') AS address, postal_code, commune, code_departement AS department_code,
+       code_commune AS commune_code,
+       {R.decimal_text('surface_reelle_bati', 'DECIMAL(10,2)', comma=False, trim=True)} AS surface_reelle_bati,
+       {R.whole_number('nombre_pieces_principales')} AS nombre_pieces,
+       {R.decimal_text('surface_terrain', 'DECIMAL(10,2)', comma=False, trim=True)} AS surface_terrain,
+       {R.RUN_AT} AS created_at, {R.RUN_AT} AS updated_at
+FROM {R.sales_view()} s
+"""
+
+CURATED_SCHOOLS_WITHOUT_IDS_SQL = f"""
+SELECT identifiant_de_l_etablissement AS identifiant, nom_etablissement, type_etablissement, statut_public_prive,
+       adresse_1 AS address, {R.pad('code_postal')} AS postal_code, nom_commune AS commune,
+       code_departement AS department_code, code_region AS region_code,
+       {R.whole_number('nombre_d_eleves')} AS nombre_eleves, {R.RUN_AT} AS created_at, {R.RUN_AT} AS updated_at
+FROM schools
+"""

@@ -8,6 +8,7 @@ import pytest
 from compare import differences
 
 from habitat import jobs
+from habitat.plans import curated
 
 PLAN_MODULES = (
     "habitat.plans.metrics",
@@ -38,3 +39,12 @@ def reference_cases():
 def test_job_matches_reference_sql(spark, small_folder, name, sql):
     result = getattr(jobs, name)(spark, small_folder)
     assert differences(result, small_folder, sql) is None
+
+
+@pytest.mark.parametrize("name,sql", [("curated_sales", curated.CURATED_SALES_WITHOUT_IDS_SQL),
+                                      ("curated_schools", curated.CURATED_SCHOOLS_WITHOUT_IDS_SQL)])
+def test_numbered_tables_match_apart_from_ids(spark, small_folder, name, sql):
+    result = getattr(jobs, name)(spark, small_folder)
+    ids = sorted(r["id"] for r in result.select("id").collect())
+    assert ids == list(range(1, len(ids) + 1))
+    assert differences(result.drop("id"), small_folder, sql) is None
