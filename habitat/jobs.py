@@ -375,9 +375,14 @@ def land_sources(spark: SparkSession, folder: str, target: str | None = None) ->
 
 
 def refresh_warehouse(
-    spark: SparkSession, folder: str, target: str | None = None, run_at: datetime | None = None
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    run_at: datetime | None = None,
+    database: str | None = None,
 ) -> DataFrame:
-    return publish.refresh_warehouse(_raw(spark, folder), target or job_folder(spark, "warehouse"), run_at)
+    """Refresh the warehouse; with ``database`` publish by pointing catalog tables at the staged run."""
+    return publish.refresh_warehouse(_raw(spark, folder), target or job_folder(spark, "warehouse"), run_at, database)
 
 
 def publish_ratings(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

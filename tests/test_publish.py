@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import os
 
 import builders as B
 import pytest
@@ -87,3 +88,14 @@ def test_landing_rejects_colliding_names(spark, scratch):
 
     with pytest.raises(ValueError):
         publish.land_sources(Inputs(spark), scratch, tables=("crime_counts",))
+
+
+def test_catalog_publishing_points_tables_at_each_run(spark, small_folder, scratch):
+    raw = RawInputs(spark, small_folder)
+    first = datetime.datetime(2024, 7, 14, 3, 23, 17)
+    publish.refresh_warehouse(raw, scratch, first, database="warehouse_test")
+    publish.refresh_warehouse(raw, scratch, RUN_AT, database="warehouse_test")
+    stamps = spark.table("warehouse_test.cartography").select("created_at").distinct().collect()
+    assert [r[0] for r in stamps] == [RUN_AT]
+    assert spark.table("warehouse_test.real_estate").count() == read_table(spark, small_folder, "mutations").count()
+    assert not os.path.exists(f"{scratch}/cartography")
