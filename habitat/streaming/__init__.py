@@ -1 +1 @@
-
+"""Structured Streaming jobs over arriving sale lines."""
