@@ -390,6 +390,11 @@ def publish_ratings(spark: SparkSession, folder: str, target: str | None = None)
     return publish.publish_ratings(spark, _raw(spark, folder).city_ratings, destination)
 
 
+def publish_profiles(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    destination = target or job_folder(spark, "collections", "city_data")
+    return publish.publish_profiles(spark, _raw(spark, folder).city_profiles, destination)
+
+
 def append_sales_batch(
     spark: SparkSession, folder: str, table: str | None = None, run_at: datetime | None = None
 ) -> DataFrame:

@@ -99,3 +99,13 @@ def test_catalog_publishing_points_tables_at_each_run(spark, small_folder, scrat
     assert [r[0] for r in stamps] == [RUN_AT]
     assert spark.table("warehouse_test.real_estate").count() == read_table(spark, small_folder, "mutations").count()
     assert not os.path.exists(f"{scratch}/cartography")
+
+
+def test_profile_collection_keeps_nesting(spark, small_folder, scratch):
+    profiles = read_table(spark, small_folder, "city_profiles")
+    first = publish.publish_profiles(spark, profiles, f"{scratch}/city_data").count()
+    again = publish.publish_profiles(spark, profiles, f"{scratch}/city_data")
+    assert again.count() == first == profiles.count()
+    kinds = dict(again.dtypes)
+    assert kinds["immobilier"].startswith("struct<Maison:struct<")
+    assert kinds["evolution_pop"] == "struct<chart_evolution:map<string,int>>"
