@@ -48,10 +48,12 @@ COMMUNE_TIEBREAK = tuple(c for c in COMMUNE_COLUMNS if c not in ("code_commune_I
 
 
 def stamp(df: DataFrame, run_at: datetime | None) -> DataFrame:
+    """Add equal created_at and updated_at columns holding the run timestamp."""
     return audit_columns(df, run_at or DEFAULT_RUN_AT)
 
 
 def surface(c: str) -> Column:
+    """A surface in square metres as decimal(10,2); spaces around the text are ignored."""
     return decimal_text(c, SURFACE_TYPE, comma=False, trim=True)
 
 
@@ -173,6 +175,7 @@ def curated_commune_rows(
 def curated_communes(
     communes: DataFrame, mutations: DataFrame, crime: DataFrame, run_at: datetime | None = None
 ) -> DataFrame:
+    """The curated commune table: ids, padded codes, coordinates and both indicators, stamped."""
     return stamp(curated_commune_rows(communes, mutations, crime), run_at)
 
 
@@ -196,6 +199,7 @@ def crime_commune_pairs(crime: DataFrame, communes: DataFrame) -> DataFrame:
 
 
 def curated_crime(crime: DataFrame, communes: DataFrame, run_at: datetime | None = None) -> DataFrame:
+    """The curated crime table: every crime row joined to each directory line of its commune, typed and stamped."""
     pairs = crime_commune_pairs(crime, communes)
     typed = pairs.select(
         whole_number("annee").alias("annee"),
@@ -223,6 +227,7 @@ def crime_rate_by_commune_name(crime: DataFrame, communes: DataFrame) -> DataFra
 
 
 def curated_schools(schools: DataFrame, run_at: datetime | None = None) -> DataFrame:
+    """The curated school table: one typed row per directory line with ids 1..n, stamped."""
     typed = schools.select(
         F.col("identifiant_de_l_etablissement").alias("identifiant"),
         "nom_etablissement",
@@ -260,10 +265,12 @@ def department_lines(departements: DataFrame) -> DataFrame:
 
 
 def valid_departments(departements: DataFrame) -> DataFrame:
+    """Department lines that pass the key and required-value rules, repeats collapsed."""
     return department_lines(departements).where(F.col("reason").isNull()).drop("reason")
 
 
 def quarantined_departments(departements: DataFrame) -> DataFrame:
+    """Department lines set aside, each with the rule it breaks."""
     return department_lines(departements).where(F.col("reason").isNotNull())
 
 
@@ -304,6 +311,7 @@ def curated_departments(
     crime: DataFrame,
     run_at: datetime | None = None,
 ) -> DataFrame:
+    """The curated department table with commune and sale means, stamped."""
     return stamp(department_rows(departements, communes, mutations, crime), run_at)
 
 

@@ -46,6 +46,7 @@ def sale_features(mutations: DataFrame) -> DataFrame:
 
 
 def price_pipeline() -> Pipeline:
+    """Indexing, one-hot encoding, feature assembly and a ridge regression of the log price."""
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_index", handleInvalid="keep")
         for c in ("type_key", "nature_mutation", "dept_code")
@@ -64,12 +65,14 @@ def price_pipeline() -> Pipeline:
 
 
 def training_lines(features: DataFrame) -> DataFrame:
+    """Lines with readable surfaces and a positive price, labelled with the log price."""
     return features.where(F.col("usable") & (F.col("price") > 0)).withColumn(
         "log_price", F.log(F.col("price").cast("double"))
     )
 
 
 def fit_price_model(mutations: DataFrame) -> PipelineModel:
+    """Fit the price pipeline on the sale lines."""
     return price_pipeline().fit(training_lines(sale_features(mutations)))
 
 
@@ -92,4 +95,5 @@ def estimate_prices(model: PipelineModel, mutations: DataFrame) -> DataFrame:
 
 
 def sale_price_estimate(mutations: DataFrame) -> DataFrame:
+    """Fit on all sale lines and estimate the price of each."""
     return estimate_prices(fit_price_model(mutations), mutations)

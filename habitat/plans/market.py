@@ -44,10 +44,12 @@ def price_per_m2_lines(mutations: DataFrame) -> DataFrame:
 
 
 def price_per_m2_by_postal(mutations: DataFrame) -> DataFrame:
+    """Exact median price per square metre per postal code and property type."""
     return nearest_rank(price_per_m2_lines(mutations), ["postal_code", "type_local"], "price_m2", {"median_price_m2": 50})
 
 
 def price_per_m2_by_department_type(mutations: DataFrame) -> DataFrame:
+    """Exact 10th, 50th and 90th percentile price per square metre per department and type."""
     return nearest_rank(
         price_per_m2_lines(mutations),
         ["dept_code", "type_local"],
@@ -67,6 +69,7 @@ def monthly_sales_by_department(mutations: DataFrame) -> DataFrame:
 
 
 def sales_by_nature_and_type(mutations: DataFrame) -> DataFrame:
+    """Sale lines and mean price per department, kind of transfer and kind of property."""
     return (
         sale_prices(mutations)
         .groupBy("dept_code", "nature_mutation", "type_local")
@@ -121,6 +124,7 @@ def approx_median_price_by_department(mutations: DataFrame, accuracy: int = QUAN
 
 
 def approx_price_deciles_by_postal(mutations: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Price deciles per postal code from a mergeable quantile sketch."""
     priced = sale_prices(mutations).where(F.col("price").isNotNull())
     levels = [k / 10 for k in range(1, 10)]
     return priced.groupBy("postal_code").agg(
@@ -130,6 +134,7 @@ def approx_price_deciles_by_postal(mutations: DataFrame, accuracy: int = QUANTIL
 
 
 def approx_distinct_postal_by_department(mutations: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Estimated number of distinct sale postal codes per department."""
     return sale_prices(mutations).groupBy("dept_code").agg(
         F.count(F.lit(1)).alias("sales"),
         F.approx_count_distinct("postal_code", rsd).cast("long").alias("postal_codes"),
@@ -165,18 +170,21 @@ def profile_price_gap(city_profiles: DataFrame, mutations: DataFrame) -> DataFra
 
 
 def clean_sale_dates(mutations: DataFrame) -> DataFrame:
+    """Each distinct sale-date text with its strict day/month/year reading and line count."""
     return mutations.groupBy(F.col("date_mutation").alias("date_text")).agg(F.count(F.lit(1)).alias("lines")).select(
         "date_text", strict_date("date_text").alias("mutation_date"), "lines"
     )
 
 
 def repair_postal_codes(mutations: DataFrame) -> DataFrame:
+    """Each distinct sale postal-code text with its repaired five-character code."""
     return mutations.groupBy(F.col("code_postal").alias("raw_postal")).agg(F.count(F.lit(1)).alias("lines")).select(
         "raw_postal", sale_postal_code("raw_postal").alias("postal_code"), "lines"
     )
 
 
 def coerce_sale_types(mutations: DataFrame) -> DataFrame:
+    """Numeric sale columns typed, unreadable or overflowing text giving NULL."""
     return mutations.select(
         whole_number("no_voie").alias("no_voie"),
         whole_number("no_plan").alias("no_plan"),
@@ -189,6 +197,7 @@ def coerce_sale_types(mutations: DataFrame) -> DataFrame:
 
 
 def pad_commune_codes(communes: DataFrame) -> DataFrame:
+    """Each distinct pair of raw directory codes with both codes padded to five characters."""
     return communes.groupBy(
         F.col("code_commune_INSEE").alias("raw_insee"), F.col("code_postal").alias("raw_postal")
     ).agg(F.count(F.lit(1)).alias("lines")).select(
@@ -201,6 +210,7 @@ def pad_commune_codes(communes: DataFrame) -> DataFrame:
 
 
 def derive_department(communes: DataFrame) -> DataFrame:
+    """Each padded directory postal code with its department code and line count."""
     return (
         communes.groupBy(pad_code("code_postal").alias("code_postal"))
         .agg(F.count(F.lit(1)).alias("lines"))

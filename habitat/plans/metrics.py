@@ -37,6 +37,7 @@ def sale_prices(mutations: DataFrame) -> DataFrame:
 
 
 def mean_price(total_alias: str = "average_cost") -> list:
+    """Aggregates for a half-up mean price and the line count of a group."""
     return [
         half_up_mean(F.sum("price"), F.count("price"), PRICE_TYPE, 2).alias(total_alias),
         F.count(F.lit(1)).alias("sales"),
@@ -130,6 +131,7 @@ def department_commune_means(curated_communes: DataFrame) -> DataFrame:
 
 
 def school_count_by_commune_name(schools: DataFrame) -> DataFrame:
+    """School directory lines per commune name, namesakes merged."""
     return schools.groupBy(F.col("nom_commune").alias("commune")).agg(F.count(F.lit(1)).alias("school_count"))
 
 
@@ -153,6 +155,7 @@ def school_count_by_department(departments: DataFrame, schools: DataFrame) -> Da
 
 
 def normalize_department_codes(departements: DataFrame) -> DataFrame:
+    """Each distinct raw department code with its two-character form and line count."""
     return departements.groupBy(F.col("num_dep").alias("raw_num_dep")).agg(F.count(F.lit(1)).alias("lines")).select(
         "raw_num_dep", department_number("raw_num_dep").alias("num_dep"), "lines"
     )

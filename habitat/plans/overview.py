@@ -174,6 +174,7 @@ COMMUNE_LIST_COLUMNS = (
 
 
 def city_list(rows: DataFrame) -> DataFrame:
+    """Every curated commune row with its name, coordinates, postal code and indicators."""
     return rows.select(*COMMUNE_LIST_COLUMNS)
 
 
@@ -190,6 +191,7 @@ def featured_cities(rows: DataFrame, city_ratings: DataFrame, k: int = 100, ever
 
 
 def top_rated_communes(rows: DataFrame, city_ratings: DataFrame, k: int = 100) -> DataFrame:
+    """Curated commune rows whose postal code belongs to one of the k best-rated towns."""
     top = top_rated_postals(city_ratings, k)
     return rows.join(F.broadcast(top), rows["code_postal"] == top["postal"], "left_semi").select(
         *COMMUNE_LIST_COLUMNS
@@ -197,6 +199,7 @@ def top_rated_communes(rows: DataFrame, city_ratings: DataFrame, k: int = 100) -
 
 
 def filter_by_postal(rows: DataFrame, codes: list[str]) -> DataFrame:
+    """Curated commune rows of the given postal codes; unknown codes give no rows."""
     return rows.where(F.col("code_postal").isin(list(dict.fromkeys(codes)))).select(
         "id", "code_postal", "nom_commune_postal", "latitude", "longitude", "average_cost", "safety_rate"
     )
@@ -212,6 +215,7 @@ def city_search(rows: DataFrame, term: str, limit: int = 100) -> DataFrame:
 
 
 def geolocated_communes(rows: DataFrame) -> DataFrame:
+    """Curated commune rows that have both coordinates."""
     return rows.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "id", "code_postal", "nom_commune_postal", "latitude", "longitude"
     )

@@ -23,6 +23,7 @@ QUARANTINE_COLUMNS = ("date_mutation", "valeur_fonciere", "code_postal", "commun
 
 
 def directory_postal_codes(communes: DataFrame) -> DataFrame:
+    """Distinct padded postal codes of the postal directory."""
     return communes.select(pad_code("code_postal").alias("known_postal")).where(F.col("known_postal").isNotNull()).distinct()
 
 
@@ -50,6 +51,7 @@ def validated_sales(mutations: DataFrame, communes: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_sales(mutations: DataFrame, communes: DataFrame) -> DataFrame:
+    """Sale lines failing at least one check, with the names of the failed checks."""
     checked = validated_sales(mutations, communes)
     return checked.where(F.size("reasons") > 0).select(*QUARANTINE_COLUMNS, "reasons")
 
@@ -60,6 +62,7 @@ def duplicate_sale_lines(mutations: DataFrame) -> DataFrame:
 
 
 def unmatched_sale_postal_codes(mutations: DataFrame, communes: DataFrame) -> DataFrame:
+    """Sale postal codes unknown to the directory, with sales and departments."""
     per_code = (
         sale_prices(mutations)
         .where(F.col("postal_code").isNotNull())
@@ -71,6 +74,7 @@ def unmatched_sale_postal_codes(mutations: DataFrame, communes: DataFrame) -> Da
 
 
 def communes_without_sales(communes: DataFrame, mutations: DataFrame) -> DataFrame:
+    """Directory postal codes with no sale line, with department and commune count."""
     sold = sale_prices(mutations).select("postal_code").where(F.col("postal_code").isNotNull()).distinct()
     per_code = (
         communes.select(pad_code("code_postal").alias("code_postal"), pad_code("code_commune_INSEE").alias("insee5"))
@@ -132,6 +136,7 @@ def school_identifier_conflicts(schools: DataFrame) -> DataFrame:
 
 
 def department_school_profile(schools: DataFrame) -> DataFrame:
+    """Schools, pupils and counted schools per department, type and status."""
     rows = schools.select(
         department_of(pad_code("code_postal")).alias("dept_code"),
         "type_etablissement",

@@ -32,6 +32,7 @@ def rating_documents(city_ratings: DataFrame) -> DataFrame:
 
 
 def rating_order() -> list[Column]:
+    """Rating descending (missing last), postal text (missing last), then document id."""
     return [
         F.col("note_moyenne").desc_nulls_last(),
         F.col("postal").asc_nulls_last(),
@@ -45,6 +46,7 @@ def ranked_ratings(city_ratings: DataFrame) -> DataFrame:
 
 
 def city_rank(city_ratings: DataFrame) -> DataFrame:
+    """Every rating document with its 1-based rank and the number of documents."""
     return ranked_ratings(city_ratings).select("doc_id", "postal", "note_moyenne", "rank", "total")
 
 

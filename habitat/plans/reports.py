@@ -21,10 +21,12 @@ from habitat.plans.profiles import FIGURE_COLUMNS, chosen_profiles
 
 
 def classify_safety(rows: DataFrame) -> DataFrame:
+    """Each commune row's crime rate and its safety band."""
     return rows.select("id", "code_postal", "safety_rate", safety_label("safety_rate").alias("safety_label"))
 
 
 def scorecard_columns() -> list:
+    """Ordinal rank, score out of five and euro text of a location row."""
     return [
         ordinal_label("rank").alias("rank_label"),
         rating_out_of_5("rating").alias("rating_out_of_5"),
@@ -33,6 +35,7 @@ def scorecard_columns() -> list:
 
 
 def scorecard_labels(details: DataFrame) -> DataFrame:
+    """Display labels of every location row."""
     return details.select("code_postal", *scorecard_columns())
 
 
