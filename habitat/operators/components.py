@@ -40,7 +40,12 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
     links = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
     pairs = _star_edges(links, left, right).checkpoint(eager=True)
     nodes = links.select(F.col(left).alias("node")).distinct()
-    labels = nodes.withColumn("label", F.col("node")).checkpoint(eager=True)
+    nearest = pairs.groupBy("node").agg(F.min("peer").alias("_peer"))
+    labels = (
+        nodes.join(nearest, "node", "left")
+        .select("node", F.least("node", F.coalesce("_peer", "node")).alias("label"))
+        .checkpoint(eager=True)
+    )
     for _ in range(max_rounds):
         neighbour = (
             pairs.join(labels.withColumnRenamed("node", "peer"), "peer")
