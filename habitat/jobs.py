@@ -93,6 +93,12 @@ def location_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return reports.location_scorecard(_details(raw), raw.city_profiles)
 
 
+def commune_scorecard_export(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    scorecard = reports.location_scorecard(_details(raw), raw.city_profiles)
+    return reports.commune_scorecard_export(scorecard, _overview(raw))
+
+
 def city_rank(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.city_rank(_raw(spark, folder).city_ratings)
 

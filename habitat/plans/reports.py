@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitat.functions import reference_sql as R
+from habitat.functions.cleaning import department_of
 from habitat.functions.documents import PROFILE_FIGURES
 from habitat.functions.labels import (
     VOTE_CANDIDATE,
@@ -16,7 +17,7 @@ from habitat.functions.labels import (
     safety_label,
     vote_label,
 )
-from habitat.plans.overview import LOCATION_DETAILS_SQL
+from habitat.plans.overview import DEPARTMENT_OVERVIEW_SQL, LOCATION_DETAILS_SQL
 from habitat.plans.profiles import FIGURE_COLUMNS, chosen_profiles
 
 
@@ -100,3 +101,30 @@ SELECT d.*, {_SQL_SAFETY} AS safety_label,
        {_SQL_LABELS}
 FROM ({LOCATION_DETAILS_SQL}) d LEFT JOIN {_SQL_CHOSEN_PROFILES} p ON d.code_postal = p.departement
 """
+
+
+def commune_scorecard_export(scorecard: DataFrame, overview: DataFrame) -> DataFrame:
+    """The location scorecard with its department's name, region and averages, one row per postal code.
+
+    The department comes from the postal code by the batch rule; codes whose
+    department is not in the overview keep NULL department fields. Both sides
+    are already aggregated (one row per postal code, one per department).
+    """
+    departments = overview.select(
+        F.col("num_dep").alias("dept_code"),
+        "dep_name",
+        "region_name",
+        F.col("average_cost").alias("dept_average_cost"),
+        F.col("safety_rate").alias("dept_safety_rate"),
+        "avg_valeur_fonciere",
+    )
+    located = scorecard.withColumn("dept_code", department_of("code_postal"))
+    return located.join(departments, "dept_code", "left").select(*scorecard.columns, *departments.columns)
+
+
+COMMUNE_SCORECARD_EXPORT_SQL = f"""
+SELECT s.*, {R.department_of('s.code_postal')} AS dept_code, o.dep_name, o.region_name, o.average_cost AS dept_average_cost,
+       o.safety_rate AS dept_safety_rate, o.avg_valeur_fonciere
+FROM ({LOCATION_SCORECARD_SQL}) s
+LEFT JOIN ({DEPARTMENT_OVERVIEW_SQL}) o ON {R.department_of('s.code_postal')} = o.num_dep
+"""
