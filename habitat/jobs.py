@@ -95,8 +95,15 @@ def location_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def commune_scorecard_export(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
-    scorecard = reports.location_scorecard(_details(raw), raw.city_profiles)
-    return reports.commune_scorecard_export(scorecard, _overview(raw))
+    # Both halves read the sales through the same per-postal partial sums.
+    totals = metrics.shared_postal_totals(raw.mutations)
+    details = overview.location_details(
+        raw.communes, raw.mutations, raw.crime_counts, raw.schools, raw.city_ratings, totals
+    )
+    departments = overview.department_overview(
+        raw.departements, raw.communes, raw.mutations, raw.crime_counts, raw.schools, totals
+    )
+    return reports.commune_scorecard_export(reports.location_scorecard(details, raw.city_profiles), departments)
 
 
 def city_rank(spark: SparkSession, folder: str) -> DataFrame:

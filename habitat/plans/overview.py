@@ -57,10 +57,15 @@ def department_anchors(communes: DataFrame) -> DataFrame:
 
 
 def department_overview(
-    departements: DataFrame, communes: DataFrame, mutations: DataFrame, crime: DataFrame, schools: DataFrame
+    departements: DataFrame,
+    communes: DataFrame,
+    mutations: DataFrame,
+    crime: DataFrame,
+    schools: DataFrame,
+    postal_totals: DataFrame | None = None,
 ) -> DataFrame:
     """One row per kept department: names, three averages, anchor coordinates, school count."""
-    deps = department_rows(departements, communes, mutations, crime)
+    deps = department_rows(departements, communes, mutations, crime, postal_totals)
     anchors = department_anchors(communes).withColumnRenamed("dept_code", "_a")
     counts = schools_by_department(schools).withColumnRenamed("dept_code", "_s")
     return (
@@ -110,10 +115,15 @@ LOCATION_COLUMNS = (
 
 
 def location_details(
-    communes: DataFrame, mutations: DataFrame, crime: DataFrame, schools: DataFrame, city_ratings: DataFrame
+    communes: DataFrame,
+    mutations: DataFrame,
+    crime: DataFrame,
+    schools: DataFrame,
+    city_ratings: DataFrame,
+    postal_totals: DataFrame | None = None,
 ) -> DataFrame:
     """One row per padded postal code of the directory with its indicators and best rating."""
-    lines = commune_indicators(communes, mutations, crime)
+    lines = commune_indicators(communes, mutations, crime, postal_totals)
     first = F.min(
         F.struct(
             line_order_key(),
