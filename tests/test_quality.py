@@ -76,3 +76,12 @@ def test_plans_stay_on_the_jvm_without_cartesian_products(spark, small_folder, n
     assert "== Physical Plan ==" in plan
     for marker in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert marker not in plan
+
+
+def test_department_overview_reads_sales_through_shared_sums(spark, small_folder):
+    captured = io.StringIO()
+    with contextlib.redirect_stdout(captured):
+        jobs.department_overview(spark, small_folder).explain()
+    scans = [line for line in captured.getvalue().splitlines() if "FileScan parquet" in line]
+    assert scans, "the plan should scan the raw tables"
+    assert not any("valeur_fonciere" in line for line in scans)
