@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+import os
 
 import pytest
 from compare import differences
@@ -48,3 +49,11 @@ def test_numbered_tables_match_apart_from_ids(spark, small_folder, name, sql):
     ids = sorted(r["id"] for r in result.select("id").collect())
     assert ids == list(range(1, len(ids) + 1))
     assert differences(result.drop("id"), small_folder, sql) is None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["department_overview", "location_details", "curated_communes", "quarantine_bad_sales"])
+def test_key_jobs_match_on_larger_and_dirtier_tables(spark, name, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    sql = dict(reference_cases())[name]
+    assert differences(getattr(jobs, name)(spark, folder), folder, sql) is None
