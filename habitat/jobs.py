@@ -367,6 +367,11 @@ def school_identifier_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.school_identifier_conflicts(_raw(spark, folder).schools)
 
 
+def schools_per_inhabitant_by_commune(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return quality.schools_per_inhabitant_by_commune(raw.schools, raw.crime_counts)
+
+
 def department_school_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.department_school_profile(_raw(spark, folder).schools)
 

@@ -259,3 +259,54 @@ sizes AS (
 SELECT g.code_postal, g.group_id, s.group_postal_codes, s.group_insee_codes
 FROM groups g JOIN sizes s ON g.group_id = s.group_id
 """
+
+
+def schools_per_inhabitant_by_commune(schools: DataFrame, crime: DataFrame) -> DataFrame:
+    """School lines per thousand inhabitants per commune.
+
+    The population is the commune's readable ``pop`` of its latest year in the
+    crime table (the largest figure when classes of that year disagree);
+    schools are matched on their padded INSEE code. Both sides are reduced to
+    one row per commune before they meet.
+    """
+    figures = crime.select(
+        pad_code("codgeo_2024").alias("code_commune_INSEE"),
+        whole_number("annee").alias("annee"),
+        whole_number("pop").alias("pop"),
+    ).where(F.col("code_commune_INSEE").isNotNull() & F.col("annee").isNotNull() & F.col("pop").isNotNull())
+    latest = figures.groupBy("code_commune_INSEE").agg(F.max(F.struct("annee", "pop")).alias("p"))
+    counts = (
+        schools.select(pad_code("code_commune").alias("_insee"))
+        .where(F.col("_insee").isNotNull())
+        .groupBy("_insee")
+        .agg(F.count(F.lit(1)).alias("schools"))
+    )
+    joined = latest.join(counts, latest["code_commune_INSEE"] == counts["_insee"], "left")
+    schools_n = F.coalesce(F.col("schools"), F.lit(0)).cast("long")
+    return joined.select(
+        "code_commune_INSEE",
+        F.col("p.pop").cast("long").alias("population"),
+        F.col("p.annee").alias("population_year"),
+        schools_n.alias("schools"),
+        F.when(F.col("p.pop") != 0, schools_n.cast("double") * 1000 / F.col("p.pop").cast("double")).alias(
+            "schools_per_1000"
+        ),
+    )
+
+
+SCHOOLS_PER_INHABITANT_BY_COMMUNE_SQL = f"""
+WITH figures AS (
+  SELECT {R.pad('codgeo_2024')} AS code_commune_INSEE, {R.whole_number('annee')} AS annee, {R.whole_number('pop')} AS pop
+  FROM crime_counts),
+latest AS (
+  SELECT code_commune_INSEE, annee, pop FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY code_commune_INSEE ORDER BY annee DESC, pop DESC) AS k
+    FROM figures WHERE code_commune_INSEE IS NOT NULL AND annee IS NOT NULL AND pop IS NOT NULL) f WHERE k = 1),
+counts AS (
+  SELECT {R.pad('code_commune')} AS insee, COUNT(*) AS schools FROM schools
+  WHERE {R.pad('code_commune')} IS NOT NULL GROUP BY 1)
+SELECT l.code_commune_INSEE, CAST(l.pop AS BIGINT) AS population, l.annee AS population_year,
+       COALESCE(c.schools, 0) AS schools,
+       CASE WHEN l.pop <> 0 THEN CAST(COALESCE(c.schools, 0) AS DOUBLE) * 1000 / CAST(l.pop AS DOUBLE) END AS schools_per_1000
+FROM latest l LEFT JOIN counts c ON l.code_commune_INSEE = c.insee
+"""
