@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitat.llm.frames import fresh_prefix, materialized
@@ -35,6 +35,9 @@ from habitat.operators.components import connected_components
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 
+# Families of at most so many sets are compared within one task.
+SMALL_FAMILY = 64
+
 _CLASS_GROWTH = 1.25
 
 
@@ -133,7 +136,7 @@ def _profiles(documents: DataFrame, length: int, percent: int, lists: bool) -> D
 
 
 def _contents(documents: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """(``set``, ``size``, ``items``) with the sorted shingle hashes of the ``wanted`` (``doc``, ``set``)."""
+    """(``set``, ``size``, ``items``) with the sorted shingle hashes of the ``wanted`` (``doc``, ``set``); repeated rows repeat them."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,7 +152,7 @@ def _contents(documents: DataFrame, wanted: DataFrame, length: int) -> DataFrame
 
     rows = documents.join(wanted, "doc").select("text", "set")
     found = rows.mapInArrow(scan, "set bigint, meant bigint, size bigint, items binary")
-    return found.where("set = meant").drop("meant").dropDuplicates(["set"])
+    return found.where("set = meant").drop("meant")
 
 
 def _differences(one: pd.Series, other: pd.Series) -> pd.Series:
@@ -158,17 +161,56 @@ def _differences(one: pd.Series, other: pd.Series) -> pd.Series:
     return pd.Series([np.setxor1d(np.frombuffer(a, np.int64), np.frombuffer(b, np.int64), True) for a, b in pairs])
 
 
-def _family_links(members: DataFrame, percent: int) -> DataFrame:
+def _packed(items: pd.Series) -> pd.Series:
+    return items.map(lambda values: np.asarray(values, np.int64).tobytes())
+
+
+def _small_family_links(family: pa.Table, percent: int) -> pa.Table:
+    """A link from each set to the first one it is connected to, for a family of at most ``SMALL_FAMILY`` sets."""
+    sets, first = np.unique(family.column("set").to_numpy(), return_index=True)
+    sizes = family.column("size").to_numpy()[first]
+    held = [np.frombuffer(h, np.int64) for h in family.column("apart").take(pa.array(first)).to_pylist()]
+    counts = np.array([len(h) for h in held])
+    _, items = np.unique(np.concatenate(held), return_inverse=True)
+    holds = np.zeros((len(sets), int(items.max(initial=0)) + 1), np.float32)
+    holds[np.repeat(np.arange(len(sets)), counts), items] = 1
+    differences = counts[:, None] + counts - 2 * np.rint(holds @ holds.T).astype(np.int64)
+    linked = differences * (100 + percent) <= (sizes[:, None] + sizes) * (100 - percent)
+    label = np.arange(len(sets))
+    while True:
+        nearest = np.where(linked, label, len(sets)).min(1)
+        if (nearest == label).all():
+            break
+        label = nearest
+    moved = label != np.arange(len(sets))
+    return pa.table({"set": sets[moved], "other": sets[label[moved]]})
+
+
+def _settled(members: DataFrame, percent: int) -> DataFrame:
+    """Links within small families (``family``, ``set``, ``size``, packed ``apart``)."""
+    found = members.groupBy("family").applyInArrow(lambda t: _small_family_links(t, percent), "set bigint, other bigint")
+    return materialized(found)
+
+
+def _large_family_links(members: DataFrame, percent: int) -> DataFrame:
     """Links that connect what is linked within families (``family``, ``set``, ``size``, ``apart``).
 
     ``apart`` holds a set's differences from some set that all of its family
     share. A round moves that centre to what most members hold, links the
-    members near it through the nearest one, and regroups the others by the
-    differences they share.
+    members near it through the nearest one, and regroups the rest by the
+    differences they share. Families that have become small are settled at once.
     """
     links = None
+    packed = F.pandas_udf(_packed, "binary")
     while True:
         families = members.groupBy("family").agg(F.count("set").alias("members"))
+        small = members.join(families.where(F.col("members") <= SMALL_FAMILY), "family", "left_semi")
+        settled = _settled(small.withColumn("apart", packed("apart")), percent)
+        links = settled if links is None else links.unionByName(settled)
+        families = families.where(F.col("members") > SMALL_FAMILY)
+        if families.isEmpty():
+            return links
+        members = members.join(families, "family").drop("members")
         common = (
             members.select("family", F.explode("apart").alias("item"))
             .groupBy("family", "item")
@@ -188,29 +230,36 @@ def _family_links(members: DataFrame, percent: int) -> DataFrame:
         margin = F.size("apart") * (100 + percent) - F.col("size") * (100 - percent)
         centred = materialized(centred.select("family", "set", "size", "apart", margin.alias("margin")))
         nearest = centred.groupBy("family").agg(F.min(F.struct("margin", "set")).alias("nearest"))
-        near = (
-            centred.join(nearest, "family")
-            .where("margin + nearest.margin <= 0 and set != nearest.set")
-            .select("set", F.col("nearest.set").alias("other"))
+        centred = centred.join(nearest, "family").withColumn("near", F.expr("margin + nearest.margin <= 0"))
+        near = centred.where("near and set != nearest.set").select("set", F.col("nearest.set").alias("other"))
+        links = links.unionByName(near)
+        # Linked sets differ in at most ``size * (100 - percent) div percent`` shingles. So of their differences,
+        # the rarest first, one more than that must hold a shared one; those of a single set cannot be it.
+        items = centred.select("family", "set", "size", "near", F.size("apart").alias("all"), F.explode("apart").alias("item"))
+        held = (
+            items.groupBy("family", "item")
+            .agg(
+                F.count("set").alias("holders"),
+                F.sum(F.xxhash64("set").cast("decimal(38,0)")).alias("content"),
+                F.bool_and("near").alias("linked"),
+            )
+            .where("holders > 1")
+            .select("family", "item", "holders", "linked", F.xxhash64("family", "content", "holders").alias("next"))
         )
-        links = near if links is None else links.unionByName(near)
-        # Linked sets differ in at most so many shingles; one more of the differences must hold a shared one.
-        allowed = F.floor(F.col("size") * (100 - percent) / F.lit(percent)).cast("int") + 2
-        shared = centred.select("family", "set", F.explode(F.slice(F.array_sort("apart"), F.lit(1), allowed)).alias("item"))
-        groups = (
-            shared.groupBy("family", "item")
-            .agg(F.count("set").alias("members"), F.sum(F.xxhash64("set").cast("decimal(38,0)")).alias("content"))
-            .where("members > 1")
-            .select("family", "item", F.xxhash64("family", "content", "members").alias("next"))
+        own = Window.partitionBy("family", "set")
+        regrouped = (
+            items.join(held, ["family", "item"])
+            .withColumn("place", F.row_number().over(own.orderBy("holders", "item")) + F.col("all") - F.count("item").over(own))
+            .where(f"not linked and place <= size * {100 - percent} div {percent} + 1")
+            .select("family", "set", "next")
+            .distinct()
         )
-        regrouped = shared.join(groups, ["family", "item"]).select("family", "set", "next").distinct()
+        several = regrouped.groupBy("next").agg(F.count("set").alias("members")).where("members > 1")
         members = materialized(
-            regrouped.join(centred, ["family", "set"])
+            regrouped.join(several, "next")
+            .join(centred, ["family", "set"])
             .select(F.col("next").alias("family"), "set", "size", "apart")
-            .dropDuplicates(["family", "set"])
         )
-        if members.isEmpty():
-            return links
 
 
 def similar_groups(
@@ -238,13 +287,19 @@ def similar_groups(
 
     wanted = firsts.join(met.select("set").distinct(), "set")
     contents = materialized(_contents(texts, wanted, shingle_words))
-    heads = contents.select(F.col("set").alias("leader"), F.col("items").alias("head"))
-    members = met.join(contents, "set").join(heads, "leader")
+    families = met.groupBy("leader").agg(F.count("set").alias("members"))
+    members = met.join(families, "leader").join(contents, "set").withColumnRenamed("leader", "family")
+    small = members.where(F.col("members") <= SMALL_FAMILY).select("family", "set", "size", F.col("items").alias("apart"))
+    heads = contents.select(F.col("set").alias("family"), F.col("items").alias("head"))
     differences = F.pandas_udf(_differences, "array<bigint>")
-    members = materialized(
-        members.select(F.col("leader").alias("family"), "set", "size", differences("items", "head").alias("apart"))
+    large = (
+        members.where(F.col("members") > SMALL_FAMILY)
+        .join(heads, "family")
+        .select("family", "set", "size", differences("items", "head").alias("apart"))
+        .dropDuplicates(["family", "set"])
     )
-    groups = connected_components(_family_links(members, min_percent), "set", "other")
+    links = _settled(small, min_percent).unionByName(_large_family_links(materialized(large), min_percent))
+    groups = connected_components(links, "set", "other")
 
     labelled = firsts.join(groups.withColumnRenamed("node", "set"), "set").select("set", "doc", "component")
     smallest = labelled.groupBy("component").agg(F.min("doc").alias("smallest"))
