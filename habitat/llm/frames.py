@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from habitat.sources.storage import ensure_checkpoint_dir
 
+_FILTER_BITS = 1 << 24
+_BITMAP_BITS = 1 << 15
+
 
 def fresh_prefix(df: DataFrame) -> str:
     """A name prefix that no column of ``df`` begins with."""
@@ -24,3 +30,25 @@ def materialized(df: DataFrame) -> DataFrame:
 def shard_count(spark: SparkSession, total: int | None, size: int) -> int:
     """Number of shards of about ``size`` that hold ``total``, at least one per shuffle partition."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-(total or 0) // size), 1)
+
+
+def likely_among(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """``rows`` whose ``name`` may occur in ``keys``; every row whose does is kept.
+
+    A bitmap of key hashes, of a fixed size of 2 MB, spares a later join from
+    shuffling most rows without a partner.
+    """
+    slot = F.pmod(F.xxhash64(name), F.lit(_FILTER_BITS))
+    maps = keys.select((slot / _BITMAP_BITS).cast("int").alias("part"), (slot % _BITMAP_BITS).alias("bit"))
+    parts = maps.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect()
+    bits = np.zeros(_FILTER_BITS // 8, np.uint8).reshape(-1, _BITMAP_BITS // 8)
+    for part in parts:
+        bits[part["part"]] = np.frombuffer(part["bits"], np.uint8)
+    shipped = rows.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    @F.pandas_udf("boolean")
+    def found(slots: pd.Series) -> pd.Series:
+        places = slots.to_numpy()
+        return pd.Series(shipped.value[places >> 3] >> (places & 7).astype(np.uint8) & 1 == 1)
+
+    return rows.where(found(slot))

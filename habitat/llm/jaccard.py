@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from habitat.llm.frames import fresh_prefix, materialized
+from habitat.llm.frames import fresh_prefix, likely_among, materialized
 from habitat.llm.words import mixed, not_white, sequence_hashes, split_words, text_runs
 from habitat.operators.components import connected_components
 
@@ -150,7 +150,7 @@ def _contents(documents: DataFrame, wanted: DataFrame, length: int) -> DataFrame
                     ["set", "meant", "size", "items"],
                 )
 
-    rows = documents.join(wanted, "doc").select("text", "set")
+    rows = likely_among(documents, wanted, "doc").join(wanted, "doc").select("text", "set")
     found = rows.mapInArrow(scan, "set bigint, meant bigint, size bigint, items binary")
     return found.where("set = meant").drop("meant")
 
@@ -285,7 +285,7 @@ def similar_groups(
     leaders = listed.groupBy("list").agg(F.min("set").alias("leader"), F.max("set").alias("last")).where("leader < last")
     met = materialized(listed.join(leaders, "list").select("leader", "set").distinct())
 
-    wanted = firsts.join(met.select("set").distinct(), "set")
+    wanted = materialized(firsts.join(met.select("set").distinct(), "set"))
     contents = materialized(_contents(texts, wanted, shingle_words))
     families = met.groupBy("leader").agg(F.count("set").alias("members"))
     members = met.join(families, "leader").join(contents, "set").withColumnRenamed("leader", "family")
