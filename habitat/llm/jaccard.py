@@ -36,8 +36,9 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 
 # Families of at most so many sets are compared within one task.
-SMALL_FAMILY = 64
+SMALL_FAMILY = 256
 
+_BLOCK_ITEMS = 1 << 14
 _CLASS_GROWTH = 1.25
 
 
@@ -172,9 +173,15 @@ def _small_family_links(family: pa.Table, percent: int) -> pa.Table:
     held = [np.frombuffer(h, np.int64) for h in family.column("apart").take(pa.array(first)).to_pylist()]
     counts = np.array([len(h) for h in held])
     _, items = np.unique(np.concatenate(held), return_inverse=True)
-    holds = np.zeros((len(sets), int(items.max(initial=0)) + 1), np.float32)
-    holds[np.repeat(np.arange(len(sets)), counts), items] = 1
-    differences = counts[:, None] + counts - 2 * np.rint(holds @ holds.T).astype(np.int64)
+    order = np.argsort(items, kind="stable")
+    items, holders = items[order], np.repeat(np.arange(len(sets)), counts)[order]
+    common = np.zeros((len(sets), len(sets)), np.int64)
+    for start in range(0, int(items[-1]) + 1 if len(items) else 0, _BLOCK_ITEMS):
+        part = slice(*np.searchsorted(items, [start, start + _BLOCK_ITEMS]))
+        holds = np.zeros((len(sets), _BLOCK_ITEMS), np.float32)
+        holds[holders[part], items[part] - start] = 1
+        common += np.rint(holds @ holds.T).astype(np.int64)
+    differences = counts[:, None] + counts - 2 * common
     linked = differences * (100 + percent) <= (sizes[:, None] + sizes) * (100 - percent)
     label = np.arange(len(sets))
     while True:
