@@ -27,6 +27,8 @@ from habitat.llm.words import Words, letters_and_digits, split_words, text_runs
 FORMS = 4096
 SHAPES = 256
 DIMENSIONS = 32
+# Mean and spread of word and shape vectors, number of words, and bytes per word.
+FEATURES = 4 * DIMENSIONS + 2
 MAX_LABELLED = 20_000
 
 _NONZERO = 4
@@ -102,7 +104,7 @@ def _pooled(column: pa.Array, vectors: np.ndarray) -> np.ndarray:
     for _, offsets, data in text_runs(column):
         words = split_words(offsets, data, letters_and_digits())
         counts = np.diff(words.offsets)
-        features = np.zeros((len(counts), 4 * DIMENSIONS + 2), np.float32)
+        features = np.zeros((len(counts), FEATURES), np.float32)
         full = np.flatnonzero(counts)
         n = counts[full, None]
         for i, rows in enumerate(_rows(words, data)):
@@ -114,7 +116,7 @@ def _pooled(column: pa.Array, vectors: np.ndarray) -> np.ndarray:
         features[:, -2] = np.log1p(counts)
         features[:, -1] = np.diff(offsets) / np.maximum(counts, 1) / 10
         out.append(features)
-    return np.concatenate(out) if out else np.zeros((0, 4 * DIMENSIONS + 2), np.float32)
+    return np.concatenate(out) if out else np.zeros((0, FEATURES), np.float32)
 
 
 class Network:
@@ -207,9 +209,7 @@ def quality_scores(
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = texts.join(F.broadcast(known), "id").select("label", "text").mapInArrow(pool, "label int, pooled binary").collect()
     rows.sort(key=lambda r: (r["pooled"], r["label"]))
-    features = np.array([np.frombuffer(r["pooled"], np.float32) for r in rows]).reshape(len(rows), -1)
-    if not len(rows):
-        features = np.zeros((0, 4 * DIMENSIONS + 2), np.float32)
+    features = np.frombuffer(b"".join(r["pooled"] for r in rows), np.float32).reshape(len(rows), FEATURES)
     network = documents.sparkSession.sparkContext.broadcast(Network().fit(features, np.array([r["label"] for r in rows])))
     kept = [c for c in documents.columns if c != score_col]
 
