@@ -56,13 +56,10 @@ def number_in_order(
     return _with_offsets(tagged, id_col, total_col)
 
 
-def number_rows(df: DataFrame, id_col: str = "id") -> DataFrame:
-    """Add distinct ids 1..n in no particular order, without sorting or shuffling rows.
+def number_by_content(df: DataFrame, id_col: str = "id") -> DataFrame:
+    """Add distinct ids 1..n that depend on the rows alone, not on files, partitions or cores.
 
-    Ids are each input partition's offset plus the row's position in it. The
-    input must be deterministic per partition, such as a file scan followed
-    by row-wise expressions: a rerun task then rebuilds the same rows in the
-    same order, so no copy of the table is needed.
+    Rows are ordered by a hash of all columns, then by the columns, so only
+    equal rows can swap their ids.
     """
-    tagged = df.withColumn("_part", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    return _with_offsets(tagged, id_col, None)
+    return number_in_order(df, [F.xxhash64(*df.columns), *map(F.col, df.columns)], id_col)

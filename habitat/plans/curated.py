@@ -27,8 +27,7 @@ from habitat.functions.cleaning import (
     strict_date,
     whole_number,
 )
-from habitat.operators.joins import bounded_broadcast
-from habitat.operators.numbering import number_in_order, number_rows
+from habitat.operators.numbering import number_by_content, number_in_order
 from habitat.operators.tables import audit_columns
 from habitat.plans.metrics import (
     postal_price_totals,
@@ -79,7 +78,7 @@ def curated_sales(mutations: DataFrame, run_at: datetime | None = None) -> DataF
         whole_number("nombre_pieces_principales").alias("nombre_pieces"),
         surface("surface_terrain").alias("surface_terrain"),
     )
-    numbered = number_rows(typed)
+    numbered = number_by_content(typed)
     return stamp(numbered.select("id", *typed.columns), run_at)
 
 
@@ -195,7 +194,7 @@ def crime_commune_pairs(crime: DataFrame, communes: DataFrame) -> DataFrame:
         pad_code("code_postal").alias("commune_postal"),
     ).where(F.col("insee5").isNotNull())
     rows = crime.withColumn("codgeo", pad_code("codgeo_2024"))
-    return rows.join(bounded_broadcast(lines), rows["codgeo"] == lines["insee5"], "inner")
+    return rows.join(lines, rows["codgeo"] == lines["insee5"], "inner")
 
 
 def curated_crime(crime: DataFrame, communes: DataFrame, run_at: datetime | None = None) -> DataFrame:
@@ -240,7 +239,7 @@ def curated_schools(schools: DataFrame, run_at: datetime | None = None) -> DataF
         F.col("code_region").alias("region_code"),
         whole_number("nombre_d_eleves").alias("nombre_eleves"),
     )
-    numbered = number_rows(typed)
+    numbered = number_by_content(typed)
     return stamp(numbered.select("id", *typed.columns), run_at)
 
 

@@ -83,11 +83,10 @@ TRANSFER_KEYS = ("date_mutation", "nature_mutation", "valeur_fonciere", "code_de
 def distinct_mutations(mutations: DataFrame) -> DataFrame:
     """Property transfers rebuilt from de-duplicated sale lines.
 
-    Lines are hash-partitioned once on the transfer keys; both the removal
-    of exact repeats (all columns) and the grouping into transfers cluster on
-    supersets of those keys, so they run without a second shuffle.
+    Exact repeats collapse before the first shuffle, and lines are partly
+    summed before the second, so a very frequent transfer reaches no task whole.
     """
-    lines = mutations.select(*SALE_COLUMNS).repartition(*TRANSFER_KEYS).distinct()
+    lines = mutations.select(*SALE_COLUMNS).distinct()
     built = decimal_text("surface_reelle_bati", "decimal(10,2)", comma=False, trim=True)
     land = decimal_text("surface_terrain", "decimal(10,2)", comma=False, trim=True)
     transfers = lines.groupBy(*TRANSFER_KEYS).agg(

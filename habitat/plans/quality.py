@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from habitat.functions import reference_sql as R
 from habitat.functions.cleaning import department_of, pad_code, strict_date, whole_number
 from habitat.operators.components import bipartite_components
-from habitat.operators.joins import bounded_broadcast
 from habitat.plans.metrics import sale_prices
 from habitat.plans.overview import LOCATION_DETAILS_SQL
 from habitat.plans.ranking import rating_documents
@@ -43,7 +42,7 @@ def validated_sales(mutations: DataFrame, communes: DataFrame) -> DataFrame:
     The directory's postal codes are a bounded lookup, broadcast after a size
     check; for a stream it is the static side of a stream-static join.
     """
-    known = bounded_broadcast(directory_postal_codes(communes).withColumn("_known", F.lit(True)))
+    known = directory_postal_codes(communes).withColumn("_known", F.lit(True))
     lines = sale_prices(mutations)
     flagged = lines.join(known, lines["postal_code"] == known["known_postal"], "left")
     reasons = F.array(*[F.when(failed, F.lit(name)) for name, failed in sale_checks()])
@@ -69,7 +68,7 @@ def unmatched_sale_postal_codes(mutations: DataFrame, communes: DataFrame) -> Da
         .groupBy("postal_code")
         .agg(F.count(F.lit(1)).alias("sales"), F.count_distinct("code_departement").alias("departments"))
     )
-    known = bounded_broadcast(directory_postal_codes(communes))
+    known = directory_postal_codes(communes)
     return per_code.join(known, per_code["postal_code"] == known["known_postal"], "left_anti")
 
 
@@ -121,9 +120,8 @@ def postal_insee_groups(communes: DataFrame) -> DataFrame:
 
 def school_identifier_conflicts(schools: DataFrame) -> DataFrame:
     """Identifiers on several directory lines: lines, distinct versions and communes."""
-    # One shuffle on the identifier serves both the per-version and the per-identifier grouping.
-    by_identifier = schools.repartition("identifiant_de_l_etablissement")
-    versions = by_identifier.groupBy(*SCHOOL_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    # Repeated lines collapse before they are shuffled, however often an identifier occurs.
+    versions = schools.groupBy(*SCHOOL_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         versions.groupBy(F.col("identifiant_de_l_etablissement").alias("identifiant"))
         .agg(

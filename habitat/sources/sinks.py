@@ -25,7 +25,10 @@ def read_table_or_none(spark: SparkSession, path: str, fmt: str = "parquet") ->
     """The table at ``path``, or None when nothing was published there yet."""
     try:
         return spark.read.format(fmt).load(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        # Anything else, such as an unreadable file, must not pass for an empty table.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -85,25 +85,9 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Tables that grow with the data; the department list and the postal directory
-# keep their size (about a hundred and a few tens of thousands of lines).
-GROWING_TABLES = ("mutations", "crime_counts", "schools", "city_ratings", "city_profiles")
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one raw table, spreading a growing table when its files give too few splits.
-
-    Large inputs arrive as many files and already yield one task per split,
-    so this is a no-op for them. A growing table delivered as a few
-    unsplittable files (one row group, gzip, multi-line JSON) would otherwise
-    be parsed by a handful of tasks; it is redistributed once, right after
-    the scan.
-    """
-    df = spark.read.parquet(table_path(folder, name))
-    parallelism = spark.sparkContext.defaultParallelism
-    if name in GROWING_TABLES and df.rdd.getNumPartitions() < parallelism:
-        df = df.repartition(parallelism)
-    return df
+    """Read one raw table."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 @dataclass

@@ -7,8 +7,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from habitat.operators import components
 from habitat.operators.components import bipartite_components
-from habitat.operators.numbering import number_in_order, number_rows
+from habitat.operators.numbering import number_by_content, number_in_order
 from habitat.operators.percentiles import nearest_rank
 
 
@@ -29,7 +30,7 @@ def test_ordered_numbers_are_consecutive_and_follow_the_order(spark):
 
 def test_unordered_numbers_are_distinct(spark):
     df = spark.range(0, 1234, numPartitions=6)
-    ids = [r["id"] for r in number_rows(df.withColumnRenamed("id", "x")).collect()]
+    ids = [r["id"] for r in number_by_content(df.withColumnRenamed("id", "x")).collect()]
     assert sorted(ids) == list(range(1, 1235))
 
 
@@ -71,3 +72,20 @@ def test_components_match_union_find(spark):
             groups.setdefault(find(("p", p)), set()).add(p)
     expected = {p: min(members) for members in groups.values() for p in members}
     assert got == expected
+
+
+def test_long_chain_needs_few_rounds(spark, monkeypatch):
+    names = list(range(1000))
+    random.Random(1).shuffle(names)
+    rounds, step = [], components.star_round
+    monkeypatch.setattr(components, "star_round", lambda links: rounds.append(1) or step(links))
+    chain = spark.createDataFrame(list(zip(names, names[1:])), "a int, b int")
+    found = components.connected_components(chain, "a", "b").collect()
+    assert {(r["node"], r["component"]) for r in found} == {(n, 0) for n in names}
+    assert len(rounds) <= 24
+
+
+def test_content_ids_do_not_depend_on_partitions(spark):
+    df = spark.createDataFrame([(i % 7, str(i % 11)) for i in range(200)], "a int, b string")
+    numbered = [sorted(map(tuple, number_by_content(df.repartition(n)).collect())) for n in (1, 5)]
+    assert numbered[0] == numbered[1]

@@ -109,3 +109,17 @@ def test_profile_collection_keeps_nesting(spark, small_folder, scratch):
     kinds = dict(again.dtypes)
     assert kinds["immobilier"].startswith("struct<Maison:struct<")
     assert kinds["evolution_pop"] == "struct<chart_evolution:map<string,int>>"
+
+
+def test_failed_refresh_leaves_published_tables(spark, small_folder, scratch, monkeypatch):
+    raw = RawInputs(spark, small_folder)
+    publish.refresh_warehouse(raw, scratch, RUN_AT, database="warehouse_kept")
+    before = spark.table("warehouse_kept.real_estate").count()
+
+    def broken(_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(publish, "published_ratings", broken)
+    with pytest.raises(RuntimeError, match="stopped"):
+        publish.refresh_warehouse(RawInputs(spark, small_folder), scratch, RUN_AT, database="warehouse_kept")
+    assert spark.table("warehouse_kept.real_estate").count() == before
