@@ -75,7 +75,10 @@ class SizeClasses:
             tops.append(int(tops[-1] * _CLASS_GROWTH) + 1)
         self.percent = percent
         self.tops = np.array(tops)
-        self.blocks = 2 * self.tops * (100 - percent) // (100 + percent) + 1
+        # Most differences of linked sets, and more blocks than that: so many agree at least.
+        most = 2 * self.tops * (100 - percent) // (100 + percent)
+        self.agreeing = 1 + most // 8
+        self.blocks = most + self.agreeing
 
     def of(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First and last class in which sets of these sizes can meet a linked set at least as large."""
@@ -106,9 +109,12 @@ def block_lists(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> pa.Lis
         stop = np.minimum(cut[1:], offsets[1:][holder])
         start = np.minimum(cut[:-1], stop)
         number = np.arange(len(holder)) - np.repeat(ends - blocks, blocks)
+        # Empty blocks list a set only if all the blocks in which it agrees with another could be empty.
+        empty = np.bincount(holder[start == stop], minlength=len(sizes))
+        needed = (start < stop) | (empty >= classes.agreeing[np.minimum(cls, len(classes.tops) - 1)])[holder]
         label = mixed(cls[holder].astype(np.uint64) << np.uint64(32) | number.astype(np.uint64))
-        found.append(mixed(sums[stop] - sums[start] + label))
-        owners.append(holder)
+        found.append(mixed(sums[stop] - sums[start] + label)[needed])
+        owners.append(holder[needed])
     owners_all = np.concatenate(owners)
     order = np.argsort(owners_all, kind="stable")
     starts = np.searchsorted(owners_all[order], np.arange(len(sizes) + 1)).astype(np.int32)
@@ -290,17 +296,22 @@ def similar_groups(
 
     listed = _profiles(texts, shingle_words, min_percent, lists=True)
     leaders = listed.groupBy("list").agg(F.min("set").alias("leader"), F.max("set").alias("last")).where("leader < last")
-    met = materialized(listed.join(leaders, "list").select("leader", "set").distinct())
+    leaders = materialized(leaders.select("list", "leader"))
+    met = likely_among(listed, leaders, "list").join(leaders, "list").select("leader", "set").distinct()
+    met = materialized(met)
 
     wanted = materialized(firsts.join(met.select("set").distinct(), "set"))
     contents = materialized(_contents(texts, wanted, shingle_words))
     families = met.groupBy("leader").agg(F.count("set").alias("members"))
-    members = met.join(families, "leader").join(contents, "set").withColumnRenamed("leader", "family")
-    small = members.where(F.col("members") <= SMALL_FAMILY).select("family", "set", "size", F.col("items").alias("apart"))
-    heads = contents.select(F.col("set").alias("family"), F.col("items").alias("head"))
+    families = materialized(met.join(families, "leader").withColumnRenamed("leader", "family"))
+    small = families.where(F.col("members") <= SMALL_FAMILY).join(contents, "set")
+    small = small.select("family", "set", "size", F.col("items").alias("apart"))
+    large = families.where(F.col("members") > SMALL_FAMILY).select("family", "set")
+    heads = likely_among(contents, large.select(F.col("family").alias("set")), "set")
+    heads = heads.select(F.col("set").alias("family"), F.col("items").alias("head"))
     differences = F.pandas_udf(_differences, "array<bigint>")
     large = (
-        members.where(F.col("members") > SMALL_FAMILY)
+        large.join(likely_among(contents, large, "set"), "set")
         .join(heads, "family")
         .select("family", "set", "size", differences("items", "head").alias("apart"))
         .dropDuplicates(["family", "set"])
