@@ -24,22 +24,27 @@ RATING_FIELDS = T.StructType(
     ]
 )
 
-# Whole-number text, as a JSON integer or a string of digits.
-WHOLE_TEXT = r"^-?[0-9]+$"
+# The same figures read as JSON numbers; a field that holds text gives NULL here.
+RATING_NUMBERS = T.StructType(
+    [T.StructField("Note moyenne", T.DoubleType()), T.StructField("Nombre d'avis", T.DoubleType())]
+)
 
 
-def _whole(text: Column) -> Column:
-    return F.when(text.rlike(WHOLE_TEXT), text.try_cast("int"))
+def _whole(number: Column, text: Column) -> Column:
+    """Whole part of a JSON number, or the value of a text that consists of digits."""
+    digits = F.when(text.rlike("^[0-9]+$"), text.try_cast("int"))
+    return F.coalesce(number.try_cast("int"), digits)
 
 
 def parse_rating(body: Column | str = "body") -> Column:
     """Struct of the typed rating fields of one document."""
     doc = F.from_json(as_column(body), RATING_FIELDS)
+    numbers = F.from_json(as_column(body), RATING_NUMBERS)
     return F.struct(
         doc["Ville"].alias("ville"),
         doc["Postal"].alias("postal"),
-        _whole(doc["Note moyenne"]).alias("note_moyenne"),
-        _whole(doc["Nombre d'avis"]).alias("nombre_avis"),
+        _whole(numbers["Note moyenne"], doc["Note moyenne"]).alias("note_moyenne"),
+        _whole(numbers["Nombre d'avis"], doc["Nombre d'avis"]).alias("nombre_avis"),
         doc["Notes"].alias("notes"),
     )
 
@@ -197,6 +202,14 @@ def parse_profile(body: Column | str = "body") -> Column:
     return F.from_json(as_column(body), PROFILE_SCHEMA)
 
 
-def document_key(body: Column | str, name: str) -> Column:
-    """Top-level text field of a JSON document, NULL when absent or unreadable."""
-    return F.get_json_object(as_column(body), json_path(name))
+def profile_objects() -> T.StructType:
+    """Schema in which each object field of a profile is NULL unless it holds an object."""
+    children: dict[str, list[str]] = {}
+    for top, *below in (*PROFILE_OBJECTS, *PROFILE_YEAR_SERIES):
+        children.setdefault(top, []).extend(below)
+    return T.StructType(
+        [
+            T.StructField(top, T.StructType([T.StructField(n, _TEXT_SERIES) for n in below]) if below else _TEXT_SERIES)
+            for top, below in children.items()
+        ]
+    )

@@ -89,6 +89,16 @@ def json_text(body: str, *path: str) -> str:
     return f"json_extract_string({body}, '$.{keys}')"
 
 
+def json_whole(body: str, name: str) -> str:
+    """A JSON number without its fraction, or the value of a text of digits."""
+    text = json_text(body, name)
+    kind = text.replace("json_extract_string", "json_type", 1)
+    return (
+        f"(CASE WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(trunc(TRY_CAST({text} AS DOUBLE)) AS INTEGER) "
+        f"WHEN regexp_full_match({text}, '[0-9]+') THEN TRY_CAST({text} AS INTEGER) END)"
+    )
+
+
 RUN_AT = "TIMESTAMP '2024-01-01 00:00:00'"
 
 
@@ -156,12 +166,11 @@ def curated_commune_rows_view() -> str:
 
 
 def rating_docs_view(source: str = "city_ratings") -> str:
-    note = json_text("body", "Note moyenne")
-    avis = json_text("body", "Nombre d'avis")
+    note = json_whole("body", "Note moyenne")
+    avis = json_whole("body", "Nombre d'avis")
     return f"""(
   SELECT doc_id, {json_text('body', 'Ville')} AS ville, {json_text('body', 'Postal')} AS postal,
-         CASE WHEN regexp_full_match({note}, '-?[0-9]+') THEN TRY_CAST({note} AS INTEGER) END AS note_moyenne,
-         CASE WHEN regexp_full_match({avis}, '-?[0-9]+') THEN TRY_CAST({avis} AS INTEGER) END AS nombre_avis
+         {note} AS note_moyenne, {avis} AS nombre_avis
   FROM {source}
 )"""
 

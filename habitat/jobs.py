@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from habitat.operators.headers import normalize_headers as _normalize_headers
 from habitat.plans import crime as crime_plans
 from habitat.plans import curated, estimate, market, metrics, overview, profiles, publish, quality, ranking, reports
-from habitat.sources.sinks import catalog_table_refresh
+from habitat.sources.sinks import catalog_table_refresh, replace_table
 from habitat.sources.storage import job_folder
 from habitat.sources.tables import RawInputs
 from habitat.streaming import sales as sale_streams
@@ -39,29 +39,42 @@ def _overview(raw: RawInputs) -> DataFrame:
 
 
 # ---------------------------------------------------------------- curated tables
+# Each job replaces its table and returns it as read back.
 
 
-def curated_sales(spark: SparkSession, folder: str, run_at: datetime | None = None) -> DataFrame:
-    return curated.curated_sales(_raw(spark, folder).mutations, run_at)
+def _curated(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    return replace_table(rows, job_folder(spark, "curated", name))
+
+
+def curated_sales(
+    spark: SparkSession, folder: str, run_at: datetime | None = None, table: str = "habitat_real_estate"
+) -> DataFrame:
+    """Refill the catalog table of sales, whose definition stays."""
+    rows = curated.curated_sales(_raw(spark, folder).mutations, run_at)
+    return catalog_table_refresh(spark, rows, table, job_folder(spark, "tables", table))
 
 
 def curated_communes(spark: SparkSession, folder: str, run_at: datetime | None = None) -> DataFrame:
     raw = _raw(spark, folder)
-    return curated.curated_communes(raw.communes, raw.mutations, raw.crime_counts, run_at)
+    rows = curated.curated_communes(raw.communes, raw.mutations, raw.crime_counts, run_at)
+    return _curated(spark, "cartography", rows)
 
 
 def curated_crime(spark: SparkSession, folder: str, run_at: datetime | None = None) -> DataFrame:
     raw = _raw(spark, folder)
-    return curated.curated_crime(raw.crime_counts, raw.communes, run_at)
+    return _curated(spark, "safety_data", curated.curated_crime(raw.crime_counts, raw.communes, run_at))
 
 
 def curated_schools(spark: SparkSession, folder: str, run_at: datetime | None = None) -> DataFrame:
-    return curated.curated_schools(_raw(spark, folder).schools, run_at)
+    return _curated(spark, "schools", curated.curated_schools(_raw(spark, folder).schools, run_at))
 
 
 def curated_departments(spark: SparkSession, folder: str, run_at: datetime | None = None) -> DataFrame:
+    """Also replaces the table of department lines that were set aside."""
     raw = _raw(spark, folder)
-    return curated.curated_departments(raw.departements, raw.communes, raw.mutations, raw.crime_counts, run_at)
+    replace_table(curated.quarantined_departments(raw.departements), job_folder(spark, "quarantine", "departements"))
+    rows = curated.curated_departments(raw.departements, raw.communes, raw.mutations, raw.crime_counts, run_at)
+    return _curated(spark, "departements", rows)
 
 
 # ---------------------------------------------------------------- overview and drill-down
@@ -174,11 +187,12 @@ def assign_commune_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def geolocated_communes(spark: SparkSession, folder: str) -> DataFrame:
-    return overview.geolocated_communes(_commune_rows(_raw(spark, folder)))
+    return overview.geolocated_communes(curated.curated_commune_rows(_raw(spark, folder).communes))
 
 
 def classify_safety(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.classify_safety(_commune_rows(_raw(spark, folder)))
+    raw = _raw(spark, folder)
+    return reports.classify_safety(curated.curated_commune_rows(raw.communes, crime=raw.crime_counts))
 
 
 def classify_vote(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,6 +310,11 @@ def department_price_rank(spark: SparkSession, folder: str) -> DataFrame:
     return overview.department_price_rank(raw.departements, raw.mutations)
 
 
+def department_crime_rank(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return overview.department_crime_rank(raw.departements, raw.communes, raw.crime_counts)
+
+
 def region_summary(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     return overview.region_summary(raw.departements, raw.mutations, raw.schools)
@@ -314,7 +333,9 @@ def safest_communes_by_department(spark: SparkSession, folder: str, k: int = 10)
 
 def rating_crime_correlation(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
-    return quality.rating_crime_correlation(raw.city_ratings, _details(raw))
+    return quality.rating_crime_correlation(
+        raw.city_ratings, overview.postal_crime_rates(raw.communes, raw.crime_counts)
+    )
 
 
 # ---------------------------------------------------------------- crime
@@ -337,8 +358,11 @@ def unmatched_crime_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the tables of rejected and of accepted sale lines; return the rejected ones."""
     raw = _raw(spark, folder)
-    return quality.quarantine_bad_sales(raw.mutations, raw.communes)
+    _curated(spark, "accepted_sales", curated.curated_sales(quality.accepted_sales(raw.mutations, raw.communes)))
+    rejected = quality.quarantine_bad_sales(raw.mutations, raw.communes)
+    return replace_table(rejected, job_folder(spark, "quarantine", "sales"))
 
 
 def duplicate_sale_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,7 +401,9 @@ def department_school_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.profile_parse_quarantine(_raw(spark, folder).city_profiles)
+    """Replace the collection of profiles that do not fit the schema and return it."""
+    failing = profiles.profile_parse_quarantine(_raw(spark, folder).city_profiles)
+    return replace_table(failing, job_folder(spark, "quarantine", "city_profiles"))
 
 
 def sale_price_estimate(spark: SparkSession, folder: str) -> DataFrame:
@@ -385,7 +411,7 @@ def sale_price_estimate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- publishing
-# Outputs go under the shared folder named by spark.checkpoint.dir, or under ``target``.
+# Outputs go under the session's output folder (see ``habitat.sources.storage``), or under ``target``.
 
 
 def land_sources(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 
 from habitat.functions import reference_sql as R
 from habitat.functions.cleaning import decimal_text, department_of, pad_code, whole_number
-from habitat.operators.headers import normalize_headers
-
-
-def crime_headers(crime: DataFrame) -> DataFrame:
-    return normalize_headers(crime)
 
 
 def clean_decimal_commas(crime: DataFrame) -> DataFrame:

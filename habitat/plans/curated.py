@@ -123,19 +123,25 @@ def assign_commune_ids(communes: DataFrame) -> DataFrame:
     )
 
 
+def with_prices(lines: DataFrame, postal_totals: DataFrame) -> DataFrame:
+    """Directory lines with the mean price of their postal code."""
+    mean = half_up_mean(F.col("total"), F.col("priced"), PRICE_TYPE, 2)
+    prices = postal_totals.select("postal_code", mean.alias("average_cost"))
+    return lines.join(prices, lines["postal5"] == prices["postal_code"], "left").drop("postal_code")
+
+
+def with_crime_rates(lines: DataFrame, crime: DataFrame) -> DataFrame:
+    """Directory lines with the crime rate of their commune."""
+    rates = crime_rate_by_commune(crime).select("codgeo", "safety_rate")
+    return lines.join(rates, lines["insee5"] == rates["codgeo"], "left").drop("codgeo")
+
+
 def commune_indicators(
     communes: DataFrame, mutations: DataFrame, crime: DataFrame, postal_totals: DataFrame | None = None
 ) -> DataFrame:
     """Directory lines with the mean price of their postal code and crime rate of their commune."""
     totals = postal_totals if postal_totals is not None else postal_price_totals(mutations)
-    prices = totals.select("postal_code", half_up_mean(F.col("total"), F.col("priced"), PRICE_TYPE, 2).alias("average_cost"))
-    rates = crime_rate_by_commune(crime).select("codgeo", "safety_rate")
-    lines = commune_lines(communes)
-    return (
-        lines.join(prices, lines["postal5"] == prices["postal_code"], "left")
-        .join(rates, lines["insee5"] == rates["codgeo"], "left")
-        .drop("postal_code", "codgeo")
-    )
+    return with_crime_rates(with_prices(commune_lines(communes), totals), crime)
 
 
 CURATED_COMMUNE_COLUMNS = (
@@ -153,11 +159,26 @@ CURATED_COMMUNE_COLUMNS = (
 
 
 def curated_commune_rows(
-    communes: DataFrame, mutations: DataFrame, crime: DataFrame, postal_totals: DataFrame | None = None
+    communes: DataFrame,
+    mutations: DataFrame | None = None,
+    crime: DataFrame | None = None,
+    postal_totals: DataFrame | None = None,
 ) -> DataFrame:
-    """Curated commune rows with ids, without the audit columns."""
-    numbered = number_in_order(commune_indicators(communes, mutations, crime, postal_totals), commune_order())
-    return numbered.select(
+    """Curated commune rows with ids, without the audit columns.
+
+    The lines are numbered before anything is joined. An indicator whose
+    source is not given is left out, so its tables are not read.
+    """
+    rows = number_in_order(commune_lines(communes), commune_order())
+    indicators = []
+    if mutations is not None:
+        totals = postal_totals if postal_totals is not None else postal_price_totals(mutations)
+        rows = with_prices(rows, totals)
+        indicators.append("average_cost")
+    if crime is not None:
+        rows = with_crime_rates(rows, crime)
+        indicators.append("safety_rate")
+    return rows.select(
         "id",
         F.col("insee5").alias("code_commune_INSEE"),
         "nom_commune_postal",
@@ -166,8 +187,7 @@ def curated_commune_rows(
         F.col("lat").alias("latitude"),
         F.col("lon").alias("longitude"),
         "nom_region",
-        "average_cost",
-        "safety_rate",
+        *indicators,
     )
 
 

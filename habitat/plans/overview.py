@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitat.functions import reference_sql as R
-from habitat.functions.cleaning import PRICE_TYPE, department_of, half_up_mean, pad_code
+from habitat.functions.cleaning import PRICE_TYPE, department_of, half_up_mean, pad_code, rate
 from habitat.operators.numbering import number_in_order
 from habitat.operators.tables import first_rows, ranked_within, stride_sample
 from habitat.plans.curated import (
@@ -22,9 +22,11 @@ from habitat.plans.curated import (
     department_rows,
     line_order_key,
     valid_departments,
+    with_crime_rates,
 )
 from habitat.plans.metrics import (
     crime_rate_by_commune,
+    department_commune_means,
     department_price_totals,
     department_sale_mean,
     schools_by_department,
@@ -231,9 +233,66 @@ def geolocated_communes(rows: DataFrame) -> DataFrame:
     )
 
 
+def postal_crime_rates(communes: DataFrame, crime: DataFrame) -> DataFrame:
+    """Crime rate of every postal code: that of the commune on its first directory line."""
+    lines = with_crime_rates(commune_lines(communes), crime).where(F.col("postal5").isNotNull())
+    first = F.min(F.struct(line_order_key(), "safety_rate")).alias("f")
+    return lines.groupBy(F.col("postal5").alias("code_postal")).agg(first).select("code_postal", "f.safety_rate")
+
+
 # ---------------------------------------------------------------- departments
 
 
+def department_crime_rank(departements: DataFrame, communes: DataFrame, crime: DataFrame) -> DataFrame:
+    """Departments by the mean crime rate of their communes, with the offence class that adds most to it.
+
+    A class adds to a commune's rate its sum of rates over the number of all
+    rates there, and to a department the mean of that over its directory lines
+    with a rate. Contributions equal to nine decimals tie; the first class name wins.
+    """
+    rates = crime.select(pad_code("codgeo_2024").alias("codgeo"), "classe", rate("tauxpourmille").alias("rate"))
+    per_class = (
+        rates.where(F.col("codgeo").isNotNull() & F.col("rate").isNotNull())
+        .groupBy("codgeo", "classe")
+        .agg(F.sum("rate").cast("double").alias("_sum"), F.count("rate").alias("_n"))
+    )
+    rated = per_class.groupBy("codgeo").agg(F.sum("_n").alias("_all"))
+    lines = (
+        commune_lines(communes)
+        .groupBy(department_of("postal5").alias("dept_code"), F.col("insee5").alias("codgeo"))
+        .agg(F.count(F.lit(1)).alias("_lines"))
+        .join(rated, "codgeo")
+    )
+    sizes = lines.groupBy("dept_code").agg(F.sum("_lines").alias("_size"))
+    added = lines.join(per_class, "codgeo").groupBy("dept_code", "classe").agg(
+        F.sum(F.col("_sum") / F.col("_all") * F.col("_lines")).alias("_added")
+    )
+    shares = added.join(sizes, "dept_code").withColumn("_share", F.col("_added") / F.col("_size"))
+    top = shares.groupBy(F.col("dept_code").alias("_t")).agg(
+        F.min(F.struct((-F.round("_share", 9)).alias("order"), "classe")).alias("_best"),
+        F.max("_share").alias("top_class_rate"),
+    )
+    rows = with_crime_rates(commune_lines(communes), crime).select(
+        F.col("postal5").alias("code_postal"), F.lit(None).cast(PRICE_TYPE).alias("average_cost"), "safety_rate"
+    )
+    means = department_commune_means(rows).select(F.col("dept_code").alias("_m"), "safety_rate")
+    deps = valid_departments(departements)
+    # The department list is a fixed national list of about a hundred codes.
+    order = Window.orderBy(F.col("safety_rate").desc_nulls_last(), F.col("num_dep").asc())
+    return (
+        deps.join(means, deps["num_dep"] == means["_m"], "left")
+        .join(top, deps["num_dep"] == top["_t"], "left")
+        .select(
+            "num_dep",
+            "dep_name",
+            "safety_rate",
+            F.row_number().over(order).cast("int").alias("crime_rank"),
+            F.col("_best.classe").alias("top_class"),
+            "top_class_rate",
+        )
+    )
+
+
 def department_price_rank(departements: DataFrame, mutations: DataFrame) -> DataFrame:
     """Departments from most to least expensive by mean sale price."""
     deps = valid_departments(departements)
@@ -404,3 +463,24 @@ WHERE position <= 10
 """
 
 PUBLISH_OVERVIEW_TABLE_SQL = DEPARTMENT_OVERVIEW_SQL
+
+DEPARTMENT_CRIME_RANK_SQL = f"""
+WITH per_class AS (
+  SELECT codgeo, classe, CAST(sum(rate) AS DOUBLE) AS s, COUNT(*) AS n FROM {R.crime_view()} c
+  WHERE codgeo IS NOT NULL AND rate IS NOT NULL GROUP BY codgeo, classe),
+communes_rated AS (SELECT codgeo, sum(n) AS n FROM per_class GROUP BY codgeo),
+lines AS (
+  SELECT {R.department_of('l.postal5')} AS dept_code, r.codgeo, r.n
+  FROM {R.commune_lines_view()} l JOIN communes_rated r ON l.insee5 = r.codgeo),
+shares AS (
+  SELECT l.dept_code, p.classe, sum(p.s / l.n) / max(z.n) AS share
+  FROM lines l JOIN per_class p ON l.codgeo = p.codgeo
+  JOIN (SELECT dept_code, COUNT(*) AS n FROM lines GROUP BY dept_code) z ON l.dept_code = z.dept_code
+  GROUP BY l.dept_code, p.classe),
+best AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY dept_code ORDER BY round(share, 9) DESC, classe) AS k FROM shares)
+SELECT d.num_dep, d.dep_name, d.safety_rate,
+       CAST(ROW_NUMBER() OVER (ORDER BY d.safety_rate DESC NULLS LAST, d.num_dep) AS INTEGER) AS crime_rank,
+       b.classe AS top_class, b.share AS top_class_rate
+FROM {DEPARTMENT_ROWS_SUBQUERY} d LEFT JOIN best b ON d.num_dep = b.dept_code AND b.k = 1
+"""

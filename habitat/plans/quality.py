@@ -55,6 +55,11 @@ def quarantine_bad_sales(mutations: DataFrame, communes: DataFrame) -> DataFrame
     return checked.where(F.size("reasons") > 0).select(*QUARANTINE_COLUMNS, "reasons")
 
 
+def accepted_sales(mutations: DataFrame, communes: DataFrame) -> DataFrame:
+    """Raw sale lines that pass every check."""
+    return validated_sales(mutations, communes).where(F.size("reasons") == 0).select(*SALE_COLUMNS)
+
+
 def duplicate_sale_lines(mutations: DataFrame) -> DataFrame:
     """Sale lines repeated with every column identical, and their number of copies."""
     return mutations.groupBy(*SALE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
@@ -148,10 +153,10 @@ def department_school_profile(schools: DataFrame) -> DataFrame:
     )
 
 
-def rating_crime_correlation(city_ratings: DataFrame, details: DataFrame) -> DataFrame:
-    """Pearson correlation of town ratings and commune crime rates per department."""
+def rating_crime_correlation(city_ratings: DataFrame, postal_rates: DataFrame) -> DataFrame:
+    """Pearson correlation of town ratings and the crime rates of their postal codes, per department."""
     rated = rating_documents(city_ratings).where(F.col("note_moyenne").isNotNull())
-    rates = details.where(F.col("safety_rate").isNotNull()).select("code_postal", "safety_rate")
+    rates = postal_rates.where(F.col("safety_rate").isNotNull()).select("code_postal", "safety_rate")
     pairs = rated.join(rates, rated["postal"] == rates["code_postal"], "inner").withColumn(
         "dept_code", department_of("postal")
     )
@@ -264,8 +269,9 @@ def schools_per_inhabitant_by_commune(schools: DataFrame, crime: DataFrame) -> D
 
     The population is the commune's readable ``pop`` of its latest year in the
     crime table (the largest figure when classes of that year disagree);
-    schools are matched on their padded INSEE code. Both sides are reduced to
-    one row per commune before they meet.
+    schools are matched on their padded INSEE code. Communes with schools but
+    no readable population stay, without a rate. Both sides are reduced to one
+    row per commune before they meet.
     """
     figures = crime.select(
         pad_code("codgeo_2024").alias("code_commune_INSEE"),
@@ -279,10 +285,10 @@ def schools_per_inhabitant_by_commune(schools: DataFrame, crime: DataFrame) -> D
         .groupBy("_insee")
         .agg(F.count(F.lit(1)).alias("schools"))
     )
-    joined = latest.join(counts, latest["code_commune_INSEE"] == counts["_insee"], "left")
+    joined = latest.join(counts, latest["code_commune_INSEE"] == counts["_insee"], "full")
     schools_n = F.coalesce(F.col("schools"), F.lit(0)).cast("long")
     return joined.select(
-        "code_commune_INSEE",
+        F.coalesce("code_commune_INSEE", "_insee").alias("code_commune_INSEE"),
         F.col("p.pop").cast("long").alias("population"),
         F.col("p.annee").alias("population_year"),
         schools_n.alias("schools"),
@@ -303,8 +309,8 @@ latest AS (
 counts AS (
   SELECT {R.pad('code_commune')} AS insee, COUNT(*) AS schools FROM schools
   WHERE {R.pad('code_commune')} IS NOT NULL GROUP BY 1)
-SELECT l.code_commune_INSEE, CAST(l.pop AS BIGINT) AS population, l.annee AS population_year,
+SELECT COALESCE(l.code_commune_INSEE, c.insee) AS code_commune_INSEE, CAST(l.pop AS BIGINT) AS population, l.annee AS population_year,
        COALESCE(c.schools, 0) AS schools,
        CASE WHEN l.pop <> 0 THEN CAST(COALESCE(c.schools, 0) AS DOUBLE) * 1000 / CAST(l.pop AS DOUBLE) END AS schools_per_1000
-FROM latest l LEFT JOIN counts c ON l.code_commune_INSEE = c.insee
+FROM latest l FULL JOIN counts c ON l.code_commune_INSEE = c.insee
 """

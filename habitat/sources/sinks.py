@@ -17,14 +17,23 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
 
 
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and return it as read back."""
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).save(path)
 
 
-def read_table_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+def read_table_or_none(
+    spark: SparkSession, path: str, fmt: str = "parquet", schema: str | None = None
+) -> DataFrame | None:
     """The table at ``path``, or None when nothing was published there yet."""
+    reader = spark.read.format(fmt)
     try:
-        return spark.read.format(fmt).load(path)
+        return (reader.schema(schema) if schema else reader).load(path)
     except AnalysisException as error:
         # Anything else, such as an unreadable file, must not pass for an empty table.
         if error.getCondition() != "PATH_NOT_FOUND":

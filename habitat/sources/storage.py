@@ -13,6 +13,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
+_OUTPUT_KEY = "spark.habitat.output.dir"
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -44,5 +45,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def job_folder(spark: SparkSession, *parts: str) -> str:
-    """A folder for a job's published outputs under the shared root."""
-    return "/".join([checkpoint_root(spark), "habitat", *parts])
+    """A folder for a job's published outputs.
+
+    It lies under ``spark.habitat.output.dir``, or under the checkpoint folder
+    where that is not set.
+    """
+    root = checkpoint_root(spark)
+    return "/".join([(spark.conf.get(_OUTPUT_KEY, None) or root).rstrip("/"), "habitat", *parts])
