@@ -4,7 +4,8 @@ A Spark ML pipeline fits a regularized linear model of the log price on the
 property type, the kind of transfer, the department (one-hot), the log built
 and land surfaces and the number of rooms. Fitting runs as distributed
 aggregations over the sale lines; scoring is a per-row expression, so both
-scale with the cluster.
+scale with the cluster. Reported estimates come from a model that has not seen
+the line: two models are fitted on half of the transfers each.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitat.functions.cleaning import PRICE_TYPE, number_text, whole_number
@@ -47,12 +48,13 @@ def sale_features(mutations: DataFrame) -> DataFrame:
 
 def price_pipeline() -> Pipeline:
     """Indexing, one-hot encoding, feature assembly and a ridge regression of the log price."""
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_index", handleInvalid="keep")
-        for c in ("type_key", "nature_mutation", "dept_code")
-    ]
+    indexer = StringIndexer(
+        inputCols=["type_key", "nature_mutation", "dept_code"],
+        outputCols=["type_index", "nature_index", "dept_index"],
+        handleInvalid="keep",
+    )
     encoder = OneHotEncoder(
-        inputCols=[i.getOutputCol() for i in indexers],
+        inputCols=indexer.getOutputCols(),
         outputCols=["type_vec", "nature_vec", "dept_vec"],
         handleInvalid="keep",
     )
@@ -61,7 +63,7 @@ def price_pipeline() -> Pipeline:
         outputCol="features",
     )
     model = LinearRegression(featuresCol="features", labelCol="log_price", regParam=0.01, elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def training_lines(features: DataFrame) -> DataFrame:
@@ -78,7 +80,10 @@ def fit_price_model(mutations: DataFrame) -> PipelineModel:
 
 def estimate_prices(model: PipelineModel, mutations: DataFrame) -> DataFrame:
     """Every sale line with its estimate; NULL where no surface is readable."""
-    scored = model.transform(sale_features(mutations))
+    return _estimates(model.transform(sale_features(mutations)))
+
+
+def _estimates(scored: DataFrame) -> DataFrame:
     estimate = F.when(F.col("usable"), F.exp("prediction")).cast(PRICE_TYPE)
     return scored.select(
         "date_mutation",
@@ -94,6 +99,24 @@ def estimate_prices(model: PipelineModel, mutations: DataFrame) -> DataFrame:
     )
 
 
+def transfer_half() -> Column:
+    """Half (0 or 1) of a line of ``sale_features``; lines of one transfer share a date, place and price, so a half."""
+    return F.pmod(F.xxhash64("date_mutation", "postal_code", "price"), F.lit(2))
+
+
 def sale_price_estimate(mutations: DataFrame) -> DataFrame:
-    """Fit on all sale lines and estimate the price of each."""
-    return estimate_prices(fit_price_model(mutations), mutations)
+    """Estimate the price of every sale line by a model fitted on the other half of the transfers.
+
+    Estimates are NULL where no surface is readable, or where the other half
+    has no line to learn from.
+    """
+    lines = sale_features(mutations).withColumn("half", transfer_half())
+    halves = []
+    for half in (0, 1):
+        known, asked = training_lines(lines.where(F.col("half") != half)), lines.where(F.col("half") == half)
+        if known.isEmpty():
+            scored = asked.withColumn("prediction", F.lit(None).cast("double"))
+        else:
+            scored = price_pipeline().fit(known).transform(asked)
+        halves.append(_estimates(scored))
+    return halves[0].unionByName(halves[1])
