@@ -8,6 +8,10 @@ Linked sets then agree on the whole content of at least one block, so a set is
 listed under the content of its blocks, and a list skips every set that differs
 anywhere in its block.
 
+*Counts.* Each set also has a sketch, the counts of its shingles in equal ranges
+of hashes. The counts of two sets differ by no more than the sets do, so sets
+that only share a passage are told apart before their contents are fetched.
+
 *Answers.* The sets that meet in lists form families around one leader. A
 family is described by a centre (what most members hold), and each set by its
 differences from the centre. By the triangle inequality these differences give
@@ -66,6 +70,21 @@ def set_ids(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mixed(sums[offsets[1:]] - sums[offsets[:-1]] + np.diff(offsets).astype(np.uint64)).view(np.int64)
 
 
+def count_sketches(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """For each set, how many shingles lie in each of 2^k equal ranges of hashes, one or two on average.
+
+    Counts above 255 are written as 255, which only brings sketches closer.
+    """
+    sizes = np.diff(offsets)
+    bits = np.ceil(np.log2(np.maximum(sizes, 2) / 2)).astype(np.int64)
+    starts = np.concatenate([[0], np.cumsum(1 << bits)])
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    place = hashes >> np.uint64(1) >> (63 - bits).astype(np.uint64)[owner]
+    counts = np.bincount(starts[owner] + place.astype(np.int64), minlength=starts[-1])
+    held = np.minimum(counts, 255).astype(np.uint8)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(held)])
+
+
 class SizeClasses:
     """Classes of set sizes, with the number of position blocks that each needs."""
 
@@ -122,7 +141,7 @@ def block_lists(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> pa.Lis
 
 
 def _profiles(documents: DataFrame, length: int, percent: int, lists: bool) -> DataFrame:
-    """(``doc``, ``size``, ``set``) of each document, or (``set``, ``list``) of each set and index list."""
+    """(``doc``, ``size``, ``set``, ``sketch``) of each document, or (``set``, ``list``) of each set and index list."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,13 +152,14 @@ def _profiles(documents: DataFrame, length: int, percent: int, lists: bool) -> D
                     yield pa.RecordBatch.from_arrays([ids, block_lists(hashes, bounds, percent)], ["set", "lists"])
                 else:
                     docs = batch.column("doc").slice(row, len(ids))
-                    yield pa.RecordBatch.from_arrays([docs, pa.array(np.diff(bounds)), ids], ["doc", "size", "set"])
+                    columns = [docs, pa.array(np.diff(bounds)), ids, count_sketches(hashes, bounds)]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc", "size", "set", "sketch"])
 
     if lists:
         found = documents.select("text").mapInArrow(scan, "set bigint, lists array<bigint>")
         return found.select("set", F.explode("lists").alias("list"))
     kind = documents.schema["doc"].dataType.simpleString()
-    return documents.mapInArrow(scan, f"doc {kind}, size bigint, set bigint")
+    return documents.mapInArrow(scan, f"doc {kind}, size bigint, set bigint, sketch binary")
 
 
 def _contents(documents: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
@@ -172,6 +192,52 @@ def _packed(items: pd.Series) -> pd.Series:
     return items.map(lambda values: np.asarray(values, np.int64).tobytes())
 
 
+def _first_connected(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row it is connected to."""
+    label = np.arange(len(linked))
+    while True:
+        nearest = np.where(linked, label, len(linked)).min(1)
+        if (nearest == label).all():
+            return label
+        label = nearest
+
+
+def _possible_links(family: pa.Table, percent: int) -> pa.Table:
+    """(``family``, ``set``) of the parts of a small family that sketches connect, each named by its smallest set."""
+    sets, first = np.unique(family.column("set").to_numpy(), return_index=True)
+    sizes = family.column("size").to_numpy()[first]
+    held = [np.frombuffer(s, np.uint8) for s in family.column("sketch").take(pa.array(first)).to_pylist()]
+    ranges = min(map(len, held))
+    apart = np.zeros((len(sets), len(sets)), np.int64)
+    for start in range(0, ranges, _BLOCK_ITEMS):
+        stop = min(start + _BLOCK_ITEMS, ranges)
+        # Finer sketches are added up to the ranges of the coarsest.
+        finer = [len(s) // ranges for s in held]
+        counts = np.stack(
+            [s[start * f : stop * f].reshape(-1, f).sum(1, dtype=np.int32) for s, f in zip(held, finer)]
+        )
+        for row in range(len(sets)):
+            apart[row] += np.abs(counts - counts[row]).sum(1)
+    label = _first_connected(apart * (100 + percent) <= (sizes[:, None] + sizes) * (100 - percent))
+    several = np.bincount(label)[label] > 1
+    return pa.table({"family": sets[label[several]], "set": sets[several]})
+
+
+def _possible_families(members: DataFrame, profiles: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+    """(``family``, ``set``) of smaller families that hold every link of the small families ``members``.
+
+    Families whose sets all lie in one other family are left out.
+    """
+    asked = materialized(firsts.join(members.select("set").distinct(), "set"))
+    sketches = likely_among(profiles, asked, "doc").join(asked, ["doc", "set"]).select("set", "size", "sketch")
+    found = members.select("family", "set").join(sketches, "set").groupBy("family")
+    parts = found.applyInArrow(lambda t: _possible_links(t, percent), "family bigint, set bigint")
+    parts = materialized(parts.distinct())
+    lowest = parts.groupBy("set").agg(F.min("family").alias("lowest"))
+    own = parts.join(lowest, "set").groupBy("family").agg(F.min("lowest").alias("least"), F.max("lowest").alias("most"))
+    return parts.join(own.where("least < most or most = family"), "family", "left_semi")
+
+
 def _small_family_links(family: pa.Table, percent: int) -> pa.Table:
     """A link from each set to the first one it is connected to, for a family of at most ``SMALL_FAMILY`` sets."""
     sets, first = np.unique(family.column("set").to_numpy(), return_index=True)
@@ -189,12 +255,7 @@ def _small_family_links(family: pa.Table, percent: int) -> pa.Table:
         common += np.rint(holds @ holds.T).astype(np.int64)
     differences = counts[:, None] + counts - 2 * common
     linked = differences * (100 + percent) <= (sizes[:, None] + sizes) * (100 - percent)
-    label = np.arange(len(sets))
-    while True:
-        nearest = np.where(linked, label, len(sets)).min(1)
-        if (nearest == label).all():
-            break
-        label = nearest
+    label = _first_connected(linked)
     moved = label != np.arange(len(sets))
     return pa.table({"set": sets[moved], "other": sets[label[moved]]})
 
@@ -275,6 +336,11 @@ def _large_family_links(members: DataFrame, percent: int) -> DataFrame:
         )
 
 
+def _with_members(families: DataFrame) -> DataFrame:
+    """(``family``, ``set``) with ``members``, the number of sets in the family."""
+    return materialized(families.join(families.groupBy("family").agg(F.count("set").alias("members")), "family"))
+
+
 def similar_groups(
     documents: DataFrame,
     id_col: str = "doc_id",
@@ -298,12 +364,13 @@ def similar_groups(
     leaders = listed.groupBy("list").agg(F.min("set").alias("leader"), F.max("set").alias("last")).where("leader < last")
     leaders = materialized(leaders.select("list", "leader"))
     met = likely_among(listed, leaders, "list").join(leaders, "list").select("leader", "set").distinct()
-    met = materialized(met)
+    met = _with_members(materialized(met.withColumnRenamed("leader", "family")))
 
-    wanted = materialized(firsts.join(met.select("set").distinct(), "set"))
+    possible = _possible_families(met.where(F.col("members") <= SMALL_FAMILY), profiles, firsts, min_percent)
+    large = met.where(F.col("members") > SMALL_FAMILY).select("family", "set")
+    families = _with_members(materialized(possible.unionByName(large).distinct()))
+    wanted = materialized(firsts.join(families.select("set").distinct(), "set"))
     contents = materialized(_contents(texts, wanted, shingle_words))
-    families = met.groupBy("leader").agg(F.count("set").alias("members"))
-    families = materialized(met.join(families, "leader").withColumnRenamed("leader", "family"))
     small = families.where(F.col("members") <= SMALL_FAMILY).join(contents, "set")
     small = small.select("family", "set", "size", F.col("items").alias("apart"))
     large = families.where(F.col("members") > SMALL_FAMILY).select("family", "set")
