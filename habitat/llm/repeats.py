@@ -16,6 +16,10 @@ is right for two more bytes. No suffixes are compared. Where neighbours in the
 interleave still agree after ``LENGTH`` bytes lies a repeated interval, and the
 smallest id in it decides for all its strings.
 
+*Frequent anchors.* An anchor with very many different stretches around it, as
+in a common line amid differing text, would fill one task. Its stretches are
+taken apart: each of their strings is gathered by a hash of its own bytes.
+
 Documents are handled in shards of ``SHARD_BYTES``, which exchange packed
 arrays rather than a row per string; their texts are shuffled once. A passage
 that very many documents share leaves each shard once.
@@ -31,12 +35,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitat.llm.frames import fresh_prefix, shard_count
-from habitat.llm.words import mixed, powers, text_runs
+from habitat.llm.words import mixed, powers, sequence_hashes, text_runs
 
 LENGTH = 50
 ANCHOR = 16
 SHARD_BYTES = 4 << 20
 MAX_BUCKETS = 4096
+# Stretches differ in the last byte of their content hash; an anchor with so many of the 256 values is frequent.
+# It has about 700 different stretches.
+FREQUENT = 240
 
 _PLACE_BITS = np.uint64(28)
 _BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
@@ -119,25 +126,51 @@ def _table(**columns) -> pa.Table:
 
 
 def _anchor_lists(shard: pa.Table, number: int, buckets: int) -> pa.Table:
-    """The distinct anchors of a shard, packed by bucket."""
-    anchors, bounds, _ = _grouped(stretches(shard.column("text")).anchor, buckets)
+    """The distinct anchors of a shard, packed by bucket, each with the last bytes of its stretches' content hashes."""
+    found = stretches(shard.column("text"))
+    anchors, bounds, place = _grouped(found.anchor, buckets)
     full = np.flatnonzero(np.diff(bounds))
-    packed = [_short(anchors[bounds[b] : bounds[b + 1]]).tobytes() for b in full]
-    return _table(bucket=full, shard=np.full(len(full), number), anchors=packed)
+    pairs = np.unique(place << 8 | (found.content & np.uint64(255)).astype(np.int64))
+    more = (np.bincount(pairs >> 8, minlength=len(anchors)) - 1).astype(np.uint8)
+    ends, last = np.searchsorted(pairs, bounds << 8), (pairs & 255).astype(np.uint8)
+    return _table(
+        bucket=full,
+        shard=np.full(len(full), number),
+        anchors=[_short(anchors[bounds[b] : bounds[b + 1]]).tobytes() for b in full],
+        more=[more[bounds[b] : bounds[b + 1]].tobytes() for b in full],
+        last=[last[ends[b] : ends[b + 1]].tobytes() for b in full],
+    )
 
 
 def _shared_anchors(lists: pa.Table) -> pa.Table:
-    """For each shard's list of a bucket, which of its anchors other lists have too."""
+    """For each shard's list of a bucket, which of its anchors other lists have too, and which are frequent."""
     arrays = [np.frombuffer(a, np.uint32) for a in lists.column("anchors").to_pylist()]
+    more, last = (np.frombuffer(b"".join(lists.column(c).to_pylist()), np.uint8) for c in ("more", "last"))
     _, inverse, counts = np.unique(np.concatenate(arrays), return_inverse=True, return_counts=True)
-    shared = np.split(counts[inverse] > 1, np.cumsum([len(a) for a in arrays])[:-1])
+    # Only anchors with enough stretches in all lists together can be frequent.
+    many = np.bincount(inverse, more + 1.0) >= FREQUENT
+    owner = np.repeat(inverse, more.astype(np.int64) + 1)
+    pairs = np.unique((owner << 8 | last)[many[owner]])
+    frequent = np.bincount(pairs >> 8, minlength=len(counts)) >= FREQUENT
+    ends = np.cumsum([len(a) for a in arrays])[:-1]
     return _table(
         shard=lists.column("shard").to_pylist(),
         bucket=lists.column("bucket").to_pylist(),
-        bits=[np.packbits(s).tobytes() for s in shared],
+        bits=[np.packbits(s).tobytes() for s in np.split(counts[inverse] > 1, ends)],
+        frequent=[np.packbits(s).tobytes() for s in np.split(frequent[inverse], ends)],
     )
 
 
+def _taken_apart(found: Stretches, frequent: np.ndarray, data: np.ndarray) -> Stretches:
+    """``found`` with each string of the ``frequent`` stretches by itself; the hash of its bytes is its anchor and content."""
+    count = found.count[frequent]
+    first = _take(np.arange(len(data)), found.first[frequent], count)
+    own = sequence_hashes(_BYTES[data], first, LENGTH)
+    strings = (first, np.ones(len(first), np.int64), np.repeat(found.text[frequent], count), own, own)
+    rest = (getattr(found, f)[~frequent] for f in ("first", "count", "text", "anchor", "content"))
+    return Stretches(*(np.concatenate(pair) for pair in zip(rest, strings)))
+
+
 @dataclass
 class Candidates:
     """Stretches of a shard that may repeat elsewhere, and the distinct ones among them by bucket."""
@@ -149,19 +182,27 @@ class Candidates:
     sample: np.ndarray
 
 
-def _candidates(shard: pa.Table, shared: dict[int, bytes], buckets: int) -> Candidates:
+def _flagged(flags: pa.Table, name: str, sizes: np.ndarray) -> np.ndarray:
+    """The flags ``name`` of a shard's anchors, of which each bucket has so many."""
+    packed = dict(zip(flags.column("bucket").to_pylist(), flags.column(name).to_pylist()))
+    bits = [np.unpackbits(np.frombuffer(packed.get(b, b""), np.uint8)) for b in range(len(sizes))]
+    return np.concatenate([np.resize(f, n) if len(f) else np.zeros(n, np.uint8) for f, n in zip(bits, sizes)]) > 0
+
+
+def _candidates(shard: pa.Table, data: np.ndarray, flags: pa.Table, buckets: int) -> Candidates:
     all_found = stretches(shard.column("text"))
     ids = shard.column("doc").combine_chunks().fill_null(_NEVER).to_numpy()
     anchors, bounds, place = _grouped(all_found.anchor, buckets)
-    flags = [np.unpackbits(np.frombuffer(shared.get(b, b""), np.uint8)) for b in range(buckets)]
-    sizes = np.diff(bounds)
-    elsewhere = np.concatenate([np.resize(f, n) if len(f) else np.zeros(n, np.uint8) for f, n in zip(flags, sizes)]) > 0
+    elsewhere, frequent = (_flagged(flags, name, np.diff(bounds)) for name in ("bits", "frequent"))
     texts = all_found.text
     least, most = np.full(len(anchors), len(ids)), np.full(len(anchors), -1)
     np.minimum.at(least, place, texts)
     np.maximum.at(most, place, texts)
     live = (elsewhere | (least < most))[place]
     found = Stretches(*(getattr(all_found, f)[live] for f in ("first", "count", "text", "anchor", "content")))
+    apart = frequent[place][live]
+    if apart.any():
+        found = _taken_apart(found, apart, data)
     # A stretch goes to its anchor's bucket; within it, equal stretches are one.
     bucket = (found.anchor % np.uint64(buckets)).astype(np.int64)
     order = np.lexsort((found.content, bucket))
@@ -178,21 +219,24 @@ def _shard_bytes(shard: pa.Table) -> np.ndarray:
 
 def _stretch_lists(shard: pa.Table, flags: pa.Table, number: int, buckets: int) -> pa.Table:
     """The distinct stretches of a shard that may repeat, with the smallest id that has each, packed by bucket."""
-    shared = dict(zip(flags.column("bucket").to_pylist(), flags.column("bits").to_pylist()))
-    got = _candidates(shard, shared, buckets)
+    data = _shard_bytes(shard)
+    got = _candidates(shard, data, flags, buckets)
     smallest = np.full(len(got.sample), _NEVER)
     np.minimum.at(smallest, got.place, got.documents)
-    first, count = got.found.first[got.sample], got.found.count[got.sample]
+    first, count, anchor, content = (getattr(got.found, f)[got.sample] for f in ("first", "count", "anchor", "content"))
+    # Strings taken apart are known by their hashes: they count as 0 and send no text.
+    whole = anchor != content
+    length = (count + LENGTH - 1) * whole
     full = np.flatnonzero(np.diff(got.bounds))
-    data, parts = _shard_bytes(shard), [slice(got.bounds[b], got.bounds[b + 1]) for b in full]
+    parts = [slice(got.bounds[b], got.bounds[b + 1]) for b in full]
     return _table(
         bucket=full,
         shard=np.full(len(full), number),
-        anchors=[_short(got.found.anchor[got.sample[p]]).tobytes() for p in parts],
-        contents=[got.found.content[got.sample[p]].tobytes() for p in parts],
-        counts=[count[p].astype(np.uint8).tobytes() for p in parts],
+        anchors=[_short(anchor[p]).tobytes() for p in parts],
+        contents=[content[p].tobytes() for p in parts],
+        counts=[(count * whole)[p].astype(np.uint8).tobytes() for p in parts],
         ids=[smallest[p].tobytes() for p in parts],
-        texts=[_take(data, first[p], count[p] + LENGTH - 1).tobytes() for p in parts],
+        texts=[_take(data, first[p], length[p]).tobytes() for p in parts],
     )
 
 
@@ -228,24 +272,25 @@ def _merged(lists: pa.Table) -> pa.Table:
 
     anchors, contents, ids = column("anchors", np.uint32), column("contents", np.uint64), column("ids", np.int64)
     count, data = column("counts", np.uint8).astype(np.int64), column("texts", np.uint8)
-    first = np.cumsum(count + LENGTH - 1) - count - LENGTH + 1
+    whole = count > 0
+    sizes = (count + LENGTH - 1) * whole
+    first, count = np.cumsum(sizes) - sizes, np.maximum(count, 1)
     _, sample, place = np.unique(contents, return_index=True, return_inverse=True)
     smallest = np.full(len(sample), _NEVER)
     np.minimum.at(smallest, place, ids)
-    # Stretches alone with their anchor have nothing to merge with.
+    # Stretches alone with their anchor, and strings taken apart, have nothing to merge with.
     _, kind, holders = np.unique(anchors[sample], return_inverse=True, return_counts=True)
-    several = np.flatnonzero(holders[kind] > 1)
+    several = np.flatnonzero((holders[kind] > 1) & whole[sample])
     own = count[sample]
     starts = np.cumsum(own) - own
     answers = np.repeat(smallest, own)
     if len(several):
-        chosen, length = sample[several], count[sample[several]] + LENGTH - 1
+        chosen, length = sample[several], sizes[sample[several]]
         texts = _take(data, first[chosen], length)
         minima = interleaved_minima(texts, np.cumsum(length) - length, own[several], smallest[several])
         answers[_take(np.arange(len(answers)), starts[several], own[several])] = minima
-    sizes = [len(c) for c in lists.column("counts").to_pylist()]
     packed, at = [], 0
-    for size in sizes:
+    for size in [len(c) for c in lists.column("counts").to_pylist()]:
         part = place[at : at + size]
         values = answers[_take(np.arange(len(answers)), starts[part], own[part])]
         new = np.flatnonzero(np.diff(values, prepend=values[0] - 1))
@@ -268,9 +313,8 @@ def _whole_characters(gone: np.ndarray, data: np.ndarray) -> np.ndarray:
 
 def _without_repeats(shard: pa.Table, flags: pa.Table, answers: dict[int, bytes], buckets: int, whole: bool) -> pa.Table:
     """The shard's rows with what is left of their texts (``kept``) and the byte ``spans`` taken out."""
-    shared = dict(zip(flags.column("bucket").to_pylist(), flags.column("bits").to_pylist()))
-    got = _candidates(shard, shared, buckets)
     data = _shard_bytes(shard)
+    got = _candidates(shard, data, flags, buckets)
     lengths = pa.compute.binary_length(shard.column("text")).combine_chunks().fill_null(0).to_numpy()
     offsets = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
     edges = np.zeros(len(data) + 1, np.int32)
@@ -351,8 +395,8 @@ def remove_repeats(
         return out.append_column("kept", found.column("kept")).append_column("spans", found.column("spans"))
 
     by_shard = rows.groupBy(f"{tag}shard")
-    lists = by_shard.applyInArrow(anchor_lists, "bucket int, shard int, anchors binary")
-    flags = lists.groupBy("bucket").applyInArrow(_shared_anchors, "shard int, bucket int, bits binary")
+    lists = by_shard.applyInArrow(anchor_lists, "bucket int, shard int, anchors binary, more binary, last binary")
+    flags = lists.groupBy("bucket").applyInArrow(_shared_anchors, "shard int, bucket int, bits binary, frequent binary")
     packed = by_shard.cogroup(flags.groupBy("shard")).applyInArrow(
         stretch_lists,
         "bucket int, shard int, anchors binary, contents binary, counts binary, ids binary, texts binary",

@@ -6,6 +6,8 @@ import random
 import re
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from habitat.llm import decontaminate, jaccard, repeats
@@ -72,11 +74,28 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == ["doc_id", "text", "_shard"]
 
 
-def test_removed_bytes_equal_brute_force(spark):
+def mixed_passages():
     pick = random.Random(3)
     parts = ["".join(pick.choice("abé \n") for _ in range(pick.randrange(45, 140))) for _ in range(12)]
     parts += ["ab" * 60, "a" * 99]
-    rows = [(i * 3 - 20, "".join(pick.choice(parts) for _ in range(pick.randrange(6)))) for i in range(150)] + ODD
+    return [(i * 3 - 20, "".join(pick.choice(parts) for _ in range(pick.randrange(6)))) for i in range(150)] + ODD
+
+
+def common_line(count=1500):
+    """Texts that differ but for one line; some also repeat the words next to it."""
+    pick = random.Random(4)
+
+    def words():
+        return "".join(pick.choice("abcdefgh ") for _ in range(60))
+
+    near = [words() for _ in range(40)]
+    line = "\nall rights reserved by the owner of this page\n"
+    return [(i, (pick.choice(near) if i % 5 == 0 else words()) + line + words()) for i in range(count)]
+
+
+@pytest.mark.parametrize("passages", [mixed_passages, common_line])
+def test_removed_bytes_equal_brute_force(spark, passages):
+    rows = passages()
     first, size = {}, repeats.LENGTH
     texts = [(i, (t or "").encode()) for i, t in rows]
     for i, text in texts:
@@ -94,6 +113,20 @@ def test_removed_bytes_equal_brute_force(spark):
     assert {r[0]: tuple(r)[1:] for r in repeats.removal_report(frame(spark, rows)).collect()} == expected
 
 
+def test_a_common_line_spreads_over_tasks():
+    rows, buckets = common_line(6000), 50
+    shards = [pa.table({"doc": [i for i, _ in part], "text": [t for _, t in part]}) for part in (rows[::2], rows[1::2])]
+    lists = pa.concat_tables([repeats._anchor_lists(shard, n, buckets) for n, shard in enumerate(shards)])
+    by_bucket = [lists.filter(pa.compute.equal(lists["bucket"], b)) for b in range(buckets)]
+    flags = pa.concat_tables([repeats._shared_anchors(part) for part in by_bucket if len(part)])
+    load = np.zeros(buckets)
+    for n, shard in enumerate(shards):
+        sent = repeats._stretch_lists(shard, flags.filter(pa.compute.equal(flags["shard"], n)), n, buckets)
+        for row in sent.to_pylist():
+            load[row["bucket"]] += sum(len(v) for v in row.values() if isinstance(v, bytes))
+    assert load.max() < 3 * load.mean()
+
+
 def test_whole_characters_stay_readable(spark):
     shared = "é" * 40
     rows = [(1, "x" + shared), (2, "ab" + shared + "c")]
