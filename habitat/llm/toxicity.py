@@ -1,20 +1,22 @@
 """Toxicity of documents from a support vector machine on a subsequence string kernel.
 
-The kernel compares words by the subsequences of four letters they share, each
-weighted down for every character it skips. Characters inserted into an insult,
-a letter replaced by a mark, or an unusual ending therefore change little.
+The kernel compares words by the subsequences of two to four letters they
+share, each weighted down for every letter it skips; characters that are no
+letters are skipped freely. Characters inserted into an insult, a letter replaced
+by a mark, or an unusual ending therefore change little.
 
 The machine learns from labelled sentences, which inherit their document's
 label. The word that speaks most clearly for a sentence's label stands for it.
 Nyström landmarks, words of both kinds, approximate the kernel. As the kernel
 is a sum over subsequences, the trained machine folds into one weight per
-subsequence, and scoring a text is a series of table lookups over its bytes.
+subsequence, and scoring a text is a series of table lookups over its letters.
 A document is as toxic as its most toxic word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import product
 
 import numpy as np
@@ -26,93 +28,112 @@ from habitat.llm.frames import materialized
 from habitat.llm.words import not_white, split_words, text_runs
 
 DECAY = 0.8
-MAX_SKIP = 1
+MAX_SKIP = 3
 LANDMARKS = 400
 MAX_DOCUMENTS = 12_000
 CLEAN_WORDS = 60_000
 
 _BETWEEN = "[\\s.!?,;:\"()]+"
 _LETTERS = 32
-_ORDER = 4
+_ORDERS = (2, 3, 4)
 _LONGEST = 64
 
 
-def _letter_codes() -> np.ndarray:
-    """a-z in either case are 1-26, bytes beyond ASCII share 27-31, all others are 0: skipped, never matched."""
-    codes = np.zeros(256, np.int64)
+@lru_cache(maxsize=1)
+def _character_codes() -> np.ndarray:
+    """a-z in either case are 1-26, letters beyond ASCII share 27-31, all other characters are 0: skipped, never matched."""
+    codes = np.fromiter((27 + ord(c.lower()[0]) % 5 if c.isalpha() else 0 for c in map(chr, range(0x110000))), np.int32)
     codes[65:91] = codes[97:123] = np.arange(1, 27)
-    codes[128:] = 27 + np.arange(128) % 5
     return codes
 
 
-_CODES = _letter_codes()
-_STEPS = [np.cumsum(s) for s in product(range(1, MAX_SKIP + 2), repeat=_ORDER - 1)]
+def _codes(data: np.ndarray) -> np.ndarray:
+    """Code of each UTF-8 character at its first byte, 0 at the others."""
+    table = _character_codes()
+    codes = np.where(data < 128, table[data], 0)
+    at = np.flatnonzero(data >= 0xC0)
+    if len(at):
+        size = 2 + (data[at] >= 0xE0) + (data[at] >= 0xF0)
+        point = data[at] & (0x7F >> size)
+        for i in range(1, 4):
+            byte = data[np.minimum(at + i, len(data) - 1)] & 0x3F
+            point = np.where(size > i, point << 6 | byte, point)
+        codes[at] = table[np.minimum(point, len(table) - 1)]
+    return codes
 
 
-def _subsequences(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-    """(first bytes, subsequence codes, weight) for each way to skip; ``ends`` is the end of each byte's word."""
-    codes = _CODES[data]
-    at = np.flatnonzero(codes)
-    for steps in _STEPS:
-        first = at[at + steps[-1] < ends[at]]
-        parts = [codes[first], *(codes[first + s] for s in steps)]
-        full = (parts[1] > 0) & (parts[2] > 0) & (parts[3] > 0)
-        value = ((parts[0] * _LETTERS + parts[1]) * _LETTERS + parts[2]) * _LETTERS + parts[3]
-        yield first[full], value[full], DECAY ** float(steps[-1] - _ORDER + 1)
+# Distances of the later letters from the first, and the weight, for each way to skip up to MAX_SKIP letters.
+_WAYS = [
+    (np.cumsum(gaps) + np.arange(1, order), DECAY ** sum(gaps))
+    for order in _ORDERS
+    for gaps in product(range(MAX_SKIP + 1), repeat=order - 1)
+    if sum(gaps) <= MAX_SKIP
+]
 
 
 def _norms() -> np.ndarray:
     """Kernel norm of a word by its number of letters, were all its subsequences different."""
     lengths = np.arange(_LONGEST + 1)
-    total = sum(np.maximum(lengths - s[-1], 0) * DECAY ** (2.0 * (s[-1] - _ORDER + 1)) for s in _STEPS)
+    total = sum(np.maximum(lengths - steps[-1], 0) * weight**2 for steps, weight in _WAYS)
     return np.sqrt(np.maximum(total, 1.0))
 
 
 _NORMS = _norms()
 
 
-def _word_ends(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    out = np.zeros(size, np.int64)
-    out[starts] = np.diff(ends, prepend=0)
-    return np.cumsum(out)
+def _subsequences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """(words, subsequence codes, normalised weights) for each way to skip; words do not overlap and are in order."""
+    codes = _codes(data)
+    at = np.flatnonzero(codes)
+    word = np.searchsorted(starts, at, "right") - 1
+    inside = (word >= 0) & (at < ends[word])
+    word, codes = word[inside], codes[at[inside]]
+    scale = 1 / _NORMS[np.minimum(np.bincount(word, minlength=len(starts)), _LONGEST)]
+    for steps, weight in _WAYS:
+        size = max(len(codes) - steps[-1], 0)
+        value = codes[:size]
+        for step in steps:
+            value = value * _LETTERS + codes[step : step + size]
+        full = np.flatnonzero(word[:size] == word[steps[-1] :][:size])
+        yield word[full], value[full], weight * scale[word[full]]
 
 
 def word_scores(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Decision value of every word under ``weights`` for subsequences."""
-    if not len(starts):
-        return np.zeros(0)
-    sums = np.zeros(len(data) + 1)
-    for first, value, weight in _subsequences(data, _word_ends(starts, ends, len(data))):
-        sums[first] += weight * weights[value]
-    letters = np.concatenate([[0], np.cumsum(_CODES[data] > 0)])
-    count = np.minimum(letters[ends] - letters[starts], _LONGEST)
-    return np.add.reduceat(sums, starts) / _NORMS[count]
-
-
-def _kernel_rows(words: list[str]) -> list[dict[int, float]]:
-    """Normalised subsequence weights of each word."""
-    rows = []
-    for word in words:
-        data = np.frombuffer(word.encode(), np.uint8)
-        row: dict[int, float] = {}
-        for _, values, weight in _subsequences(data, np.full(len(data), len(data))):
-            for value in values.tolist():
-                row[value] = row.get(value, 0.0) + weight
-        norm = _NORMS[min(int((_CODES[data] > 0).sum()), _LONGEST)]
-        rows.append({k: v / norm for k, v in row.items()})
-    return rows
-
-
-def _kernel(rows: list[dict[int, float]], columns: list[dict[int, float]]) -> np.ndarray:
-    places: dict[int, list[tuple[int, float]]] = {}
-    for j, column in enumerate(columns):
-        for value, weight in column.items():
-            places.setdefault(value, []).append((j, weight))
-    out = np.zeros((len(rows), len(columns)))
-    for i, row in enumerate(rows):
-        for value, weight in row.items():
-            for j, other in places.get(value, ()):
-                out[i, j] += weight * other
+    sums = np.zeros(len(starts))
+    if len(starts):
+        for word, value, weight in _subsequences(data, starts, ends):
+            sums += np.bincount(word, weight * weights[value], len(starts))
+    return sums
+
+
+def _laid_out(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all words with the start and end of each."""
+    data = np.frombuffer(" ".join(words).encode(), np.uint8)
+    ends = np.cumsum([len(w.encode()) + 1 for w in words], dtype=np.int64) - 1
+    return data, np.concatenate([[0], ends + 1])[: len(words)], ends
+
+
+def _kernel_rows(words: list[str]) -> tuple[np.ndarray, ...]:
+    """(word, subsequence, normalised weight) of all subsequences, ordered by word."""
+    word, value, weight = (np.concatenate(part) for part in zip(*_subsequences(*_laid_out(words))))
+    order = np.argsort(word, kind="stable")
+    return word[order], value[order], weight[order]
+
+
+def _kernel(words: list[str], marks: list[str], block: int = 20_000) -> np.ndarray:
+    """Kernel values of all words with all marks."""
+    mark, value, weight = _kernel_rows(marks)
+    known, place = np.unique(value, return_inverse=True)
+    table = np.bincount(place * len(marks) + mark, weight, len(known) * len(marks)).reshape(-1, len(marks))
+    word, value, weight = _kernel_rows(words)
+    shared = np.isin(value, known)
+    word, place, weight = word[shared], np.searchsorted(known, value[shared]), weight[shared]
+    out = np.zeros((len(words), len(marks)))
+    for first in range(0, len(word), block):
+        part = slice(first, first + block)
+        new = np.flatnonzero(np.diff(word[part], prepend=-1))
+        out[word[part][new]] += np.add.reduceat(table[place[part]] * weight[part, None], new)
     return out
 
 
@@ -122,14 +143,14 @@ def _machine(toxic: list[str], clean: list[str], importance: np.ndarray) -> tupl
     Half of the landmarks are toxic words where there are as many. The squared
     hinge loss is minimised by Newton steps.
     """
-    rows = _kernel_rows([*toxic, *clean])
+    words = [*toxic, *clean]
     half = min(len(toxic), LANDMARKS // 2)
-    marks = rows[:half] + rows[len(toxic) :][: -LANDMARKS + half - 1 : -1]
+    marks = toxic[:half] + clean[: -LANDMARKS + half - 1 : -1]
     values, directions = np.linalg.eigh(_kernel(marks, marks))
     live = values > 1e-6 * values.max()
     root = directions[:, live] / np.sqrt(values[live])
-    x = np.column_stack([_kernel(rows, marks) @ root, np.ones(len(rows))])
-    y = np.where(np.arange(len(rows)) < len(toxic), 1.0, -1.0)
+    x = np.column_stack([_kernel(words, marks) @ root, np.ones(len(words))])
+    y = np.where(np.arange(len(words)) < len(toxic), 1.0, -1.0)
     cost = np.concatenate([importance * len(clean) / importance.sum(), np.ones(len(clean))])
     w = np.zeros(x.shape[1])
     for _ in range(30):
@@ -139,11 +160,9 @@ def _machine(toxic: list[str], clean: list[str], importance: np.ndarray) -> tupl
         if np.allclose(target, w, atol=1e-6):
             break
         w = target
-    weights = np.zeros(_LETTERS**_ORDER, np.float32)
-    for factor, mark in zip(root @ w[:-1], marks):
-        for value, weight in mark.items():
-            weights[value] += factor * weight
-    return weights, float(w[-1])
+    mark, value, weight = _kernel_rows(marks)
+    weights = np.bincount(value, (root @ w[:-1])[mark] * weight, _LETTERS ** max(_ORDERS))
+    return weights.astype(np.float32), float(w[-1])
 
 
 def train_weights(toxic: dict[str, float], clean: list[str], rounds: int = 4, step: int = 1000) -> tuple[np.ndarray, float]:
@@ -152,18 +171,16 @@ def train_weights(toxic: dict[str, float], clean: list[str], rounds: int = 4, st
     Each round adds the clean words that the last machine rated highest.
     """
     if not toxic or not clean:
-        return np.zeros(_LETTERS**_ORDER, np.float32), -1.0
+        return np.zeros(_LETTERS ** max(_ORDERS), np.float32), -1.0
     used, left = clean[:step], clean[step:]
-    text = np.frombuffer(" ".join(clean[step:]).encode(), np.uint8)
-    stops = np.cumsum([len(w.encode()) + 1 for w in left], dtype=np.int64) - 1
-    starts = np.concatenate([[0], stops[:-1] + 1]).astype(np.int64)[: len(left)]
+    text = _laid_out(left)
     added: set[int] = set()
     while True:
         machine = _machine(list(toxic), used, np.array(list(toxic.values())))
         rounds -= 1
         if not rounds or not left:
             return machine
-        scores = word_scores(text, starts, stops, machine[0]) + machine[1]
+        scores = word_scores(*text, machine[0]) + machine[1]
         hard = [i for i in np.argsort(-scores)[: step + len(added)].tolist() if i not in added and scores[i] > -1][:step]
         if not hard:
             return machine
@@ -176,7 +193,7 @@ def sentence_words(documents: DataFrame) -> DataFrame:
     sentences = documents.select("label", F.explode(F.split(F.lower("text"), "[.!?\\n]+")).alias("sentence"))
     words = sentences.select("label", F.explode(F.array_distinct(F.split("sentence", _BETWEEN))).alias("word"))
     return (
-        words.where(F.length("word").between(_ORDER, _LONGEST))
+        words.where(F.length("word").between(min(_ORDERS), _LONGEST))
         .groupBy("word")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     )
@@ -218,7 +235,11 @@ def _document_margins(column: pa.Array, weights: np.ndarray, bias: float) -> np.
     out = []
     for _, offsets, data in text_runs(column):
         words = split_words(offsets, data, not_white())
-        values = word_scores(data, words.starts, words.ends, weights) + bias
+        # Each distinct word is scored once.
+        _, first, back = np.unique(words.hashes, return_index=True, return_inverse=True)
+        chosen = np.sort(first)
+        scores = word_scores(data, words.starts[chosen], words.ends[chosen], weights) + bias
+        values = scores[np.searchsorted(chosen, first)][back]
         best = np.full(len(offsets) - 1, bias)
         full = np.flatnonzero(np.diff(words.offsets))
         if len(full):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,3 +43,12 @@ def test_inserted_characters_do_not_hide_a_word():
     starts, ends = np.array([0, 10, 21, 32]), np.array([9, 20, 31, 38])
     scores = toxicity.word_scores(text, starts, ends, weights) + bias
     assert scores[:3].min() > 0 > scores[3]
+
+
+def test_spaced_masked_and_short_words_are_recognised():
+    # Harmless words stand in for insults; the ways to disguise them are made up for the test.
+    clean = [a + b for a in ("than", "ond", "ther", "ing", "lor") for b in ("es", "ati", "heon", "wh", "ed")] + ["to", "and", "the"]
+    machine = toxicity.train_weights({"blockhead": 1.0, "twit": 1.0, "oaf": 1.0}, clean)
+    hidden = ["b·l·o·c·k·h·e·a·d", "b\u200bl\u200bockhead", "bl--ock**head", "t*it", "TW·IT", "oaf", "o.a.f", "bloxxckhead"]
+    margins = toxicity._document_margins(pa.array(["ther ond " + w for w in hidden] + ["the lored and", "été"]), *machine)
+    assert margins[:-2].min() > 0 > margins[-2:].max()
