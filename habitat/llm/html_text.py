@@ -40,14 +40,22 @@ AROUND = frozenset(
     " cookie cookies consent gdpr notice notices alert popup modal overlay comment comments respond disqus reply replies"
     " related recommended recommendations share sharing social widget widgets toolbar pagination pager copyright".split()
 )
-# The same for page headers, which count only outside an article.
+# Those of them whose own entries are often article elements, such as comments and teasers.
+ENTRIES = frozenset(
+    "comment comments respond disqus reply replies related recommended recommendations sidebar widget widgets promo".split()
+)
+# Parts of compound names that state something about an element, as in has-sidebar or category-social.
+STATES = frozenset(
+    "has no not with without is category tag type format status open opened closed active enabled disabled visible".split()
+)
+# Names like those in AROUND for page headers, which count only outside an article.
 HEADERS = frozenset("header masthead topbar".split())
 # Elements and names that mark an article.
 ARTICLE = frozenset("article main story post entry articlebody".split())
 
 # Weights of the classifier: log odds of content.
 BIAS, PER_WORD, MOST_WORDS, LINKED, HEADING = -0.5, 0.05, 40, -4.0, 1.0
-INSIDE_ARTICLE, SURROUNDING = 4.0, -12.0
+INSIDE_ARTICLE, SURROUNDING, PERHAPS_SURROUNDING = 4.0, -12.0, -8.0
 # Capacities of smoothness edges between neighbours on the page and by distance in the tree.
 NEIGHBOURS, NEAR_IN_TREE = 0.5, 1.0
 
@@ -57,9 +65,12 @@ class Element:
     tag: str
     parent: Element | None
     depth: int
-    around: bool
+    around: float
     article: bool
     unseen: bool
+    # Whether an article or main element lies above, and whether none can outweigh what marks surroundings.
+    inside: bool = False
+    lasting: bool = False
 
 
 @dataclass
@@ -75,12 +86,19 @@ class Segment:
         """Log odds that the segment is content."""
         score = BIAS + PER_WORD * min(self.words, MOST_WORDS) + LINKED * self.linked / max(self.words, 1)
         score += HEADING * (self.element.tag in ("h1", "h2", "h3"))
-        return score + INSIDE_ARTICLE * self.element.article + SURROUNDING * self.element.around
+        return score + INSIDE_ARTICLE * self.element.article + self.element.around
 
 
-def _names(tag: str, attributes: list[tuple[str, str | None]]) -> set[str]:
-    said = " ".join(v for k, v in attributes if v and k in ("class", "id", "role"))
-    return {tag, *re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", said).lower())}
+def _names(attributes: list[tuple[str, str | None]]) -> tuple[set[str], set[str]]:
+    """Whole names in class and id, and the parts of compound ones that do not just state something."""
+    whole, parts = set(), set()
+    for name in " ".join(v for k, v in attributes if v and k in ("class", "id")).split():
+        found = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())) - {""}
+        if len(found) == 1:
+            whole |= found
+        elif not found & STATES:
+            parts |= found
+    return whole, parts
 
 
 class _Reader(HTMLParser):
@@ -88,7 +106,7 @@ class _Reader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.at = Element("", None, 0, False, False, False)
+        self.at = Element("", None, 0, 0.0, False, False)
         self.segments: list[Segment] = []
         self.text: list[str] = []
         self.words = self.linked = self.links = 0
@@ -120,11 +138,18 @@ class _Reader(HTMLParser):
         if tag in VOID:
             return
         up = self.at
-        names = set() if tag in ("html", "body") else _names(tag, attributes)
-        article = up.article or bool(names & ARTICLE)
-        around = up.around or bool(names & AROUND) or (not article and bool(names & HEADERS))
+        whole, parts = (set(), set()) if tag in ("html", "body") else _names(attributes)
+        kinds = {tag, *(w for k, v in attributes if k == "role" and v for w in v.lower().split())}
+        article = up.article or bool((kinds | whole | parts) & ARTICLE)
+        marks = AROUND if article else AROUND | HEADERS
+        lasting = up.lasting or bool(kinds & marks or (whole | parts) & ENTRIES)
+        own = SURROUNDING if (kinds | whole) & marks else PERHAPS_SURROUNDING if parts & marks else 0.0
+        around = min(up.around, own)
+        begins = not up.inside and bool(kinds & {"article", "main"})
+        if begins and not lasting:
+            around = 0.0
         hidden = any(k == "hidden" or (k == "style" and v and "display:none" in v.replace(" ", "")) for k, v in attributes)
-        self.at = Element(tag, up, up.depth + 1, around, article, up.unseen or tag in UNSEEN or hidden)
+        self.at = Element(tag, up, up.depth + 1, around, article, up.unseen or tag in UNSEEN or hidden, up.inside or begins, lasting)
         self.links += tag == "a"
 
     def leave_open(self, tag: str) -> None:

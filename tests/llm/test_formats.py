@@ -72,6 +72,19 @@ def test_main_text_of_a_page(spark):
     assert found == {1: "Té\nShort.\nOne two three four.\ni1\ni2", 2: "", 3: ""}
 
 
+def test_names_about_an_article_do_not_hide_it():
+    # Invented pages.
+    text = " ".join(["The harvest began early this year, and the whole village came to help."] * 3)
+    for page in (
+        f'<div class="layout has-sidebar"><p>{text}</p><p>{text}</p></div>',
+        f'<div class="no-sidebar"><article><p>{text}</p><p>{text}</p></article></div>',
+        f'<article class="post category-social tag-advertising"><p>{text}</p><p>{text}</p></article>',
+        f'<div class="social-layout"><main class="banner"><p>{text}</p><p>{text}</p></main></div>',
+    ):
+        around = f'<div class="site-footer"><p>{text}</p></div><div id="comments"><article class="comment-body">{text}</article></div>'
+        assert html_text.main_text(page + around) == f"{text}\n{text}", page
+
+
 def test_minimum_cut():
     edges = {(0, 1): 1.0, (1, 2): 3.0}
     assert html_text.source_side([5.0, 0.0, 0.0], [0.0, 0.5, 4.0], edges) == [True, False, False]
