@@ -21,6 +21,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,9 @@ from tokenizers import Tokenizer
 
 # Words and fragments up to this length are remembered, so many of each at most.
 _MAX_REMEMBERED = 64
-_MAX_ENTRIES = 300_000
+_MAX_ENTRIES = 500_000
+# Texts decoded at a time.
+_ROWS = 256
 
 
 class WordVocabulary:
@@ -49,7 +52,6 @@ class WordVocabulary:
         ids = model["vocab"]
         self.added = {t["content"]: t["id"] for t in added}
         self.added_pattern = re.compile(f"({'|'.join(sorted(map(re.escape, self.added), key=len, reverse=True)) or '(?!)'})")
-        self.tokens = {i: token for token, i in [*ids.items(), *self.added.items()]}
         self._read_merges(model["merges"], ids)
         self._read_text_rules(described)
         self.known_words: dict[bytes, bytes] = {}
@@ -88,18 +90,24 @@ class WordVocabulary:
                 out.append(self.added[piece])
                 continue
             for part in self._split(piece):
-                for fragment in self._fragments(part):
-                    ids = self.known_fragments.get(fragment)
-                    if ids is None:
-                        ids = self._merge(fragment)
-                        if len(fragment) <= _MAX_REMEMBERED:
-                            _remember(self.known_fragments, fragment, ids)
-                    out.extend(ids)
+                # A word that is one fragment is known by the same name as that fragment.
+                out.extend(self.known_fragments.get(part + self.suffix) or self._encode_fragments(part))
         found = out.tobytes()
         if len(word) <= _MAX_REMEMBERED:
             _remember(self.known_words, word, found)
         return found
 
+    def _encode_fragments(self, word: str) -> list[int]:
+        out = []
+        for fragment in self._fragments(word):
+            ids = self.known_fragments.get(fragment)
+            if ids is None:
+                ids = self._merge(fragment)
+                if len(fragment) <= _MAX_REMEMBERED:
+                    _remember(self.known_fragments, fragment, ids)
+            out += ids
+        return out
+
     def _split(self, text: str) -> list[str]:
         """Words of a text, one character for each of their bytes."""
         if text.isascii() and text.isprintable():
@@ -180,13 +188,35 @@ def encode_texts(texts: DataFrame, vocabulary: str, text_col: str = "text", ids_
     return texts.mapInArrow(encode, schema)
 
 
+@lru_cache(maxsize=2)
+def vocabulary_tokens(contents: str) -> pa.Array:
+    """Tokens at the places that their ids name; null where there is none."""
+    described = json.loads(contents)
+    ids = described["model"]["vocab"] | {t["content"]: t["id"] for t in described["added_tokens"]}
+    tokens = [None] * (max(ids.values(), default=0) + 1)
+    for token, i in ids.items():
+        tokens[i] = token
+    return pa.array(tokens, pa.string())
+
+
+def join_tokens(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    """The tokens of every list of ids, joined by blanks; ids without a token are passed over."""
+    lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
+    flat = ids.flatten()
+    found = tokens.take(pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens))), flat, None))
+    valid = found.is_valid().to_numpy(zero_copy_only=False)
+    ends = np.cumsum(np.append(0, valid))[np.cumsum(np.append(0, lengths))]
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found.drop_null()), " ")
+
+
 def decoded(spark: SparkSession, ids: Column | str, vocabulary: str) -> Column:
     """The tokens of an id column, joined by blanks. Null and unknown ids have none."""
     shipped = spark.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        tokens = word_vocabulary(shipped.value).tokens
-        return pa.array([" ".join([tokens[i] for i in ids.as_py() or [] if i in tokens]) for ids in lists], pa.string())
+        tokens = vocabulary_tokens(shipped.value)
+        parts = [join_tokens(lists[i : i + _ROWS], tokens) for i in range(0, len(lists), _ROWS)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return decode(ids)

@@ -6,6 +6,7 @@ import os
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -51,6 +52,11 @@ def test_text_is_cut_only_where_no_token_joins_two_bytes():
     assert inside <= words.joined
 
 
+def test_unknown_ids_are_passed_over():
+    lists = pa.array([[1, -1, 10**6, 2], None, [], [None, 49407]], pa.list_(pa.int32()))
+    assert bpe.join_tokens(lists, bpe.vocabulary_tokens(FILE.read_text())).to_pylist() == ['" #', "", "", "<|endoftext|>"]
+
+
 def test_other_kinds_of_vocabulary_are_refused():
     with pytest.raises(ValueError):
         bpe.WordVocabulary(FILE.read_text().replace('"lstrip":false', '"lstrip":true').replace('"lstrip": false', '"lstrip": true'))
