@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from habitat.llm.frames import fresh_prefix
 from habitat.llm.words import Words, letters_and_digits, mixed, sequence_hashes, split_words, text_runs
 
 WINDOW_WORDS = 10
@@ -162,7 +163,9 @@ def benchmark_hits(
     spark = documents.sparkSession
     names = [prefix + n for n in ("n_words", "n_hit", "item_ids", "contaminated")]
     kept = [c for c in documents.columns if c.lower() not in names]
-    state = {"_words": "bigint", "_spans": "array<bigint>", "_items": "array<string>"}
+    tag = fresh_prefix(documents)
+    found_words, found_spans, found_items = (tag + n for n in ("words", "spans", "items"))
+    state = {found_words: "bigint", found_spans: "array<bigint>", found_items: "array<string>"}
     out = documents.select(*kept).withColumns({n: F.lit(None).cast(t) for n, t in state.items()})
     schema = out.schema
     for rows in _blocks(benchmark, item_id, item_text):
@@ -172,7 +175,7 @@ def benchmark_hits(
             sets = compile_patterns(shipped.value, window)
             for batch in batches:
                 counts, spans, ids = _search(sets, batch.column(text_col))
-                earlier = zip(batch.column("_spans").to_pylist(), batch.column("_items").to_pylist())
+                earlier = zip(batch.column(found_spans).to_pylist(), batch.column(found_items).to_pylist())
                 merged = [((a or []) + b, sorted({*(c or []), *d})) for (a, c), b, d in zip(earlier, spans, ids)]
                 columns = [batch.column(c) for c in kept]
                 columns += [
@@ -184,17 +187,17 @@ def benchmark_hits(
 
         out = out.mapInArrow(scan, schema)
 
-    @F.pandas_udf("bigint")
-    def covered(spans):
-        return spans.map(lambda s: _covered(s.tolist() if s is not None else []))
+    @F.arrow_udf("bigint")
+    def covered(spans: pa.Array) -> pa.Array:
+        return pa.array([_covered(s or []) for s in spans.to_pylist()], pa.int64())
 
-    hit = F.when(F.size("_spans") > 0, covered("_spans")).otherwise(F.lit(0).cast("bigint"))
+    hit = F.when(F.size(found_spans) > 0, covered(found_spans)).otherwise(F.lit(0).cast("bigint"))
     return out.select(
         *kept,
-        F.coalesce("_words", F.lit(0).cast("bigint")).alias(names[0]),
+        F.coalesce(found_words, F.lit(0).cast("bigint")).alias(names[0]),
         hit.alias(names[1]),
-        F.coalesce("_items", F.array().cast("array<string>")).alias(names[2]),
-        (F.size("_spans") > 0).alias(names[3]),
+        F.coalesce(found_items, F.array().cast("array<string>")).alias(names[2]),
+        (F.size(found_spans) > 0).alias(names[3]),
     )
 
 
@@ -213,5 +216,6 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFram
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no window of the benchmark occurs, with their own columns."""
-    found = benchmark_hits(documents, benchmark, prefix="_found_")
-    return found.where(~F.col("_found_contaminated")).select(*documents.columns)
+    tag = fresh_prefix(documents)
+    found = benchmark_hits(documents, benchmark, prefix=tag)
+    return found.where(~F.col(tag + "contaminated")).select(*documents.columns)

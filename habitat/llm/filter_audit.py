@@ -25,7 +25,6 @@ from hashlib import sha256
 from itertools import permutations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -153,12 +152,12 @@ def surviving_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return counted.groupBy("part", "filters").agg(*(F.sum(kind).alias(kind) for kind in _KINDS))
 
 
-def _orders_of_part(survivors: pd.DataFrame) -> pd.DataFrame:
+def _orders_of_part(survivors: pa.Table) -> pa.Table:
     """All orders of one part, from its 32 rows of survivors."""
-    counts = survivors.sort_values("filters")
-    kept, good, toxic = (counts[kind].tolist() for kind in _KINDS)
-    everything = SETS - 1
-    rows = []
+    survivors = survivors.sort_by("filters")
+    kept, good, toxic = (survivors.column(kind).to_pylist() for kind in _KINDS)
+    part, everything = survivors.column("part")[0].as_py(), SETS - 1
+    rows, in_all = [], dict.fromkeys(FILTERS, 0)
     for order in permutations(FILTERS):
         before = 0
         for step, name in enumerate(order, 1):
@@ -168,13 +167,14 @@ def _orders_of_part(survivors: pd.DataFrame) -> pd.DataFrame:
             failing = kept[0] - kept[own]
             only = kept[everything ^ own] - kept[everything]
             lost = (good[before] - good[after], toxic[before] - toxic[after])
-            rows.append(("".join(order), step, kept[after], removed, failing - removed, only, *lost, name))
+            rows.append([part, "".join(order), step, kept[after], removed, failing - removed, only, *lost])
+            in_all[name] += removed
             before = after
-    names = ["filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "filter"]
-    out = pd.DataFrame(rows, columns=names)
-    out["shapley"] = out.groupby("filter")["removed"].transform("sum")
-    out.insert(0, "part", counts["part"].iloc[0])
-    return out.drop(columns="filter")
+    for row in rows:
+        row.append(in_all[row[1][row[2] - 1]])
+    fields = [field.split() for field in AUDIT_SCHEMA.split(", ")]
+    kinds = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64()}
+    return pa.table({name: pa.array(values, kinds[kind]) for (name, kind), values in zip(fields, zip(*rows))})
 
 
 def audit_filters(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -186,4 +186,4 @@ def audit_filters(documents: DataFrame, labels: DataFrame) -> DataFrame:
     and ``shapley`` what the filter removes, summed over all orders. An empty
     table gives no rows.
     """
-    return surviving_documents(documents, labels).groupBy("part").applyInPandas(_orders_of_part, AUDIT_SCHEMA)
+    return surviving_documents(documents, labels).groupBy("part").applyInArrow(_orders_of_part, AUDIT_SCHEMA)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,10 +50,10 @@ def likely_among(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
         bits[part["part"]] = np.frombuffer(part["bits"], np.uint8)
     shipped = rows.sparkSession.sparkContext.broadcast(bits.ravel())
 
-    @F.pandas_udf("boolean")
-    def found(slots: pd.Series) -> pd.Series:
+    @F.arrow_udf("boolean")
+    def found(slots: pa.Array) -> pa.Array:
         places = slots.to_numpy()
-        return pd.Series(shipped.value[places >> 3] >> (places & 7).astype(np.uint8) & 1 == 1)
+        return pa.array(shipped.value[places >> 3] >> (places & 7).astype(np.uint8) & 1 == 1)
 
     return rows.where(found(slot))
 

@@ -27,7 +27,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -182,14 +181,15 @@ def _contents(documents: DataFrame, wanted: DataFrame, length: int) -> DataFrame
     return found.where("set = meant").drop("meant")
 
 
-def _differences(one: pd.Series, other: pd.Series) -> pd.Series:
+def _differences(one: pa.Array, other: pa.Array) -> pa.Array:
     """Shingles in exactly one of two sets."""
-    pairs = zip(one, other)
-    return pd.Series([np.setxor1d(np.frombuffer(a, np.int64), np.frombuffer(b, np.int64), True) for a, b in pairs])
+    pairs = zip(one.to_pylist(), other.to_pylist())
+    apart = [np.setxor1d(np.frombuffer(a, np.int64), np.frombuffer(b, np.int64), True) for a, b in pairs]
+    return pa.array(apart, pa.list_(pa.int64()))
 
 
-def _packed(items: pd.Series) -> pd.Series:
-    return items.map(lambda values: np.asarray(values, np.int64).tobytes())
+def _packed(items: pa.Array) -> pa.Array:
+    return pa.array([values.values.to_numpy().tobytes() for values in items], pa.binary())
 
 
 def _first_connected(linked: np.ndarray) -> np.ndarray:
@@ -275,7 +275,7 @@ def _large_family_links(members: DataFrame, percent: int) -> DataFrame:
     differences they share. Families that have become small are settled at once.
     """
     links = None
-    packed = F.pandas_udf(_packed, "binary")
+    packed = F.arrow_udf(_packed, "binary")
     while True:
         families = members.groupBy("family").agg(F.count("set").alias("members"))
         small = members.join(families.where(F.col("members") <= SMALL_FAMILY), "family", "left_semi")
@@ -376,7 +376,7 @@ def similar_groups(
     large = families.where(F.col("members") > SMALL_FAMILY).select("family", "set")
     heads = likely_among(contents, large.select(F.col("family").alias("set")), "set")
     heads = heads.select(F.col("set").alias("family"), F.col("items").alias("head"))
-    differences = F.pandas_udf(_differences, "array<bigint>")
+    differences = F.arrow_udf(_differences, "array<bigint>")
     large = (
         large.join(likely_among(contents, large, "set"), "set")
         .join(heads, "family")
@@ -398,14 +398,16 @@ def similar_groups(
     )
 
 
-def one_per_group(documents: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def one_per_group(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents without near duplicates: of each group, the one with the smallest id stays.
 
-    Of rows that repeat the smallest id, one stays. Rows with a null id are all
-    kept, since no group can name them.
+    Rows that share an id but not their text are documents of their own; of rows
+    that repeat both, one stays. Rows with a null id are all kept, since no
+    group can name them, and have no duplicates.
     """
     tag = fresh_prefix(documents)
-    groups = similar_groups(documents, id_col, **options)
-    chosen = groups.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias(tag)).distinct()
-    kept = documents.join(chosen, documents[id_col] == chosen[tag], "left_semi").dropDuplicates([id_col])
+    named = documents.where(F.col(id_col).isNotNull()).withColumn(tag, F.struct(id_col, F.xxhash64(text_col)))
+    groups = similar_groups(named, tag, text_col, **options)
+    chosen = groups.where(F.col(tag) == F.col("component_id")).select(tag).distinct()
+    kept = named.join(chosen, tag, "left_semi").dropDuplicates([tag]).drop(tag)
     return kept.unionByName(documents.where(F.col(id_col).isNull()))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from habitat.llm.frames import fresh_prefix
+from habitat.llm.frames import fresh_prefix, summed_over_tasks
 from habitat.llm.words import Words, letters_and_digits, split_words, text_runs
 
 FORMS = 4096
@@ -32,7 +32,6 @@ FEATURES = 4 * DIMENSIONS + 2
 MAX_LABELLED = 20_000
 
 _NONZERO = 4
-_PARTS = 16
 
 
 def _index_vectors() -> tuple[np.ndarray, np.ndarray]:
@@ -61,9 +60,11 @@ def word_vectors(documents: DataFrame, text_col: str = "text") -> np.ndarray:
     Tasks add up their own tables, of a fixed size, before anything is moved.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    size = (FORMS + SHAPES) * DIMENSIONS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         places, signs = _index_vectors()
-        table = np.zeros((FORMS + SHAPES) * DIMENSIONS)
+        table = np.zeros(size)
         for batch in batches:
             for _, offsets, data in text_runs(batch.column(0)):
                 words = split_words(offsets, data, letters_and_digits())
@@ -73,31 +74,12 @@ def word_vectors(documents: DataFrame, text_col: str = "text") -> np.ndarray:
                     for k in range(_NONZERO):
                         at = row * DIMENSIONS + places[near, k]
                         table += np.bincount(at, signs[near, k], len(table))
-        yield from _parts(table)
+        return table
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, values in zip(batch.column("part").to_pylist(), batch.column("sums").to_pylist()):
-                sums[part] = sums.get(part, 0) + np.frombuffer(values)
-        if sums:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(sums), pa.int32()), pa.array([v.tobytes() for v in sums.values()], pa.binary())], ["part", "sums"]
-            )
-
-    schema = "part int, sums binary"
-    tables = documents.select(text_col).mapInArrow(count, schema).repartition(_PARTS, "part").mapInArrow(add, schema)
-    parts = {row["part"]: np.frombuffer(row["sums"]) for row in tables.collect()}
-    width = (FORMS + SHAPES) * DIMENSIONS // _PARTS
-    table = np.concatenate([parts.get(i, np.zeros(width)) for i in range(_PARTS)]).reshape(-1, DIMENSIONS)
+    table = summed_over_tasks(documents.select(text_col), count, size).reshape(-1, DIMENSIONS)
     return (table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
-def _parts(table: np.ndarray) -> Iterator[pa.RecordBatch]:
-    values = [part.tobytes() for part in np.split(table, _PARTS)]
-    yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), pa.array(values, pa.binary())], ["part", "sums"])
-
-
 def _pooled(column: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """Per text the mean and spread of its word and shape vectors, and its length."""
     out = []
@@ -211,17 +193,12 @@ def quality_scores(
     rows.sort(key=lambda r: (r["pooled"], r["label"]))
     features = np.frombuffer(b"".join(r["pooled"] for r in rows), np.float32).reshape(len(rows), FEATURES)
     network = documents.sparkSession.sparkContext.broadcast(Network().fit(features, np.array([r["label"] for r in rows])))
-    kept = [c for c in documents.columns if c != score_col]
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = network.value.probabilities(_pooled(batch.column(text_col), vectors.value))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array(found.astype(float), pa.float64())], [*kept, score_col]
-            )
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(network.value.probabilities(_pooled(texts, vectors.value)).astype(float))
 
-    schema = documents.select(*kept, F.lit(0.0).alias(score_col)).schema
-    return documents.select(*kept).mapInArrow(score, schema)
+    return documents.withColumn(score_col, score(text_col))
 
 
 def good_documents(documents: DataFrame, labels: DataFrame, threshold: float = 0.5, **options) -> DataFrame:

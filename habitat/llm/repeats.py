@@ -40,7 +40,6 @@ from habitat.llm.words import mixed, powers, sequence_hashes, text_runs
 LENGTH = 50
 ANCHOR = 16
 SHARD_BYTES = 4 << 20
-MAX_BUCKETS = 4096
 # Stretches differ in the last byte of their content hash; an anchor with so many of the 256 values is frequent.
 # It has about 700 different stretches.
 FREQUENT = 240
@@ -356,22 +355,24 @@ def remove_repeats(
     text_col: str = "text",
     whole_characters: bool = False,
     shard_bytes: int = SHARD_BYTES,
+    prefix: str = "",
 ) -> DataFrame:
     """``documents`` with ``kept``, the bytes left of each text, and ``spans``, the (start, end) of those taken out.
 
     With ``whole_characters`` a character stays if any of its bytes does.
-    ``kept`` and ``spans`` replace columns of these names. Null texts are
+    Both names stand behind ``prefix`` and replace columns so named. Null texts are
     empty. Rows that repeat an id do not count as earlier documents for each
     other; a null id comes after all others. Ids are integers.
     """
-    names = [c for c in documents.columns if c not in ("kept", "spans")]
+    names = [c for c in documents.columns if c not in (f"{prefix}kept", f"{prefix}spans")]
     tag = fresh_prefix(documents)
     total = documents.agg(F.sum(F.octet_length(text_col))).first()[0]
     shards = shard_count(documents.sparkSession, total, shard_bytes)
-    buckets = min(shards, MAX_BUCKETS)
+    # As many buckets as shards keep both of one size, however large the input.
+    buckets = shards
     shard = F.pmod(F.xxhash64(id_col), F.lit(shards)).cast("int")
     rows = documents.select(*names, shard.alias(f"{tag}shard"))
-    schema = rows.select(*names, F.lit(b"").alias("kept")).schema.simpleString()[7:-1]
+    schema = rows.select(*names, F.lit(b"").alias(f"{prefix}kept")).schema.simpleString()[7:-1]
     columns = {id_col: "doc", text_col: "text"}
 
     def texts(table: pa.Table) -> pa.Table:
@@ -392,7 +393,7 @@ def remove_repeats(
         answers = dict(zip(runs.column("bucket").to_pylist(), runs.column("runs").to_pylist()))
         found = _without_repeats(texts(table), flags, answers, buckets, whole_characters)
         out = table.select(names)
-        return out.append_column("kept", found.column("kept")).append_column("spans", found.column("spans"))
+        return out.append_column(f"{prefix}kept", found.column("kept")).append_column(f"{prefix}spans", found.column("spans"))
 
     by_shard = rows.groupBy(f"{tag}shard")
     lists = by_shard.applyInArrow(anchor_lists, "bucket int, shard int, anchors binary, more binary, last binary")
@@ -404,7 +405,7 @@ def remove_repeats(
     runs = packed.groupBy("bucket").applyInArrow(_merged, "shard int, bucket int, runs binary")
     back = flags.unionByName(runs, allowMissingColumns=True)
     return by_shard.cogroup(back.groupBy("shard")).applyInArrow(
-        without_repeats, f"{schema}, spans array<struct<start: bigint, end: bigint>>"
+        without_repeats, f"{schema}, {prefix}spans array<struct<start: bigint, end: bigint>>"
     )
 
 
