@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitat.sources.storage import ensure_checkpoint_dir
@@ -36,26 +36,35 @@ def shard_count(spark: SparkSession, total: int | None, size: int) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-(total or 0) // size), 1)
 
 
-def likely_among(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
-    """``rows`` whose ``name`` may occur in ``keys``; every row whose does is kept.
-
-    A bitmap of key hashes, of a fixed size of 2 MB, spares a later join from
-    shuffling most rows without a partner.
-    """
-    slot = F.pmod(F.xxhash64(name), F.lit(_FILTER_BITS))
+def hash_bitmap(keys: DataFrame, hashed: Column) -> np.ndarray:
+    """A bitmap, of a fixed size of 2 MB, in which ``may_contain`` finds the 64-bit hashes of all ``keys``."""
+    slot = F.pmod(hashed, F.lit(_FILTER_BITS))
     maps = keys.select((slot / _BITMAP_BITS).cast("int").alias("part"), (slot % _BITMAP_BITS).alias("bit"))
     parts = maps.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect()
     bits = np.zeros(_FILTER_BITS // 8, np.uint8).reshape(-1, _BITMAP_BITS // 8)
     for part in parts:
         bits[part["part"]] = np.frombuffer(part["bits"], np.uint8)
-    shipped = rows.sparkSession.sparkContext.broadcast(bits.ravel())
+    return bits.ravel()
+
+
+def may_contain(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash may be one of the bitmap's keys; true for all that are."""
+    places = hashes % _FILTER_BITS
+    return bitmap[places >> 3] >> (places & 7).astype(np.uint8) & 1 == 1
+
+
+def likely_among(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """``rows`` whose ``name`` may occur in ``keys``; every row whose does is kept.
+
+    This spares a later join from shuffling most rows without a partner.
+    """
+    shipped = rows.sparkSession.sparkContext.broadcast(hash_bitmap(keys, F.xxhash64(name)))
 
     @F.arrow_udf("boolean")
-    def found(slots: pa.Array) -> pa.Array:
-        places = slots.to_numpy()
-        return pa.array(shipped.value[places >> 3] >> (places & 7).astype(np.uint8) & 1 == 1)
+    def found(hashes: pa.Array) -> pa.Array:
+        return pa.array(may_contain(shipped.value, hashes.to_numpy()))
 
-    return rows.where(found(slot))
+    return rows.where(found(F.xxhash64(name)))
 
 
 def summed_over_tasks(rows: DataFrame, table_of: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from habitat.llm.frames import fresh_prefix, likely_among, materialized
+from habitat.llm.frames import fresh_prefix, hash_bitmap, likely_among, materialized, may_contain
 from habitat.llm.words import mixed, not_white, sequence_hashes, split_words, text_runs
 from habitat.operators.components import connected_components
 
@@ -139,24 +139,38 @@ def block_lists(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> pa.Lis
     return pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate(found)[order].view(np.int64)))
 
 
-def _profiles(documents: DataFrame, length: int, percent: int, lists: bool) -> DataFrame:
-    """(``doc``, ``size``, ``set``, ``sketch``) of each document, or (``set``, ``list``) of each set and index list."""
+def _index_lists(documents: DataFrame, length: int, percent: int, among: DataFrame | None = None) -> DataFrame:
+    """(``set``, ``list``) of each set and index list; only of lists that may be ``among`` those given."""
+    wanted = None if among is None else documents.sparkSession.sparkContext.broadcast(hash_bitmap(among, F.col("list")))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, offsets, data in text_runs(batch.column("text")):
+                hashes, bounds = shingle_sets(offsets, data, length)
+                lists = block_lists(hashes, bounds, percent)
+                if wanted:
+                    values = lists.values.to_numpy()
+                    kept = may_contain(wanted.value, values)
+                    ends = np.append(0, np.cumsum(kept))[lists.offsets.to_numpy()]
+                    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[kept]))
+                yield pa.RecordBatch.from_arrays([pa.array(set_ids(hashes, bounds)), lists], ["set", "lists"])
+
+    found = documents.select("text").mapInArrow(scan, "set bigint, lists array<bigint>")
+    return found.select("set", F.explode("lists").alias("list"))
+
+
+def _profiles(documents: DataFrame, length: int) -> DataFrame:
+    """(``doc``, ``size``, ``set``, ``sketch``) of each document."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, offsets, data in text_runs(batch.column("text")):
                 hashes, bounds = shingle_sets(offsets, data, length)
                 ids = pa.array(set_ids(hashes, bounds))
-                if lists:
-                    yield pa.RecordBatch.from_arrays([ids, block_lists(hashes, bounds, percent)], ["set", "lists"])
-                else:
-                    docs = batch.column("doc").slice(row, len(ids))
-                    columns = [docs, pa.array(np.diff(bounds)), ids, count_sketches(hashes, bounds)]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc", "size", "set", "sketch"])
-
-    if lists:
-        found = documents.select("text").mapInArrow(scan, "set bigint, lists array<bigint>")
-        return found.select("set", F.explode("lists").alias("list"))
+                docs = batch.column("doc").slice(row, len(ids))
+                columns = [docs, pa.array(np.diff(bounds)), ids, count_sketches(hashes, bounds)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc", "size", "set", "sketch"])
+
     kind = documents.schema["doc"].dataType.simpleString()
     return documents.mapInArrow(scan, f"doc {kind}, size bigint, set bigint, sketch binary")
 
@@ -357,13 +371,13 @@ def similar_groups(
     set and stay alone; repeated rows are equal documents and each keeps a row.
     """
     texts = documents.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    profiles = materialized(_profiles(texts, shingle_words, min_percent, lists=False))
+    profiles = materialized(_profiles(texts, shingle_words))
     firsts = profiles.where("size > 0").groupBy("set").agg(F.min("doc").alias("doc"))
 
-    listed = _profiles(texts, shingle_words, min_percent, lists=True)
+    listed = _index_lists(texts, shingle_words, min_percent)
     leaders = listed.groupBy("list").agg(F.min("set").alias("leader"), F.max("set").alias("last")).where("leader < last")
     leaders = materialized(leaders.select("list", "leader"))
-    met = likely_among(listed, leaders, "list").join(leaders, "list").select("leader", "set").distinct()
+    met = _index_lists(texts, shingle_words, min_percent, leaders).join(leaders, "list").select("leader", "set").distinct()
     met = _with_members(materialized(met.withColumnRenamed("leader", "family")))
 
     possible = _possible_families(met.where(F.col("members") <= SMALL_FAMILY), profiles, firsts, min_percent)
