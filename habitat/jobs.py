@@ -15,7 +15,19 @@ from pyspark.sql import functions as F
 
 from habitat.operators.headers import normalize_headers as _normalize_headers
 from habitat.plans import crime as crime_plans
-from habitat.plans import curated, estimate, market, metrics, overview, profiles, publish, quality, ranking, reports
+from habitat.plans import (
+    curated,
+    estimate,
+    market,
+    metrics,
+    overview,
+    places,
+    profiles,
+    publish,
+    quality,
+    ranking,
+    reports,
+)
 from habitat.sources.sinks import catalog_table_refresh, replace_table
 from habitat.sources.storage import job_folder
 from habitat.sources.tables import RawInputs
@@ -338,6 +350,30 @@ def rating_crime_correlation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- places among each other
+
+
+def nearby_prices(spark: SparkSession, folder: str, radius: float = 15.0) -> DataFrame:
+    raw = _raw(spark, folder)
+    return places.nearby_prices(raw.communes, raw.mutations, radius)
+
+
+def similar_towns(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    raw = _raw(spark, folder)
+    indicators = overview.location_indicators(raw.communes, raw.mutations, raw.crime_counts, raw.schools)
+    return places.similar_towns(indicators, k)
+
+
+def map_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return places.map_clusters(raw.communes, raw.mutations, raw.crime_counts)
+
+
+def link_towns_to_communes(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return places.link_towns_to_communes(raw.city_ratings, raw.city_profiles, raw.communes)
+
+
 # ---------------------------------------------------------------- crime
 
 

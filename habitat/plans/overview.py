@@ -116,15 +116,14 @@ LOCATION_COLUMNS = (
 )
 
 
-def location_details(
+def location_indicators(
     communes: DataFrame,
     mutations: DataFrame,
     crime: DataFrame,
     schools: DataFrame,
-    city_ratings: DataFrame,
     postal_totals: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per padded postal code of the directory with its indicators and best rating."""
+    """One row per padded postal code of the directory with its name, coordinates and indicators."""
     lines = commune_indicators(communes, mutations, crime, postal_totals)
     first = F.min(
         F.struct(
@@ -155,15 +154,27 @@ def location_details(
         .groupBy("_p")
         .agg(F.count(F.lit(1)).alias("school_count"))
     )
-    ratings = best_rating_by_postal(city_ratings)
     return (
         places.join(school_counts, places["code_postal"] == school_counts["_p"], "left")
-        .join(ratings, places["code_postal"] == ratings["postal"], "left")
         .withColumn("school_count", F.coalesce("school_count", F.lit(0)).cast("long"))
-        .select(*LOCATION_COLUMNS)
+        .drop("_p")
     )
 
 
+def location_details(
+    communes: DataFrame,
+    mutations: DataFrame,
+    crime: DataFrame,
+    schools: DataFrame,
+    city_ratings: DataFrame,
+    postal_totals: DataFrame | None = None,
+) -> DataFrame:
+    """One row per padded postal code of the directory with its indicators and best rating."""
+    places = location_indicators(communes, mutations, crime, schools, postal_totals)
+    ratings = best_rating_by_postal(city_ratings)
+    return places.join(ratings, places["code_postal"] == ratings["postal"], "left").select(*LOCATION_COLUMNS)
+
+
 def affordable_safe_communes(details: DataFrame, max_cost: float = 200000, max_rate: float = 3) -> DataFrame:
     """Locations whose mean price and crime rate are both within the limits (inclusive)."""
     return details.where(

@@ -23,6 +23,7 @@ PLAN_MODULES = (
     "habitat.plans.profiles",
     "habitat.streaming.sales",
     "habitat.plans.publish",
+    "habitat.plans.places",
 )
 
 
