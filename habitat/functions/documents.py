@@ -202,6 +202,25 @@ def parse_profile(body: Column | str = "body") -> Column:
     return F.from_json(as_column(body), PROFILE_SCHEMA)
 
 
+def _with_leaves(kind: T.DataType, old: T.DataType, new: T.DataType) -> T.DataType:
+    """A schema with every leaf of type ``old`` replaced."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _with_leaves(f.dataType, old, new)) for f in kind])
+    return new if kind == old else kind
+
+
+def parse_profile_series(body: Column | str = "body") -> Column:
+    """The nested profile with the values of its year series as found, so that one unreadable value spoils no other."""
+    return F.from_json(as_column(body), _with_leaves(PROFILE_SCHEMA, _YEAR_SERIES, T.MapType(T.StringType(), T.VariantType())))
+
+
+def whole_values(series: Column) -> Column:
+    """The integers of a series as found; anything else is NULL and keeps its key."""
+    return F.transform_values(
+        series, lambda _, v: F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "bigint"))
+    )
+
+
 def profile_objects() -> T.StructType:
     """Schema in which each object field of a profile is NULL unless it holds an object."""
     children: dict[str, list[str]] = {}

@@ -148,6 +148,10 @@ def profile_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.profile_lookup(_raw(spark, folder).city_profiles)
 
 
+def profile_year_series(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.profile_year_series(_raw(spark, folder).city_profiles)
+
+
 def rating_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.rating_lookup(_raw(spark, folder).city_ratings)
 
@@ -317,6 +321,10 @@ def profile_price_gap(spark: SparkSession, folder: str) -> DataFrame:
     return market.profile_price_gap(raw.city_profiles, raw.mutations)
 
 
+def implausible_sale_prices(spark: SparkSession, folder: str, factor: int = 10) -> DataFrame:
+    return market.implausible_sale_prices(_raw(spark, folder).mutations, factor)
+
+
 def department_price_rank(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     return overview.department_price_rank(raw.departements, raw.mutations)

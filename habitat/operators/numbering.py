@@ -56,6 +56,22 @@ def number_in_order(
     return _with_offsets(tagged, id_col, total_col)
 
 
+def number_copies(df: DataFrame, key: str, out: str = "copy") -> DataFrame:
+    """Add ``out`` = 1, 2, ... for the rows that share ``key``, in any order.
+
+    Each task numbers its own rows and adds those of earlier tasks, so one very
+    frequent key is spread over as many tasks as hold it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = df.withColumn("_part", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = tagged.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_rows"))
+    before = counts.select(key, "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy(key, "_part").orderBy("_part"))
+    numbered = tagged.withColumn("_within", within).join(before, [key, "_part"])
+    return numbered.select(*df.columns, (F.col("_before") + F.col("_within")).alias(out))
+
+
 def number_by_content(df: DataFrame, id_col: str = "id") -> DataFrame:
     """Add distinct ids 1..n that depend on the rows alone, not on files, partitions or cores.
 

@@ -24,6 +24,7 @@ from habitat.functions.cleaning import (
     half_up_mean,
     pad_code,
     rate,
+    sale_postal_code,
     strict_date,
     whole_number,
 )
@@ -35,7 +36,6 @@ from habitat.plans.metrics import (
     crime_rate_by_commune,
     department_commune_means,
     department_sale_mean,
-    sale_prices,
 )
 from habitat.sources.tables import COMMUNE_COLUMNS
 
@@ -63,21 +63,27 @@ def _without_float_suffix(c: str) -> Column:
 # ---------------------------------------------------------------- sales
 
 
-def curated_sales(mutations: DataFrame, run_at: datetime | None = None) -> DataFrame:
-    """One typed row per raw sale line, repeats kept, with ids 1..n."""
-    typed = sale_prices(mutations).select(
+def typed_sales(mutations: DataFrame, *carried: str) -> DataFrame:
+    """One typed row per raw sale line, with any ``carried`` columns as they are; spaces around a price are ignored."""
+    return mutations.select(
         strict_date("date_mutation").alias("mutation_date"),
         "nature_mutation",
-        F.col("price").alias("valeur_fonciere"),
+        decimal_text("valeur_fonciere", PRICE_TYPE, trim=True).alias("valeur_fonciere"),
         _without_float_suffix("no_voie").alias("address"),
-        "postal_code",
+        sale_postal_code("code_postal").alias("postal_code"),
         "commune",
         F.col("code_departement").alias("department_code"),
         F.col("code_commune").alias("commune_code"),
         surface("surface_reelle_bati").alias("surface_reelle_bati"),
         whole_number("nombre_pieces_principales").alias("nombre_pieces"),
         surface("surface_terrain").alias("surface_terrain"),
+        *carried,
     )
+
+
+def curated_sales(mutations: DataFrame, run_at: datetime | None = None) -> DataFrame:
+    """One typed row per raw sale line, repeats kept, with ids 1..n."""
+    typed = typed_sales(mutations)
     numbered = number_by_content(typed)
     return stamp(numbered.select("id", *typed.columns), run_at)
 
@@ -204,9 +210,9 @@ def curated_communes(
 def crime_commune_pairs(crime: DataFrame, communes: DataFrame) -> DataFrame:
     """Each crime row joined to every directory line with its padded INSEE code.
 
-    The directory side is bounded by the number of postal lines of a country,
-    so it is broadcast after a size check; a hot commune code then costs no
-    shuffle skew.
+    The directory side is bounded by the number of postal lines of a country.
+    Spark broadcasts it where it measures it as small, and splits a hot commune
+    code over tasks otherwise.
     """
     lines = communes.select(
         pad_code("code_commune_INSEE").alias("insee5"),
@@ -421,7 +427,8 @@ UNION ALL SELECT num_dep, 'missing_num_dep', all_lines FROM per_code WHERE num_d
 # Sales and schools get ids 1..n in no particular order, so their reference
 # SQL states every other column.
 CURATED_SALES_WITHOUT_IDS_SQL = f"""
-SELECT {R.strict_date('date_mutation')} AS mutation_date, nature_mutation, price AS valeur_fonciere,
+SELECT {R.strict_date('date_mutation')} AS mutation_date, nature_mutation,
+       {R.decimal_text('valeur_fonciere', 'DECIMAL(15,2)', trim=True)} AS valeur_fonciere,
        regexp_replace(no_voie, '\\.0$', '') AS address, postal_code, commune, code_departement AS department_code,
        code_commune AS commune_code,
        {R.decimal_text('surface_reelle_bati', 'DECIMAL(10,2)', comma=False, trim=True)} AS surface_reelle_bati,

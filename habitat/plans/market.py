@@ -217,6 +217,25 @@ def derive_department(communes: DataFrame) -> DataFrame:
     )
 
 
+def implausible_sale_prices(mutations: DataFrame, factor: int = 10) -> DataFrame:
+    """Sale lines priced over ``factor`` times above or below the median of their department and kind of property.
+
+    The median is exact and found without gathering a group in one task; it then
+    joins the lines as one row per group.
+    """
+    groups = ["dept_code", "type_local"]
+    lines = sale_prices(mutations).where(F.col("price").isNotNull())
+    medians = nearest_rank(lines.select(*groups, "price"), groups, "price", {"median_price": 50})
+    medians = medians.select("median_price", *(F.col(g).alias(f"group_{g}") for g in groups))
+    verdict = F.when(F.col("price") * factor < F.col("median_price"), "too_low").when(
+        F.col("price") > F.col("median_price") * factor, "too_high"
+    )
+    same = [F.col(g).eqNullSafe(F.col(f"group_{g}")) for g in groups]
+    return lines.join(medians, same).withColumn("verdict", verdict).where("verdict is not null").select(
+        "date_mutation", "code_postal", "commune", "type_local", "dept_code", "price", "median_price", "verdict"
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _SQL_M2_LINES = f"""(
@@ -359,3 +378,14 @@ FROM (
 ) y
 WINDOW w AS (PARTITION BY dept_code ORDER BY year)
 """
+
+IMPLAUSIBLE_SALE_PRICES_SQL = f"""
+WITH lines AS (SELECT * FROM {R.sales_view()} s WHERE price IS NOT NULL),
+places AS (SELECT dept_code, type_local, price, ROW_NUMBER() OVER (PARTITION BY dept_code, type_local ORDER BY price) AS k,
+                  COUNT(*) OVER (PARTITION BY dept_code, type_local) AS n FROM lines),
+medians AS (SELECT dept_code, type_local, price AS median_price FROM places WHERE k = (n + 1) // 2)
+SELECT date_mutation, code_postal, commune, l.type_local, l.dept_code, price, median_price,
+       CASE WHEN price * 10 < median_price THEN 'too_low' ELSE 'too_high' END AS verdict
+FROM lines l JOIN medians m ON l.dept_code IS NOT DISTINCT FROM m.dept_code AND l.type_local IS NOT DISTINCT FROM m.type_local
+WHERE price * 10 < median_price OR price > median_price * 10
+"""

@@ -7,9 +7,10 @@ import os
 
 import pytest
 from compare import differences
+from pyspark.sql import functions as F
 
 from habitat import jobs
-from habitat.plans import curated
+from habitat.plans import curated, places
 
 PLAN_MODULES = (
     "habitat.plans.metrics",
@@ -52,6 +53,11 @@ def test_numbered_tables_match_apart_from_ids(spark, small_folder, name, sql):
     assert differences(result.drop("id"), small_folder, sql) is None
 
 
+def test_similar_towns_match_all_pairs(spark, small_folder):
+    found = jobs.similar_towns(spark, small_folder).withColumn("distance", F.round("distance", 6))
+    assert differences(found, small_folder, places.SIMILAR_TOWNS_ROUNDED_SQL) is None
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", ["department_overview", "location_details", "curated_communes", "quarantine_bad_sales"])
 def test_key_jobs_match_on_larger_and_dirtier_tables(spark, name, scale):
