@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from habitat.sources.storage import ensure_checkpoint_dir
 
-_FILTER_BITS = 1 << 24
+_FILTER_BITS = 1 << 26
 _BITMAP_BITS = 1 << 15
 _PIECE = 1 << 14
 _FIRST_SUMS = 64
@@ -37,7 +37,7 @@ def shard_count(spark: SparkSession, total: int | None, size: int) -> int:
 
 
 def hash_bitmap(keys: DataFrame, hashed: Column) -> np.ndarray:
-    """A bitmap, of a fixed size of 2 MB, in which ``may_contain`` finds the 64-bit hashes of all ``keys``."""
+    """A bitmap, of a fixed size of 8 MB, in which ``may_contain`` finds the 64-bit hashes of all ``keys``."""
     slot = F.pmod(hashed, F.lit(_FILTER_BITS))
     maps = keys.select((slot / _BITMAP_BITS).cast("int").alias("part"), (slot % _BITMAP_BITS).alias("bit"))
     parts = maps.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect()
@@ -53,18 +53,23 @@ def may_contain(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return bitmap[places >> 3] >> (places & 7).astype(np.uint8) & 1 == 1
 
 
-def likely_among(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
-    """``rows`` whose ``name`` may occur in ``keys``; every row whose does is kept.
-
-    This spares a later join from shuffling most rows without a partner.
-    """
-    shipped = rows.sparkSession.sparkContext.broadcast(hash_bitmap(keys, F.xxhash64(name)))
+def maybe_among(keys: DataFrame, name: str) -> Column:
+    """Whether the value of column ``name`` may occur in ``keys``; true for all that do."""
+    shipped = keys.sparkSession.sparkContext.broadcast(hash_bitmap(keys, F.xxhash64(name)))
 
     @F.arrow_udf("boolean")
     def found(hashes: pa.Array) -> pa.Array:
         return pa.array(may_contain(shipped.value, hashes.to_numpy()))
 
-    return rows.where(found(F.xxhash64(name)))
+    return found(F.xxhash64(name))
+
+
+def likely_among(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """``rows`` whose ``name`` may occur in ``keys``; every row whose does is kept.
+
+    This spares a later join from shuffling most rows without a partner.
+    """
+    return rows.where(maybe_among(keys, name))
 
 
 def summed_over_tasks(rows: DataFrame, table_of: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from habitat.llm.frames import fresh_prefix, hash_bitmap, likely_among, materialized, may_contain
+from habitat.llm.frames import fresh_prefix, hash_bitmap, likely_among, materialized, may_contain, maybe_among
 from habitat.llm.words import mixed, not_white, sequence_hashes, split_words, text_runs
 from habitat.operators.components import connected_components
 
@@ -422,6 +422,11 @@ def one_per_group(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     tag = fresh_prefix(documents)
     named = documents.where(F.col(id_col).isNotNull()).withColumn(tag, F.struct(id_col, F.xxhash64(text_col)))
     groups = similar_groups(named, tag, text_col, **options)
-    chosen = groups.where(F.col(tag) == F.col("component_id")).select(tag).distinct()
-    kept = named.join(chosen, tag, "left_semi").dropDuplicates([tag]).drop(tag)
+    rows = groups.groupBy(tag).agg(F.count(F.lit(1)).alias("rows"), F.min("component_id").alias("component"))
+    stays = F.col(tag) == F.col("component")
+    # Most documents stay and are alone with their id; only the others need a join, which moves their texts.
+    others = materialized(rows.where(~stays | (F.col("rows") > 1)).select(tag, stays.alias(tag + "stays")))
+    doubtful = maybe_among(others, tag)
+    joined = named.where(doubtful).join(others, tag, "left").where(F.coalesce(tag + "stays", F.lit(True)))
+    kept = named.where(~doubtful).unionByName(joined.drop(tag + "stays").dropDuplicates([tag])).drop(tag)
     return kept.unionByName(documents.where(F.col(id_col).isNull()))
