@@ -139,12 +139,19 @@ def block_lists(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> pa.Lis
     return pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate(found)[order].view(np.int64)))
 
 
-def _index_lists(documents: DataFrame, length: int, percent: int, among: DataFrame | None = None) -> DataFrame:
-    """(``set``, ``list``) of each set and index list; only of lists that may be ``among`` those given."""
-    wanted = None if among is None else documents.sparkSession.sparkContext.broadcast(hash_bitmap(among, F.col("list")))
+def _index_lists(documents: DataFrame, firsts: np.ndarray, length: int, percent: int, among: DataFrame | None = None) -> DataFrame:
+    """(``set``, ``list``) of each set and index list; only of lists that may be ``among`` those given.
+
+    Copies of a text are in the same lists, so documents that the bitmap of
+    ``firsts`` rules out are passed over.
+    """
+    context = documents.sparkSession.sparkContext
+    read = context.broadcast(firsts)
+    wanted = None if among is None else context.broadcast(hash_bitmap(among, F.col("list")))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(may_contain(read.value, batch.column("doc").to_numpy())))
             for _, offsets, data in text_runs(batch.column("text")):
                 hashes, bounds = shingle_sets(offsets, data, length)
                 lists = block_lists(hashes, bounds, percent)
@@ -155,7 +162,7 @@ def _index_lists(documents: DataFrame, length: int, percent: int, among: DataFra
                     lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[kept]))
                 yield pa.RecordBatch.from_arrays([pa.array(set_ids(hashes, bounds)), lists], ["set", "lists"])
 
-    found = documents.select("text").mapInArrow(scan, "set bigint, lists array<bigint>")
+    found = documents.select(F.xxhash64("doc").alias("doc"), "text").mapInArrow(scan, "set bigint, lists array<bigint>")
     return found.select("set", F.explode("lists").alias("list"))
 
 
@@ -374,10 +381,13 @@ def similar_groups(
     profiles = materialized(_profiles(texts, shingle_words))
     firsts = profiles.where("size > 0").groupBy("set").agg(F.min("doc").alias("doc"))
 
-    listed = _index_lists(texts, shingle_words, min_percent)
+    # Most lists have one set. They are sorted out by bare counts before any sets are moved.
+    single = hash_bitmap(firsts, F.xxhash64("doc"))
+    counts = _index_lists(texts, single, shingle_words, min_percent).groupBy("list").agg(F.count("list").alias("sets"))
+    several = materialized(counts.where("sets > 1").select("list"))
+    listed = materialized(_index_lists(texts, single, shingle_words, min_percent, several))
     leaders = listed.groupBy("list").agg(F.min("set").alias("leader"), F.max("set").alias("last")).where("leader < last")
-    leaders = materialized(leaders.select("list", "leader"))
-    met = _index_lists(texts, shingle_words, min_percent, leaders).join(leaders, "list").select("leader", "set").distinct()
+    met = listed.join(leaders.select("list", "leader"), "list").select("leader", "set").distinct()
     met = _with_members(materialized(met.withColumnRenamed("leader", "family")))
 
     possible = _possible_families(met.where(F.col("members") <= SMALL_FAMILY), profiles, firsts, min_percent)
