@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 
 # Words and fragments up to this length are remembered, so many of each at most.
 _MAX_REMEMBERED = 64
-_MAX_ENTRIES = 500_000
+_MAX_ENTRIES = 200_000
 # Texts decoded at a time.
 _ROWS = 256
 
@@ -55,7 +55,7 @@ class WordVocabulary:
         self._read_merges(model["merges"], ids)
         self._read_text_rules(described)
         self.known_words: dict[bytes, bytes] = {}
-        self.known_fragments: dict[str, list[int]] = {}
+        self.known_fragments: dict[str, bytes] = {}
 
     def _read_merges(self, merges: list, ids: dict[str, int]) -> None:
         """Ranks and results of the merges, and the pairs of bytes that stand side by side inside tokens."""
@@ -84,29 +84,29 @@ class WordVocabulary:
 
     def _encode_word(self, word: bytes) -> bytes:
         """Ids of a text without ASCII white space."""
-        out = array("i")
+        out = []
         for piece in self.added_pattern.split(word.decode()):
             if piece in self.added:
-                out.append(self.added[piece])
+                out.append(array("i", [self.added[piece]]).tobytes())
                 continue
             for part in self._split(piece):
                 # A word that is one fragment is known by the same name as that fragment.
-                out.extend(self.known_fragments.get(part + self.suffix) or self._encode_fragments(part))
-        found = out.tobytes()
+                out.append(self.known_fragments.get(part + self.suffix) or self._encode_fragments(part))
+        found = b"".join(out)
         if len(word) <= _MAX_REMEMBERED:
             _remember(self.known_words, word, found)
         return found
 
-    def _encode_fragments(self, word: str) -> list[int]:
+    def _encode_fragments(self, word: str) -> bytes:
         out = []
         for fragment in self._fragments(word):
             ids = self.known_fragments.get(fragment)
             if ids is None:
-                ids = self._merge(fragment)
+                ids = array("i", self._merge(fragment)).tobytes()
                 if len(fragment) <= _MAX_REMEMBERED:
                     _remember(self.known_fragments, fragment, ids)
-            out += ids
-        return out
+            out.append(ids)
+        return b"".join(out)
 
     def _split(self, text: str) -> list[str]:
         """Words of a text, one character for each of their bytes."""
@@ -157,7 +157,7 @@ class WordVocabulary:
         return [i for i in ids if i >= 0]
 
 
-def _remember(known: dict, key: bytes | str, value: bytes | list[int]) -> None:
+def _remember(known: dict, key: bytes | str, value: bytes) -> None:
     if len(known) >= _MAX_ENTRIES:
         known.clear()
     known[key] = value
