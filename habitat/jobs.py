@@ -18,6 +18,7 @@ from habitat.plans import crime as crime_plans
 from habitat.plans import (
     curated,
     estimate,
+    homes,
     market,
     metrics,
     overview,
@@ -450,6 +451,20 @@ def profile_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return replace_table(failing, job_folder(spark, "quarantine", "city_profiles"))
 
 
+def home_affordability(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return homes.home_affordability(raw.city_profiles, raw.mutations)
+
+
+def home_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    return homes.home_price_index(_raw(spark, folder).mutations)
+
+
+def nearest_schools(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return places.nearest_schools(raw.communes, raw.schools)
+
+
 def sale_price_estimate(spark: SparkSession, folder: str) -> DataFrame:
     return estimate.sale_price_estimate(_raw(spark, folder).mutations)
 
@@ -483,6 +498,11 @@ def publish_profiles(spark: SparkSession, folder: str, target: str | None = None
     return publish.publish_profiles(spark, _raw(spark, folder).city_profiles, destination)
 
 
+def publish_crime_documents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    raw = _raw(spark, folder)
+    return publish.publish_crime_documents(raw.crime_counts, raw.communes, target or job_folder(spark, "collections", "crime"))
+
+
 def append_sales_batch(
     spark: SparkSession, folder: str, table: str | None = None, run_at: datetime | None = None
 ) -> DataFrame:

@@ -116,14 +116,10 @@ LOCATION_COLUMNS = (
 )
 
 
-def location_indicators(
-    communes: DataFrame,
-    mutations: DataFrame,
-    crime: DataFrame,
-    schools: DataFrame,
-    postal_totals: DataFrame | None = None,
+def postal_indicators(
+    communes: DataFrame, mutations: DataFrame, crime: DataFrame, postal_totals: DataFrame | None = None
 ) -> DataFrame:
-    """One row per padded postal code of the directory with its name, coordinates and indicators."""
+    """One row per padded postal code of the directory with its name, price, crime rate and coordinates."""
     lines = commune_indicators(communes, mutations, crime, postal_totals)
     first = F.min(
         F.struct(
@@ -135,7 +131,7 @@ def location_indicators(
             "lon",
         )
     )
-    places = (
+    return (
         lines.where(F.col("postal5").isNotNull())
         .groupBy(F.col("postal5").alias("code_postal"))
         .agg(first.alias("f"))
@@ -148,6 +144,17 @@ def location_indicators(
             F.col("f.lon").alias("longitude"),
         )
     )
+
+
+def location_indicators(
+    communes: DataFrame,
+    mutations: DataFrame,
+    crime: DataFrame,
+    schools: DataFrame,
+    postal_totals: DataFrame | None = None,
+) -> DataFrame:
+    """One row per padded postal code of the directory with its name, coordinates and indicators."""
+    places = postal_indicators(communes, mutations, crime, postal_totals)
     school_counts = (
         schools.select(pad_code("code_postal").alias("_p"))
         .where(F.col("_p").isNotNull())

@@ -1,4 +1,4 @@
-"""Places among each other: prices nearby, similar towns, map tiles, and which commune a town is.
+"""Places among each other: prices nearby, similar towns, nearest schools, map tiles, and which commune a town is.
 
 Searches for neighbours go through cells of a grid, so a place only ever meets
 the places of the cells around it, never all others.
@@ -140,6 +140,58 @@ def similar_towns(indicators: DataFrame, k: int = 5) -> DataFrame:
         side *= 2
 
 
+# ---------------------------------------------------------------- nearest schools
+
+SCHOOL_TYPES = ("Ecole", "Collège", "Lycée")
+CLOSED = "FERME"
+
+
+def _on_globe(places: DataFrame) -> DataFrame:
+    """Places with their point on a globe of radius 1, where near points have near coordinates at the poles too."""
+    lat, lon = F.radians("lat"), F.radians("lon")
+    return places.withColumns({"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)})
+
+
+def nearest_schools(communes: DataFrame, schools: DataFrame, types: tuple[str, ...] = SCHOOL_TYPES) -> DataFrame:
+    """The nearest place with an open school of each type, for every postal code with coordinates.
+
+    A place with such a school is its own nearest. The others look in the cells
+    around their own, cubes that the globe's surface passes through. Every place
+    within the side of a cube lies there, so a nearer find is final; who has
+    none looks again in cubes twice as large. Distances count to the metre, and
+    of equally near places the smallest postal code is taken.
+    """
+    ensure_checkpoint_dir(communes.sparkSession)
+    places = _on_globe(postal_places(communes)).checkpoint()
+    open_schools = schools.where(F.col("type_etablissement").isin(*types) & ~F.col("etat").eqNullSafe(CLOSED))
+    counts = open_schools.groupBy("type_etablissement", pad_code("code_postal").alias("code_postal")).agg(F.count(F.lit(1)).alias("schools"))
+    names = {"code_postal": "nearest_postal", "lat": "near_lat", "lon": "near_lon", "x": "near_x", "y": "near_y", "z": "near_z"}
+    sites = counts.join(places, "code_postal").withColumnsRenamed(names).checkpoint()
+    present = [r[0] for r in sites.select("type_etablissement").distinct().collect()]
+    asking = places.withColumn("type_etablissement", F.explode(F.array(*map(F.lit, present)).cast("array<string>")))
+    own = sites.withColumnRenamed("nearest_postal", "code_postal").select("code_postal", "type_etablissement", "schools")
+    found = own.select("code_postal", "type_etablissement", F.col("code_postal").alias("nearest_postal"), F.lit(0.0).alias("distance_km"), "schools")
+    searching = asking.join(own, ["code_postal", "type_etablissement"], "left_anti").checkpoint()
+    side = 1 / 512
+    while not searching.isEmpty():
+        around = searching
+        for axis in "xyz":
+            cell = F.floor(F.col(axis) / side)
+            around = around.withColumn(f"cell_{axis}", F.explode(F.sequence(cell - 1, cell + 1)))
+        there = sites.withColumns({f"cell_{axis}": F.floor(F.col(f"near_{axis}") / side) for axis in "xyz"})
+        apart = great_circle_km(F.col("lat"), F.col("lon"), F.col("near_lat"), F.col("near_lon"))
+        met = around.join(there, ["type_etablissement", *(f"cell_{axis}" for axis in "xyz")]).withColumn("distance_km", apart)
+        nearest = met.groupBy("code_postal", "type_etablissement").agg(
+            F.min(F.struct(F.round("distance_km", 3), "nearest_postal", "distance_km", "schools")).alias("n")
+        )
+        # The globe fits into cubes of side 2, so nothing is further than that.
+        final = nearest.where((F.col("n.distance_km") + 0.002 < EARTH_RADIUS_KM * side) | F.lit(side >= 2)).checkpoint()
+        found = found.unionByName(final.select("code_postal", "type_etablissement", "n.nearest_postal", "n.distance_km", "n.schools"))
+        searching = searching.join(final, ["code_postal", "type_etablissement"], "left_anti").checkpoint()
+        side *= 2
+    return found
+
+
 # ---------------------------------------------------------------- map tiles
 
 
@@ -294,3 +346,17 @@ SELECT code_postal, CAST(position AS INTEGER) AS position, similar_postal, round
   SELECT *, ROW_NUMBER() OVER (PARTITION BY code_postal ORDER BY round(distance, 9), similar_postal) AS position FROM pairs) x
 WHERE position <= 5
 """
+
+NEAREST_SCHOOLS_ROUNDED_SQL = f"""
+WITH places AS (SELECT code_postal, radians(CAST(latitude AS DOUBLE)) AS f, radians(CAST(longitude AS DOUBLE)) AS l
+                FROM {_PLACES} p WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+sites AS (SELECT type_etablissement, p.code_postal AS nearest_postal, f, l, COUNT(*) AS schools
+          FROM schools s JOIN places p ON {R.pad('s.code_postal')} = p.code_postal
+          WHERE type_etablissement IN ('Ecole', 'Collège', 'Lycée') AND etat IS DISTINCT FROM 'FERME' GROUP BY ALL),
+pairs AS (SELECT a.code_postal, type_etablissement, nearest_postal, schools, a.code_postal <> nearest_postal AS other,
+                 2 * 6371 * asin(sqrt(least(1, sin((b.f - a.f) / 2) ** 2 + cos(a.f) * cos(b.f) * sin((b.l - a.l) / 2) ** 2))) AS km
+          FROM places a, sites b)
+SELECT code_postal, type_etablissement, nearest_postal, round(km, 6) AS distance_km, schools FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY code_postal, type_etablissement ORDER BY round(km, 3), other, nearest_postal) AS k FROM pairs) x
+WHERE k = 1
+"""

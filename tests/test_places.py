@@ -75,3 +75,28 @@ def test_names_match_whatever_their_spelling(spark):
         ("ratings", 4): ("75001", None, 2, 0), ("ratings", 5): (None, None, 0, 0), ("ratings", 6): (None, None, 0, 0),
         ("profiles", 1): (None, None, 0, 0),
     }
+
+
+def test_nearest_schools_on_both_sides_of_the_date_line(spark):
+    pick = random.Random(5)
+    points = [(48 + pick.uniform(-3, 3), pick.uniform(-4, 7)) for _ in range(120)]
+    points += [(-17 + pick.uniform(-1, 1), (179.5 + pick.uniform(-2, 2) + 180) % 360 - 180) for _ in range(20)] + [(89.9, 0), (89.9, 180)]
+    # Pairs of equal places, so that distances tie.
+    rows = [(f"{i:05}", round(lat, 5), round(lon, 5)) for i, (lat, lon) in enumerate(points + points[:30])]
+    communes = [{"code_postal": c, "code_commune_INSEE": c, "latitude": str(lat), "longitude": str(lon)} for c, lat, lon in rows]
+    communes.append({"code_postal": "99999", "code_commune_INSEE": "99999"})
+    held = {"Ecole": {c: pick.randrange(1, 4) for c, *_ in pick.sample(rows, 60)}, "Collège": {"00007": 1, "00127": 2}, "Lycée": {}}
+    schools = [{"type_etablissement": t, "code_postal": c.lstrip("0") or "0"} for t, own in held.items() for c, n in own.items() for _ in range(n)]
+    schools += [{"type_etablissement": "Collège", "code_postal": "00050", "etat": "FERME"}, {"type_etablissement": "Autre", "code_postal": "00050"},
+                {"type_etablissement": "Lycée", "code_postal": "99999", "etat": "OUVERT"}, {"type_etablissement": "Lycée"}]
+    place = {r[0]: r for r in rows}
+    expected = {}
+    for kind, own in held.items():
+        for a in rows if own else []:
+            _, _, near = min((round(apart_km(a, place[c]), 3), c != a[0], c) for c in own)
+            expected[a[0], kind] = (near, own[near])
+    found = places.nearest_schools(B.communes(spark, communes), B.schools(spark, schools)).collect()
+    assert len(found) == len(expected)
+    assert {(r["code_postal"], r["type_etablissement"]): (r["nearest_postal"], r["schools"]) for r in found} == expected
+    assert all(abs(r["distance_km"] - apart_km(place[r["code_postal"]], place[r["nearest_postal"]])) < 1e-6 for r in found)
+    assert places.nearest_schools(B.communes(spark, communes), B.schools(spark, [])).count() == 0

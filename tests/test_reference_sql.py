@@ -25,6 +25,7 @@ PLAN_MODULES = (
     "habitat.streaming.sales",
     "habitat.plans.publish",
     "habitat.plans.places",
+    "habitat.plans.homes",
 )
 
 
@@ -58,6 +59,11 @@ def test_similar_towns_match_all_pairs(spark, small_folder):
     assert differences(found, small_folder, places.SIMILAR_TOWNS_ROUNDED_SQL) is None
 
 
+def test_nearest_schools_match_all_pairs(spark, small_folder):
+    found = jobs.nearest_schools(spark, small_folder).withColumn("distance_km", F.round("distance_km", 6))
+    assert differences(found, small_folder, places.NEAREST_SCHOOLS_ROUNDED_SQL) is None
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", ["department_overview", "location_details", "curated_communes", "quarantine_bad_sales"])
 def test_key_jobs_match_on_larger_and_dirtier_tables(spark, name, scale):
