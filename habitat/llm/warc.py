@@ -31,9 +31,11 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from habitat.llm.frames import materialized
+from habitat.llm.frames import materialized, shard_count
 
 BLOCK_LINES = 1000
+# So many bytes of archives are read by one task.
+READ_BYTES = 1 << 26
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -160,11 +162,11 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
 def write_index(lines: DataFrame, folder: str, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Write sorted lines in compressed blocks, each index file with its block directory behind them.
 
-    Returns a row per index file: its first and last key and where its directory lies.
+    Returns a row per index file: its first and last key, where its directory lies, and the bytes of its captures.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out, directory, block, last = None, [], [], None
+        out, directory, block, last, captured = None, [], [], None, 0
 
         def end_block() -> None:
             offset, length = out.add(zlib.compress("\n".join(block).encode()))
@@ -175,6 +177,7 @@ def write_index(lines: DataFrame, folder: str, block_lines: int = BLOCK_LINES) -
                 out = out or _Output(folder, ".cdx")
                 block.append(f"{row['key']} {row['file']} {row['offset']} {row['length']}")
                 last = row["key"]
+                captured += row["length"]
                 if len(block) == block_lines:
                     end_block()
                     block = []
@@ -183,11 +186,13 @@ def write_index(lines: DataFrame, folder: str, block_lines: int = BLOCK_LINES) -
                 end_block()
             offset, length = out.add(zlib.compress(json.dumps(directory).encode()))
             out.stream.close()
-            row = ([directory[0][0]], [last], [out.name], [offset], [length])
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in row], ["first", "last", "file", "offset", "length"])
+            row = ([directory[0][0]], [last], [out.name], [offset], [length], [captured])
+            names = ["first", "last", "file", "offset", "length", "captured"]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in row], names)
 
     ordered = lines.repartitionByRange("key").sortWithinPartitions("key", "file", "offset")
-    return materialized(ordered.mapInArrow(write, "first string, last string, file string, offset bigint, length bigint"))
+    schema = "first string, last string, file string, offset bigint, length bigint, captured bigint"
+    return materialized(ordered.mapInArrow(write, schema))
 
 
 class IndexFile:
@@ -237,7 +242,7 @@ def read_captures(wanted: DataFrame, index: DataFrame, folder: str, payloads: bo
             rows = []
             for n, key in zip(batch.column("number").to_pylist(), batch.column("key").to_pylist()):
                 if n != number:
-                    number, opened = n, IndexFile(folder, *shipped.value[n][2:])
+                    number, opened = n, IndexFile(folder, *shipped.value[n][2:5])
                 for name, offset, length in opened.find(key):
                     fields, payload = read_record(gzip.decompress(_read(folder, name, offset, length)))
                     kind = fields["WARC-Type"]
@@ -253,7 +258,9 @@ def read_captures(wanted: DataFrame, index: DataFrame, folder: str, payloads: bo
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     requests = wanted.select("page_id", "url").mapInArrow(keys, "number int, key string").distinct()
-    spread = requests.repartitionByRange("number", "key").sortWithinPartitions("number", "key")
+    # Requests are small but the records behind them are not, so the archives decide the number of tasks.
+    tasks = shard_count(wanted.sparkSession, sum(f[5] for f in files), READ_BYTES)
+    spread = requests.repartitionByRange(tasks, "number", "key").sortWithinPartitions("number", "key")
     return spread.mapInArrow(read, _CAPTURE)
 
 
