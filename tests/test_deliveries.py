@@ -77,3 +77,9 @@ def test_copies_of_a_frequent_key_are_numbered_across_tasks(spark):
     found = number_copies(rows, "key").groupBy("key").agg(F.sort_array(F.collect_list("copy")).alias("copies")).collect()
     assert all(r["copies"] == list(range(1, len(r["copies"]) + 1)) for r in found)
     assert sum(len(r["copies"]) for r in found) == 1000
+
+
+def test_numbering_copies_broadcasts_no_table(spark):
+    found = number_copies(spark.range(100).withColumn("key", F.col("id") % 50), "key")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
