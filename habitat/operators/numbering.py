@@ -18,6 +18,11 @@ from habitat.sources.storage import ensure_checkpoint_dir
 # monotonically_increasing_id keeps the partition index above bit 33.
 _PARTITION_SHIFT = 33
 
+# Rows that one task sorts when a table is numbered by its content.
+ROWS_PER_TASK = 1_000_000
+_HASH_BITS = 64
+_RANGE_BITS = 16
+
 
 def _with_offsets(tagged: DataFrame, id_col: str, total_col: str | None) -> DataFrame:
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
@@ -77,6 +82,19 @@ def number_by_content(df: DataFrame, id_col: str = "id") -> DataFrame:
     """Add distinct ids 1..n that depend on the rows alone, not on files, partitions or cores.
 
     Rows are ordered by a hash of all columns, then by the columns, so only
-    equal rows can swap their ids.
+    equal rows can swap their ids. Hashes are spread evenly, so each of many equal
+    ranges of them is sorted by itself and begins after the rows counted in those
+    before it. The number of tasks grows with the rows.
     """
-    return number_in_order(df, [F.xxhash64(*df.columns), *map(F.col, df.columns)], id_col)
+    ensure_checkpoint_dir(df.sparkSession)
+    content = F.xxhash64(*df.columns)
+    span = F.shiftright(content, _HASH_BITS - _RANGE_BITS)
+    counts = df.groupBy(span.alias("_range")).agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
+    total = counts.agg(F.sum("_rows")).first()[0] or 0
+    tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // ROWS_PER_TASK))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy("_hash", *df.columns))
+    ranged = df.withColumns({"_hash": content, "_range": span}).repartition(tasks, "_range")
+    numbered = ranged.withColumn("_place", place).join(F.broadcast(starts), "_range")
+    return numbered.select(*df.columns, (F.col("_start") + F.col("_place")).alias(id_col))

@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from habitat.operators import components
+from habitat.operators import components, numbering
 from habitat.operators.components import bipartite_components
 from habitat.operators.numbering import number_by_content, number_in_order
 from habitat.operators.percentiles import nearest_rank
@@ -89,3 +89,10 @@ def test_content_ids_do_not_depend_on_partitions(spark):
     df = spark.createDataFrame([(i % 7, str(i % 11)) for i in range(200)], "a int, b string")
     numbered = [sorted(map(tuple, number_by_content(df.repartition(n)).collect())) for n in (1, 5)]
     assert numbered[0] == numbered[1]
+
+
+def test_numbering_by_content_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "ROWS_PER_TASK", 10)
+    found = number_by_content(spark.range(3000).withColumnRenamed("id", "x"))
+    assert found.rdd.getNumPartitions() == 300
+    assert sorted(r["id"] for r in found.collect()) == list(range(1, 3001))
