@@ -125,7 +125,6 @@ def streaming_sale_quarantine(
     checked = validated_sales(sale_stream(spark, source, files_per_batch), communes)
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         batch.where(F.size("reasons") > 0).select(*QUARANTINE_COLUMNS, "reasons").write.mode("overwrite").parquet(
             f"{output}/quarantine/batch={batch_id}"
         )
@@ -133,7 +132,6 @@ def streaming_sale_quarantine(
         passing.withColumn("id", F.col("id") + F.lit(batch_id).cast("long") * (1 << 40)).write.mode(
             "overwrite"
         ).parquet(f"{output}/curated/batch={batch_id}")
-        batch.unpersist()
 
     writer = checked.writeStream.outputMode("append").foreachBatch(route)
     query = _run(writer, checkpoint, available_now)
