@@ -31,9 +31,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from habitat.llm.frames import fresh_prefix, hash_bitmap, likely_among, materialized, may_contain, maybe_among
+from habitat.llm.frames import fresh_prefix, materialized
 from habitat.llm.words import mixed, not_white, sequence_hashes, split_words, text_runs
 from habitat.operators.components import connected_components
+from habitat.operators.membership import hash_bitmap, likely_among, may_contain, maybe_among
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from habitat.functions import reference_sql as R
 from habitat.functions.cleaning import department_of, pad_code, strict_date, whole_number
 from habitat.operators.components import bipartite_components
+from habitat.operators.membership import maybe_repeated
 from habitat.plans.metrics import sale_prices
 from habitat.plans.overview import LOCATION_DETAILS_SQL
 from habitat.plans.ranking import rating_documents
@@ -62,7 +63,8 @@ def accepted_sales(mutations: DataFrame, communes: DataFrame) -> DataFrame:
 
 def duplicate_sale_lines(mutations: DataFrame) -> DataFrame:
     """Sale lines repeated with every column identical, and their number of copies."""
-    return mutations.groupBy(*SALE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    lines = mutations.select(*SALE_COLUMNS)
+    return lines.where(maybe_repeated(lines)).groupBy(*SALE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def unmatched_sale_postal_codes(mutations: DataFrame, communes: DataFrame) -> DataFrame:

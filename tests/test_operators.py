@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from habitat.operators import components, numbering
 from habitat.operators.components import bipartite_components
+from habitat.operators.membership import maybe_repeated
 from habitat.operators.numbering import number_by_content, number_in_order
 from habitat.operators.percentiles import nearest_rank
 
@@ -96,3 +97,10 @@ def test_numbering_by_content_takes_more_tasks_for_more_rows(spark, monkeypatch)
     found = number_by_content(spark.range(3000).withColumnRenamed("id", "x"))
     assert found.rdd.getNumPartitions() == 300
     assert sorted(r["id"] for r in found.collect()) == list(range(1, 3001))
+
+
+def test_only_repeated_rows_are_taken_for_repeated(spark):
+    row = (F.col("id") % 900).alias("a"), F.when(F.col("id") % 900 > 4, "x").alias("b")
+    rows = spark.range(905).select(*row)
+    found = [r["a"] for r in rows.where(maybe_repeated(rows)).collect()]
+    assert sorted(found) == [0, 0, 1, 1, 2, 2, 3, 3, 4, 4]
