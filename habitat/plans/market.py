@@ -22,6 +22,7 @@ from habitat.functions.cleaning import (
     strict_date,
     whole_number,
 )
+from habitat.operators.membership import maybe_repeated
 from habitat.operators.percentiles import nearest_rank
 from habitat.plans.metrics import sale_prices
 from habitat.plans.profiles import chosen_profiles
@@ -83,10 +84,13 @@ TRANSFER_KEYS = ("date_mutation", "nature_mutation", "valeur_fonciere", "code_de
 def distinct_mutations(mutations: DataFrame) -> DataFrame:
     """Property transfers rebuilt from de-duplicated sale lines.
 
-    Exact repeats collapse before the first shuffle, and lines are partly
-    summed before the second, so a very frequent transfer reaches no task whole.
+    Only lines that may be repeated are shuffled to drop their copies. All are
+    partly summed before the next shuffle, so a very frequent transfer reaches no
+    task whole.
     """
-    lines = mutations.select(*SALE_COLUMNS).distinct()
+    lines = mutations.select(*SALE_COLUMNS)
+    repeated = maybe_repeated(lines)
+    lines = lines.where(~repeated).unionByName(lines.where(repeated).distinct())
     built = decimal_text("surface_reelle_bati", "decimal(10,2)", comma=False, trim=True)
     land = decimal_text("surface_terrain", "decimal(10,2)", comma=False, trim=True)
     transfers = lines.groupBy(*TRANSFER_KEYS).agg(
