@@ -130,7 +130,7 @@ def similar_towns(indicators: DataFrame, k: int = 5) -> DataFrame:
         there = others.withColumns({f"cell_{c}": F.floor(F.col(f"other_{c}") / side) for c in FIGURES})
         met = around.join(there, [f"cell_{c}" for c in FIGURES]).where("code_postal != similar_postal")
         found = ranked_within(met.select("code_postal", "similar_postal", apart.alias("distance")), ["code_postal"], order, k)
-        found = found.checkpoint()
+        found = found.select("code_postal", "position", "similar_postal", "distance").checkpoint()
         if side > extent:
             return found if answers is None else answers.unionByName(found)
         final = found.where((F.col("position") == k) & (F.col("distance") < side - 1e-8)).select("code_postal")
