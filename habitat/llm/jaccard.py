@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from habitat.llm.frames import fresh_prefix, materialized
+from habitat.llm.frames import fresh_prefix, materialized, shard_count
 from habitat.llm.words import mixed, not_white, sequence_hashes, split_words, text_runs
 from habitat.operators.components import connected_components
 from habitat.operators.membership import hash_bitmap, likely_among, may_contain, maybe_among
@@ -44,6 +44,8 @@ SMALL_FAMILY = 256
 
 _BLOCK_ITEMS = 1 << 14
 _CLASS_GROWTH = 1.25
+_BUCKET_BYTES = 8 << 20
+_PACKED_LISTS = 1 << 20
 
 
 def shingle_sets(offsets: np.ndarray, data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +142,53 @@ def block_lists(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> pa.Lis
     return pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate(found)[order].view(np.int64)))
 
 
-def _index_lists(documents: DataFrame, firsts: np.ndarray, length: int, percent: int, among: DataFrame | None = None) -> DataFrame:
+def _packed_by_bucket(lists: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """The second half of each list's hash, packed by ``bucket``, which its first half tells; at most two of each list."""
+    lists = np.sort(lists.view(np.uint64))
+    several = np.ones(len(lists), bool)
+    several[2:] = lists[2:] != lists[:-2]
+    lists = lists[several]
+    bounds = np.searchsorted((lists >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
+    full, halves = np.flatnonzero(np.diff(bounds)), lists.astype(np.uint32)
+    packed = [halves[bounds[b] : bounds[b + 1]].tobytes() for b in full]
+    return pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array(packed, pa.binary())], ["bucket", "halves"])
+
+
+def _repeated(bucket: pa.Table) -> pa.Table:
+    """What occurs more than once in a bucket."""
+    halves = np.sort(np.frombuffer(b"".join(bucket.column("halves").to_pylist()), np.uint32))
+    return pa.table({"list": np.unique(halves[1:][halves[1:] == halves[:-1]]).astype(np.int64)})
+
+
+def _lists_of_several(documents: DataFrame, firsts: np.ndarray, length: int, percent: int) -> DataFrame:
+    """(``list``) with the second half of the hash of every index list that has several sets.
+
+    Nearly all lists have one set, and there are about as many as shingles. So
+    they travel as packed halves of hashes, not as rows. A list that is taken
+    for another's copy does no harm: it is looked at again with its sets.
+    """
+    read = documents.sparkSession.sparkContext.broadcast(firsts)
+    total = documents.agg(F.sum(F.octet_length("text"))).first()[0]
+    buckets = shard_count(documents.sparkSession, total, _BUCKET_BYTES)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            batch = batch.filter(pa.array(may_contain(read.value, batch.column("doc").to_numpy())))
+            for _, offsets, data in text_runs(batch.column("text")):
+                held.append(block_lists(*shingle_sets(offsets, data, length), percent).values.to_numpy())
+                size += len(held[-1])
+                if size >= _PACKED_LISTS:
+                    yield _packed_by_bucket(np.concatenate(held), buckets)
+                    held, size = [], 0
+        if size:
+            yield _packed_by_bucket(np.concatenate(held), buckets)
+
+    found = documents.select(F.xxhash64("doc").alias("doc"), "text").mapInArrow(scan, "bucket int, halves binary")
+    return found.groupBy("bucket").applyInArrow(_repeated, "list bigint")
+
+
+def _index_lists(documents: DataFrame, firsts: np.ndarray, length: int, percent: int, among: DataFrame) -> DataFrame:
     """(``set``, ``list``) of each set and index list; only of lists that may be ``among`` those given.
 
     Copies of a text are in the same lists, so documents that the bitmap of
@@ -148,7 +196,7 @@ def _index_lists(documents: DataFrame, firsts: np.ndarray, length: int, percent:
     """
     context = documents.sparkSession.sparkContext
     read = context.broadcast(firsts)
-    wanted = None if among is None else context.broadcast(hash_bitmap(among, F.col("list")))
+    wanted = context.broadcast(hash_bitmap(among, F.col("list"), among.count()))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,11 +204,10 @@ def _index_lists(documents: DataFrame, firsts: np.ndarray, length: int, percent:
             for _, offsets, data in text_runs(batch.column("text")):
                 hashes, bounds = shingle_sets(offsets, data, length)
                 lists = block_lists(hashes, bounds, percent)
-                if wanted:
-                    values = lists.values.to_numpy()
-                    kept = may_contain(wanted.value, values)
-                    ends = np.append(0, np.cumsum(kept))[lists.offsets.to_numpy()]
-                    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[kept]))
+                values = lists.values.to_numpy()
+                kept = may_contain(wanted.value, values)
+                ends = np.append(0, np.cumsum(kept))[lists.offsets.to_numpy()]
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[kept]))
                 yield pa.RecordBatch.from_arrays([pa.array(set_ids(hashes, bounds)), lists], ["set", "lists"])
 
     found = documents.select(F.xxhash64("doc").alias("doc"), "text").mapInArrow(scan, "set bigint, lists array<bigint>")
@@ -382,10 +429,9 @@ def similar_groups(
     profiles = materialized(_profiles(texts, shingle_words))
     firsts = profiles.where("size > 0").groupBy("set").agg(F.min("doc").alias("doc"))
 
-    # Most lists have one set. They are sorted out by bare counts before any sets are moved.
+    # Most lists have one set. They are sorted out before any sets are moved.
     single = hash_bitmap(firsts, F.xxhash64("doc"))
-    counts = _index_lists(texts, single, shingle_words, min_percent).groupBy("list").agg(F.count("list").alias("sets"))
-    several = materialized(counts.where("sets > 1").select("list"))
+    several = materialized(_lists_of_several(texts, single, shingle_words, min_percent))
     listed = materialized(_index_lists(texts, single, shingle_words, min_percent, several))
     leaders = listed.groupBy("list").agg(F.min("set").alias("leader"), F.max("set").alias("last")).where("leader < last")
     met = listed.join(leaders.select("list", "leader"), "list").select("leader", "set").distinct()

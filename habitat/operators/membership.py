@@ -1,6 +1,6 @@
 """Tests for membership in large sets of keys that need no join.
 
-A bitmap of a fixed size holds the hashes of all keys. It never misses a key and
+A bitmap of a bounded size holds the hashes of all keys. It never misses a key and
 seldom takes another value for one, so it tells which rows a join or an
 aggregation can do without.
 """
@@ -13,15 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _FILTER_BITS = 1 << 26
+_LARGEST_FILTER_BITS = 1 << 29
 _BITMAP_BITS = 1 << 15
 
 
-def hash_bitmap(keys: DataFrame, hashed: Column) -> np.ndarray:
-    """A bitmap, of a fixed size of 8 MB, in which ``may_contain`` finds the 64-bit hashes of all ``keys``."""
-    slot = F.pmod(hashed, F.lit(_FILTER_BITS))
+def hash_bitmap(keys: DataFrame, hashed: Column, count: int = 0) -> np.ndarray:
+    """A bitmap in which ``may_contain`` finds the 64-bit hashes of all ``keys``.
+
+    It has 8 MB, and up to 64 MB where ``count`` says that there are very many keys.
+    """
+    size = min(max(_FILTER_BITS, 1 << (8 * count).bit_length()), _LARGEST_FILTER_BITS)
+    slot = F.pmod(hashed, F.lit(size))
     maps = keys.select((slot / _BITMAP_BITS).cast("int").alias("part"), (slot % _BITMAP_BITS).alias("bit"))
     parts = maps.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect()
-    bits = np.zeros(_FILTER_BITS // 8, np.uint8).reshape(-1, _BITMAP_BITS // 8)
+    bits = np.zeros(size // 8, np.uint8).reshape(-1, _BITMAP_BITS // 8)
     for part in parts:
         bits[part["part"]] = np.frombuffer(part["bits"], np.uint8)
     return bits.ravel()
@@ -29,7 +34,7 @@ def hash_bitmap(keys: DataFrame, hashed: Column) -> np.ndarray:
 
 def may_contain(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each hash may be one of the bitmap's keys; true for all that are."""
-    places = hashes % _FILTER_BITS
+    places = hashes % (8 * len(bitmap))
     return bitmap[places >> 3] >> (places & 7).astype(np.uint8) & 1 == 1
 
 

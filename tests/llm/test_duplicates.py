@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from habitat.llm import decontaminate, jaccard, repeats
+from habitat.llm.words import text_runs
 
 DOCUMENT = "doc_id bigint, text string, _shard string"
 ODD = [(1000, None), (1001, ""), (1002, " \n"), (1003, "a"), (1004, "A b"), (1005, "a"), (1006, "é" * 60)]
@@ -58,6 +59,26 @@ def near_copies(seed=5):
     return rows + ODD
 
 
+def test_index_lists_of_several_sets_are_found_from_packed_hashes(spark):
+    rows = near_copies()
+    texts = frame(spark, rows).selectExpr("doc_id as doc", "text")
+    everything = np.full(1 << 10, 255, np.uint8)
+    held = {}
+    for _, offsets, data in text_runs(pa.array([text for _, text in rows])):
+        lists = jaccard.block_lists(*jaccard.shingle_sets(offsets, data, 3), 80)
+        for name in lists.values.to_pylist():
+            held[name] = held.get(name, 0) + 1
+    found = jaccard._lists_of_several(texts, everything, 3, 80)
+    assert sorted(r["list"] for r in found.collect()) == sorted(name % (1 << 32) for name, sets in held.items() if sets > 1)
+
+
+def test_many_lists_travel_in_few_bytes():
+    lists = np.random.default_rng(1).integers(-(1 << 63), 1 << 63, 50_000)
+    packed = jaccard._packed_by_bucket(np.concatenate([lists, np.repeat(lists[:1], 1000)]), 7)
+    assert packed.num_rows == 7
+    assert sum(map(len, packed.column("halves").to_pylist())) == 4 * 50_001
+
+
 @pytest.mark.parametrize("small_family", [256, 3])
 def test_groups_equal_brute_force(spark, monkeypatch, small_family):
     monkeypatch.setattr(jaccard, "SMALL_FAMILY", small_family)
