@@ -14,18 +14,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitat.functions import reference_sql as R
-from habitat.functions.cleaning import department_of, strict_date
+from habitat.functions.cleaning import decimal_text, department_of, strict_date
 from habitat.functions.documents import parse_profile, profile_field
 from habitat.operators.percentiles import nearest_rank
 from habitat.plans.market import DISTINCT_MUTATIONS_SQL, distinct_mutations
 
 INCOME = ("stat_population", "Revenu moyen")
 BASE_QUARTER = date(2022, 1, 1)
+HOME_COLUMNS = ("date_text", "valeur_fonciere", "postal_code", "houses")
 
 
-def homes_sold(mutations: DataFrame) -> DataFrame:
-    """Transfers of one house or flat with a price above 0."""
-    return distinct_mutations(mutations).where("houses + flats = 1 and valeur_fonciere > 0")
+def home_lines(mutations: DataFrame, surfaces: bool = True) -> DataFrame:
+    """Sale lines that say something about a home: houses, flats and, for ``surfaces``, whatever has a built one."""
+    counts = F.col("type_local").isin("Maison", "Appartement")
+    if surfaces:
+        counts |= decimal_text("surface_reelle_bati", "decimal(10,2)", comma=False, trim=True) != 0
+    return mutations.where(counts)
+
+
+def homes_sold(mutations: DataFrame, surfaces: bool = True) -> DataFrame:
+    """Transfers of one house or flat with a price above 0; ``built_surface`` only with ``surfaces``.
+
+    Other sale lines change nothing about a home, so they are left out before transfers are rebuilt.
+    """
+    homes = distinct_mutations(home_lines(mutations, surfaces)).where("houses + flats = 1 and valeur_fonciere > 0")
+    return homes.select(*HOME_COLUMNS, *(["built_surface"] if surfaces else []))
 
 
 def town_incomes(city_profiles: DataFrame) -> DataFrame:

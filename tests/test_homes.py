@@ -37,6 +37,21 @@ def test_affordability_counts_each_home_once(spark):
     assert found[0]["years_of_income"] == pytest.approx(200000 / 31368)
 
 
+def test_only_lines_that_bear_on_homes_are_gathered(spark):
+    lines = B.sales(spark, [
+        sale("1400.0", "01/02/2022", "1,00", surface="10"), sale("1400.0", "01/02/2022", "1,00", surface="20", kind="Appartement"),
+        sale("1400.0", "01/02/2022", "1,00", surface="30", kind="Local"), sale("1400.0", "01/02/2022", "1,00", surface="0", kind="Local"),
+        sale("1400.0", "01/02/2022", "1,00", surface=None, kind=None), sale("1400.0", "01/02/2022", "1,00", surface="40", kind=None),
+    ])
+    held = {s: sorted(r[0] for r in homes.home_lines(lines, s).select("surface_reelle_bati").collect()) for s in (True, False)}
+    assert held == {True: ["10", "20", "30", "40"], False: ["10", "20"]}
+
+
+def test_surface_of_a_home_includes_other_lines_of_its_sale(spark):
+    lines = [sale("1400.0", "01/02/2022", "9,00", surface=s, kind=k) for s, k in (("70", "Maison"), ("30", "Local"), (None, None))]
+    assert [float(r["built_surface"]) for r in homes.homes_sold(B.sales(spark, lines)).collect()] == [100]
+
+
 def test_price_index_is_the_least_squares_fit(spark):
     pick = random.Random(4)
     quarters = [date(2021 + i // 4, 1 + i % 4 * 3, 1) for i in range(8)]
