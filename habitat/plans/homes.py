@@ -51,7 +51,7 @@ def town_incomes(city_profiles: DataFrame) -> DataFrame:
 
 def home_affordability(city_profiles: DataFrame, mutations: DataFrame) -> DataFrame:
     """Years of mean local income that the median home costs, per town with both figures."""
-    homes = homes_sold(mutations).where("postal_code is not null")
+    homes = homes_sold(mutations, surfaces=False).where("postal_code is not null")
     medians = nearest_rank(homes, ["postal_code"], "valeur_fonciere", {"median_price": 50}, "homes")
     years = F.col("median_price").cast("double") / F.col("income")
     return (
