@@ -6,7 +6,9 @@ The join uses relations between sets at two levels.
 more than the number of shingles in which two sets of a size class may differ.
 Linked sets then agree on the whole content of at least one block, so a set is
 listed under the content of its blocks, and a list skips every set that differs
-anywhere in its block.
+anywhere in its block. There are some more blocks than that, so linked sets are
+together in several lists. A set can therefore stay out of all but one of as many
+of its lists, the longest ones, and sets that only share a passage seldom meet.
 
 *Counts.* Each set also has a sketch, the counts of its shingles in equal ranges
 of hashes. The counts of two sets differ by no more than the sets do, so sets
@@ -24,7 +26,7 @@ expanded into pairs, and equal sets count once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,11 @@ MIN_PERCENT = 80
 
 # Families of at most so many sets are compared within one task.
 SMALL_FAMILY = 256
+# Sketches are compared within one task for families of up to so many, and so many ranges in all for its pairs of sets.
+SKETCHED_FAMILY = 2048
+_SKETCH_WORK = 1 << 31
+# Index lists of so many sets are long: sets stay out of them first.
+LONG_LIST = 8
 
 _BLOCK_ITEMS = 1 << 14
 _CLASS_GROWTH = 1.25
@@ -106,8 +113,15 @@ class SizeClasses:
         return np.searchsorted(self.tops, sizes), np.searchsorted(self.tops, sizes * 100 // self.percent)
 
 
-def block_lists(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> pa.ListArray:
-    """For each set, the index lists it belongs to: hashes of (class, block, content of the block)."""
+def block_lists(
+    hashes: np.ndarray, offsets: np.ndarray, percent: int, length_of: Callable[[np.ndarray], np.ndarray] | None = None
+) -> pa.ListArray:
+    """For each set, the index lists it belongs to: hashes of (class, block, content of the block).
+
+    With ``length_of``, which tells 0 for lists of a single set and more for
+    longer ones, only those of several sets are given, without the longest ones
+    that no link needs.
+    """
     sizes = np.diff(offsets)
     classes = SizeClasses(percent, int(sizes.max(initial=1)))
     first, last = classes.of(sizes)
@@ -132,16 +146,38 @@ def block_lists(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> pa.Lis
         number = np.arange(len(holder)) - np.repeat(ends - blocks, blocks)
         # Empty blocks list a set only if all the blocks in which it agrees with another could be empty.
         empty = np.bincount(holder[start == stop], minlength=len(sizes))
-        needed = (start < stop) | (empty >= classes.agreeing[np.minimum(cls, len(classes.tops) - 1)])[holder]
+        agreeing = classes.agreeing[np.minimum(cls, len(classes.tops) - 1)]
+        needed = (start < stop) | (empty >= agreeing)[holder]
         label = mixed(cls[holder].astype(np.uint64) << np.uint64(32) | number.astype(np.uint64))
-        found.append(mixed(sums[stop] - sums[start] + label)[needed])
-        owners.append(holder[needed])
+        lists, holder = mixed(sums[stop] - sums[start] + label)[needed], holder[needed]
+        if length_of:
+            # Linked sets share so many lists and one more, as empty blocks may be among those in which they agree.
+            spare = np.where(empty < agreeing, agreeing - empty - 1, 0)
+            lists, holder = _without_longest(lists, holder, length_of(lists), spare)
+        found.append(lists)
+        owners.append(holder)
     owners_all = np.concatenate(owners)
     order = np.argsort(owners_all, kind="stable")
     starts = np.searchsorted(owners_all[order], np.arange(len(sizes) + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate(found)[order].view(np.int64)))
 
 
+def _without_longest(
+    lists: np.ndarray, holder: np.ndarray, length: np.ndarray, spare: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The lists with a ``length``, and their holders, without the last ``spare`` ones of each holder.
+
+    All holders put lists in the same order, the shortest first. So of the lists
+    that two of them share, both keep the first one unless all of them are spare.
+    """
+    several = np.flatnonzero(length)
+    order = several[np.lexsort((lists[several], length[several], holder[several]))]
+    lists, holder = lists[order], holder[order]
+    ends = np.cumsum(np.bincount(holder, minlength=len(spare)))
+    kept = np.arange(len(holder)) < (ends - spare)[holder]
+    return lists[kept], holder[kept]
+
+
 def _packed_by_bucket(lists: np.ndarray, buckets: int) -> pa.RecordBatch:
     """The second half of each list's hash, packed by ``bucket``, which its first half tells; at most two of each list."""
     lists = np.sort(lists.view(np.uint64))
@@ -155,13 +191,15 @@ def _packed_by_bucket(lists: np.ndarray, buckets: int) -> pa.RecordBatch:
 
 
 def _repeated(bucket: pa.Table) -> pa.Table:
-    """What occurs more than once in a bucket."""
-    halves = np.sort(np.frombuffer(b"".join(bucket.column("halves").to_pylist()), np.uint32))
-    return pa.table({"list": np.unique(halves[1:][halves[1:] == halves[:-1]]).astype(np.int64)})
+    """What occurs more than once in a bucket, and how often."""
+    halves, copies = np.unique(np.frombuffer(b"".join(bucket.column("halves").to_pylist()), np.uint32), return_counts=True)
+    return pa.table({"list": halves[copies > 1].astype(np.int64), "copies": copies[copies > 1]})
 
 
 def _lists_of_several(documents: DataFrame, firsts: np.ndarray, length: int, percent: int) -> DataFrame:
-    """(``list``) with the second half of the hash of every index list that has several sets.
+    """(``list``, ``copies``) with the second half of the hash of every index list that has several sets.
+
+    ``copies`` grows with the number of sets but may stay behind it.
 
     Nearly all lists have one set, and there are about as many as shingles. So
     they travel as packed halves of hashes, not as rows. A list that is taken
@@ -185,11 +223,11 @@ def _lists_of_several(documents: DataFrame, firsts: np.ndarray, length: int, per
             yield _packed_by_bucket(np.concatenate(held), buckets)
 
     found = documents.select(F.xxhash64("doc").alias("doc"), "text").mapInArrow(scan, "bucket int, halves binary")
-    return found.groupBy("bucket").applyInArrow(_repeated, "list bigint")
+    return found.groupBy("bucket").applyInArrow(_repeated, "list bigint, copies bigint")
 
 
 def _index_lists(documents: DataFrame, firsts: np.ndarray, length: int, percent: int, among: DataFrame) -> DataFrame:
-    """(``set``, ``list``) of each set and index list; only of lists that may be ``among`` those given.
+    """(``set``, ``list``) of the sets and index lists in which all linked ones meet; only of lists that may be ``among`` those given.
 
     Copies of a text are in the same lists, so documents that the bitmap of
     ``firsts`` rules out are passed over.
@@ -197,17 +235,19 @@ def _index_lists(documents: DataFrame, firsts: np.ndarray, length: int, percent:
     context = documents.sparkSession.sparkContext
     read = context.broadcast(firsts)
     wanted = context.broadcast(hash_bitmap(among, F.col("list"), among.count()))
+    long = context.broadcast(hash_bitmap(among.where(F.col("copies") >= LONG_LIST), F.col("list")))
+
+    def length_of(lists: np.ndarray) -> np.ndarray:
+        values = lists.view(np.int64)
+        several = may_contain(wanted.value, values)
+        return several + (several & may_contain(long.value, values)).astype(np.int8)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(may_contain(read.value, batch.column("doc").to_numpy())))
             for _, offsets, data in text_runs(batch.column("text")):
                 hashes, bounds = shingle_sets(offsets, data, length)
-                lists = block_lists(hashes, bounds, percent)
-                values = lists.values.to_numpy()
-                kept = may_contain(wanted.value, values)
-                ends = np.append(0, np.cumsum(kept))[lists.offsets.to_numpy()]
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[kept]))
+                lists = block_lists(hashes, bounds, percent, length_of)
                 yield pa.RecordBatch.from_arrays([pa.array(set_ids(hashes, bounds)), lists], ["set", "lists"])
 
     found = documents.select(F.xxhash64("doc").alias("doc"), "text").mapInArrow(scan, "set bigint, lists array<bigint>")
@@ -272,11 +312,11 @@ def _first_connected(linked: np.ndarray) -> np.ndarray:
 
 
 def _possible_links(family: pa.Table, percent: int) -> pa.Table:
-    """(``family``, ``set``) of the parts of a small family that sketches connect, each named by its smallest set."""
+    """(``family``, ``set``) of the parts of a family that sketches connect, each named by its smallest set."""
     sets, first = np.unique(family.column("set").to_numpy(), return_index=True)
     sizes = family.column("size").to_numpy()[first]
     held = [np.frombuffer(s, np.uint8) for s in family.column("sketch").take(pa.array(first)).to_pylist()]
-    ranges = min(map(len, held))
+    ranges = min(*map(len, held), 1 << (_SKETCH_WORK // len(sets) ** 2).bit_length() - 1)
     apart = np.zeros((len(sets), len(sets)), np.int64)
     for start in range(0, ranges, _BLOCK_ITEMS):
         stop = min(start + _BLOCK_ITEMS, ranges)
@@ -293,7 +333,7 @@ def _possible_links(family: pa.Table, percent: int) -> pa.Table:
 
 
 def _possible_families(members: DataFrame, profiles: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
-    """(``family``, ``set``) of smaller families that hold every link of the small families ``members``.
+    """(``family``, ``set``) of smaller families that hold every link of the families ``members``, of at most ``SKETCHED_FAMILY`` sets.
 
     Families whose sets all lie in one other family are left out.
     """
@@ -437,8 +477,8 @@ def similar_groups(
     met = listed.join(leaders.select("list", "leader"), "list").select("leader", "set").distinct()
     met = _with_members(materialized(met.withColumnRenamed("leader", "family")))
 
-    possible = _possible_families(met.where(F.col("members") <= SMALL_FAMILY), profiles, firsts, min_percent)
-    large = met.where(F.col("members") > SMALL_FAMILY).select("family", "set")
+    possible = _possible_families(met.where(F.col("members") <= SKETCHED_FAMILY), profiles, firsts, min_percent)
+    large = met.where(F.col("members") > SKETCHED_FAMILY).select("family", "set")
     families = _with_members(materialized(possible.unionByName(large).distinct()))
     wanted = materialized(firsts.join(families.select("set").distinct(), "set"))
     contents = materialized(_contents(texts, wanted, shingle_words))

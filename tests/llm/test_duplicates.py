@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from hashlib import sha256
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +73,31 @@ def test_index_lists_of_several_sets_are_found_from_packed_hashes(spark):
     assert sorted(r["list"] for r in found.collect()) == sorted(name % (1 << 32) for name, sets in held.items() if sets > 1)
 
 
+def test_linked_sets_keep_a_common_index_list():
+    texts = [text for _, text in near_copies(7)]
+    _, offsets, data = next(text_runs(pa.array(texts)))
+    hashes, bounds = jaccard.shingle_sets(offsets, data, 1)
+    sets = [set(hashes[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:])]
+    lists = jaccard.block_lists(hashes, bounds, 70, lambda names: 1 + names % np.uint64(3)).to_pylist()
+    everywhere = jaccard.block_lists(hashes, bounds, 70).to_pylist()
+    assert sum(map(len, lists)) < sum(map(len, everywhere))
+    for a, b in combinations(range(len(sets)), 2):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= 70 * len(sets[a] | sets[b]):
+            assert set(lists[a]) & set(lists[b])
+
+
+def test_a_common_passage_brings_few_sets_together(spark):
+    # Made-up texts: a seventh of each is the same.
+    pick = random.Random(3)
+    passage = " ".join(f"p{i}" for i in range(40))
+    rows = [(i, passage + "".join(f" w{pick.randrange(10**6)}" for _ in range(240))) for i in range(300)]
+    texts = frame(spark, rows).selectExpr("doc_id as doc", "text")
+    everything = np.full(1 << 10, 255, np.uint8)
+    several = jaccard._lists_of_several(texts, everything, 3, 80)
+    assert several.count() > 0
+    assert jaccard._index_lists(texts, everything, 3, 80, several).select("set").distinct().count() < 60
+
+
 def test_many_lists_travel_in_few_bytes():
     lists = np.random.default_rng(1).integers(-(1 << 63), 1 << 63, 50_000)
     packed = jaccard._packed_by_bucket(np.concatenate([lists, np.repeat(lists[:1], 1000)]), 7)
