@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 _FILTER_BITS = 1 << 26
 _LARGEST_FILTER_BITS = 1 << 29
 _BITMAP_BITS = 1 << 15
+_SPARSE = 128
 
 
 def hash_bitmap(keys: DataFrame, hashed: Column, count: int = 0) -> np.ndarray:
     """A bitmap in which ``may_contain`` finds the 64-bit hashes of all ``keys``.
 
-    It has 8 MB, and up to 64 MB where ``count`` says that there are very many keys.
+    It has at most 8 MB, and up to 64 MB where ``count`` says that there are very many keys.
     """
     size = min(max(_FILTER_BITS, 1 << (8 * count).bit_length()), _LARGEST_FILTER_BITS)
     slot = F.pmod(hashed, F.lit(size))
@@ -29,7 +30,18 @@ def hash_bitmap(keys: DataFrame, hashed: Column, count: int = 0) -> np.ndarray:
     bits = np.zeros(size // 8, np.uint8).reshape(-1, _BITMAP_BITS // 8)
     for part in parts:
         bits[part["part"]] = np.frombuffer(part["bits"], np.uint8)
-    return bits.ravel()
+    return _halved_while_sparse(bits.ravel())
+
+
+def _halved_while_sparse(bitmap: np.ndarray) -> np.ndarray:
+    """A smaller bitmap of the same keys in which still less than one bit of ``_SPARSE`` is set.
+
+    Every task's machine keeps a copy of a bitmap, which for few keys would be larger than the rows it spares.
+    """
+    held = int(np.bitwise_count(bitmap).sum(dtype=np.int64))
+    while len(bitmap) > _BITMAP_BITS // 8 and held * _SPARSE < 4 * len(bitmap):
+        bitmap = bitmap[: len(bitmap) // 2] | bitmap[len(bitmap) // 2 :]
+    return bitmap
 
 
 def may_contain(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:

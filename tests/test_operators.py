@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from habitat.operators import components, numbering
 from habitat.operators.components import bipartite_components
-from habitat.operators.membership import maybe_repeated
+from habitat.operators.membership import hash_bitmap, may_contain, maybe_repeated
 from habitat.operators.numbering import number_by_content, number_in_order
 from habitat.operators.percentiles import nearest_rank
 
@@ -99,6 +100,14 @@ def test_numbering_by_content_takes_more_tasks_for_more_rows(spark, monkeypatch)
     assert sorted(r["id"] for r in found.collect()) == list(range(1, 3001))
 
 
+def test_a_bitmap_of_few_keys_is_small_and_misses_none(spark):
+    keys = spark.range(-500, 500).select(F.xxhash64("id").alias("key"))
+    bitmap = hash_bitmap(keys, F.col("key"))
+    assert len(bitmap) < 1 << 16
+    assert may_contain(bitmap, np.array([r["key"] for r in keys.collect()])).all()
+    assert may_contain(bitmap, np.random.default_rng(1).integers(-(1 << 63), 1 << 63, 1000)).sum() < 50
+
+
 def test_only_repeated_rows_are_taken_for_repeated(spark):
     row = (F.col("id") % 900).alias("a"), F.when(F.col("id") % 900 > 4, "x").alias("b")
     rows = spark.range(905).select(*row)
