@@ -10,11 +10,12 @@ one document has cannot repeat and stay where they are.
 
 *Merging.* The other stretches are gathered by anchor, equal ones once. What
 has the same anchor but differs is one collection whose transforms are merged:
-the suffixes of all stretches are interleaved, and each refinement pulls the
-interleave through the transform (the bytes before each suffix), after which it
-is right for two more bytes. No suffixes are compared. Where neighbours in the
-interleave still agree after ``LENGTH`` bytes lies a repeated interval, and the
-smallest id in it decides for all its strings.
+the suffixes behind all its strings are interleaved, and each refinement pulls
+the interleave through the transform (the bytes before each suffix), after which
+it is right for two more bytes. No suffixes are compared. A suffix that no other
+one agrees with leaves the interleave, so texts that share little more than an
+anchor cost little. Where neighbours still agree after ``LENGTH`` bytes lies a
+repeated interval, and the smallest id in it decides for all its strings.
 
 *Frequent anchors.* An anchor with very many different stretches around it, as
 in a common line amid differing text, would fill one task. Its stretches are
@@ -44,7 +45,7 @@ SHARD_BYTES = 4 << 20
 # It has about 700 different stretches.
 FREQUENT = 240
 
-_PLACE_BITS = np.uint64(28)
+_PLACES = np.uint64((1 << 28) - 1)
 _BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
 _NEVER = np.iinfo(np.int64).max
 
@@ -80,9 +81,11 @@ def _stretches(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTES[data] * up[: len(data)], out=sums[1:])
     count = len(data) - ANCHOR + 1
-    hashes = mixed((sums[ANCHOR:] - sums[:count]) * down[:count])
+    hashes = sums[ANCHOR:] - sums[:count]
+    hashes *= down[:count]
     # The hash first, then the place: the leftmost of the smallest.
-    least = (hashes >> _PLACE_BITS << _PLACE_BITS) | np.arange(count, dtype=np.uint64)
+    least = hashes & ~_PLACES
+    least |= np.arange(count, dtype=np.uint64)
     width, wanted = 1, LENGTH - ANCHOR + 1
     while width < wanted:
         step = min(width, wanted - width)
@@ -91,12 +94,16 @@ def _stretches(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
     inside = np.ones(len(least), bool)
     ends = (offsets[1:, None] - np.arange(1, LENGTH)).ravel()
     inside[ends[(ends >= 0) & (ends < len(least))]] = False
-    strings = np.flatnonzero(inside)
-    place = (least[strings] & np.uint64((1 << int(_PLACE_BITS)) - 1)).astype(np.int64)
-    new = np.flatnonzero(np.diff(place, prepend=-1))
-    first, number = strings[new], np.diff(new, append=len(strings))
+    new = inside.copy()
+    new[1:] &= (least[1:] != least[:-1]) | ~inside[:-1]
+    first = np.flatnonzero(new)
+    # A stretch ends where the next one begins or its text has no more strings.
+    ends = inside.copy()
+    ends[:-1] &= new[1:] | ~inside[1:]
+    number = np.flatnonzero(ends) + 1 - first
+    place = (least[first] & _PLACES).astype(np.int64)
     content = mixed((sums[first + number + LENGTH - 1] - sums[first]) * down[first] + number.astype(np.uint64))
-    return first, number, hashes[place[new]], content
+    return first, number, mixed(hashes[place]), content
 
 
 def _grouped(values: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -239,28 +246,36 @@ def _stretch_lists(shard: pa.Table, flags: pa.Table, number: int, buckets: int)
     )
 
 
-def interleaved_minima(data: np.ndarray, first: np.ndarray, count: np.ndarray, ids: np.ndarray) -> np.ndarray:
+def interleaved_minima(data: np.ndarray, first: np.ndarray, count: np.ndarray, ids: np.ndarray, anchor: np.ndarray) -> np.ndarray:
     """For every string of every stretch, the smallest id that has an equal string.
 
-    ``data`` holds the stretches one after another: ``count`` strings each, from ``first`` on.
+    ``data`` holds the stretches one after another: ``count`` strings each, from
+    ``first`` on. Only stretches with equal numbers in ``anchor`` share strings.
     """
-    size = len(data)
-    before = np.roll(data, 2).astype(np.uint16) << np.uint16(8) | np.roll(data, 1)
-    order, block = np.arange(size, dtype=np.int32), np.zeros(size, np.int32)
+    out = np.repeat(ids, count)
+    pairs = data[:-1].astype(np.uint16) << np.uint16(8) | data[1:]
+    # The interleave holds the suffixes behind the strings, first in the order of their anchors, and goes backwards.
+    string = np.arange(len(out), dtype=np.int32)
+    suffix = (string + np.repeat(first - np.cumsum(count) + count, count) + LENGTH).astype(np.int32)
+    block = np.repeat(anchor, count).astype(np.int32)
+    turn = np.argsort(block, kind="stable")
+    string, suffix, block = string[turn], suffix[turn], block[turn]
     for _ in range(LENGTH // 2):
-        symbols = before[order]
+        suffix -= 2
+        symbols = pairs[suffix]
         turn = np.argsort(symbols, kind="stable")
-        symbols, block, order = symbols[turn], block[turn], (order[turn] - 2) % size
-        differs = np.zeros(size, np.int32)
-        differs[1:] = (symbols[1:] != symbols[:-1]) | (block[1:] != block[:-1])
-        block = np.cumsum(differs, dtype=np.int32)
-    holder = np.full(size, _NEVER)
-    strings = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
-    holder[strings] = np.repeat(ids, count)
-    least = np.minimum.reduceat(holder[order], np.flatnonzero(np.diff(block, prepend=-1)))
-    out = np.empty(size, np.int64)
-    out[order] = least[block]
-    return out[strings]
+        symbols, block = symbols[turn], block[turn]
+        new = np.ones(len(turn) + 1, bool)
+        new[1:-1] = (symbols[1:] != symbols[:-1]) | (block[1:] != block[:-1])
+        # What is alone in its block stays alone, however many bytes are put before it.
+        several = np.flatnonzero(~(new[:-1] & new[1:]))
+        turn, block = turn[several], np.cumsum(new[:-1], dtype=np.int32)[several]
+        string, suffix = string[turn], suffix[turn]
+        if not len(string):
+            return out
+    starts = np.flatnonzero(np.diff(block, prepend=-1))
+    out[string] = np.repeat(np.minimum.reduceat(out[string], starts), np.diff(starts, append=len(string)))
+    return out
 
 
 def _merged(lists: pa.Table) -> pa.Table:
@@ -286,7 +301,7 @@ def _merged(lists: pa.Table) -> pa.Table:
     if len(several):
         chosen, length = sample[several], sizes[sample[several]]
         texts = _take(data, first[chosen], length)
-        minima = interleaved_minima(texts, np.cumsum(length) - length, own[several], smallest[several])
+        minima = interleaved_minima(texts, np.cumsum(length) - length, own[several], smallest[several], kind[several])
         answers[_take(np.arange(len(answers)), starts[several], own[several])] = minima
     packed, at = [], 0
     for size in [len(c) for c in lists.column("counts").to_pylist()]:

@@ -174,6 +174,24 @@ def test_a_common_line_spreads_over_tasks():
     assert load.max() < 3 * load.mean()
 
 
+def test_texts_that_share_only_an_anchor_leave_the_merge_early(monkeypatch):
+    count, strings = 2000, 35
+    texts = np.random.default_rng(5).integers(97, 123, (count, strings + repeats.LENGTH - 1), np.uint8)
+    texts[:, 34:50] = np.frombuffer(b"all rights reser", np.uint8)
+    columns = {
+        "anchors": np.zeros(count, np.uint32),
+        "contents": np.arange(count, dtype=np.uint64),
+        "counts": np.full(count, strings, np.uint8),
+        "ids": np.arange(count),
+        "texts": texts,
+    }
+    sizes, argsort = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda a, **how: sizes.append(len(a)) or argsort(a, **how))
+    merged = repeats._merged(pa.table({"shard": [0], "bucket": [0], **{k: [v.tobytes()] for k, v in columns.items()}}))
+    assert (repeats._unpacked(merged["runs"][0].as_py()) == np.repeat(np.arange(count), strings)).all()
+    assert sum(sizes) < 10 * count * strings
+
+
 def test_whole_characters_stay_readable(spark):
     shared = "é" * 40
     rows = [(1, "x" + shared), (2, "ab" + shared + "c")]
