@@ -12,7 +12,7 @@ from habitat.operators import components, numbering
 from habitat.operators.components import bipartite_components
 from habitat.operators.membership import hash_bitmap, may_contain, maybe_repeated
 from habitat.operators.numbering import number_by_content, number_in_order
-from habitat.operators.percentiles import nearest_rank
+from habitat.operators.percentiles import group_positions, nearest_rank
 
 
 def test_ordered_numbers_are_consecutive_and_follow_the_order(spark):
@@ -50,6 +50,27 @@ def test_nearest_rank_matches_brute_force(spark):
         assert got[g]["lines"] == n
 
 
+def test_positions_keep_null_groups_null_values_and_repeats(spark):
+    # With 2 tasks the group "big" is cut into slices and the others stay whole.
+    rows = [("big", "x", i % 70) for i in range(200)] + [("big", "x", None)] * 2
+    rows += [(None, "x", 3), (None, None, 5), (None, None, None), (None, None, 5), ("a", None, 1)]
+    got = {}
+    for r in group_positions(spark.createDataFrame(rows, "g string, h string, v int"), ["g", "h"], "v", 2).collect():
+        got.setdefault((r["g"], r["h"]), []).append((r["_upto"], r["v"], r["_c"], r["_n"]))
+    for group in {(g, h) for g, h, _ in rows}:
+        values = sorted((v for g, h, v in rows if (g, h) == group), key=lambda v: (v is not None, v))
+        last = {v: i for i, v in enumerate(values, 1)}
+        assert sorted(got.pop(group)) == [(i, v, values.count(v), len(values)) for v, i in last.items()]
+    assert not got
+
+
+def test_groups_of_a_common_size_are_moved_once_after_counting(spark):
+    df = spark.range(4000).select((F.col("id") % 400).alias("g"), F.col("id").alias("v"))
+    plan = group_positions(df, ["g"], "v")._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(moved) == 1
+
+
 def test_components_match_union_find(spark):
     rnd = random.Random(11)
     edges = [(f"p{rnd.randint(0, 60)}", f"i{rnd.randint(0, 60)}") for _ in range(80)] + [("p99", None)]
