implausible_sale_prices: send medians to the sale lines

Symptom: the query shuffled over three times as much as its sale lines take on disk.
Evidence: on 0.08 GB of sales, 159 of 272 MB written were the sale lines themselves, moved to meet about 500 medians because Spark expected that table to be large.
Fix: the medians, one per department and kind of property, are broadcast, so the lines stay where they are read and a frequent kind isn't gathered anywhere.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 704 -> 643 s, shuffle 1.90 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2960 -> 2530 s, shuffle 10.63 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 3.00 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 369 -> 470 MB; with hot keys, at 1 GB of input CPU 757 -> 542 s, shuffle 1.91 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -224,8 +224,8 @@ def derive_department(communes: DataFrame) -> DataFrame:
 def implausible_sale_prices(mutations: DataFrame, factor: int = 10) -> DataFrame:
     """Sale lines priced over ``factor`` times above or below the median of their department and kind of property.
 
-    The median is exact and found without gathering a group in one task; it then
-    joins the lines as one row per group.
+    The median is exact. There are only as many as departments times kinds of
+    property, so they are sent to the lines, which stay where they are read.
     """
     groups = ["dept_code", "type_local"]
     lines = sale_prices(mutations).where(F.col("price").isNotNull())
@@ -235,7 +235,7 @@ def implausible_sale_prices(mutations: DataFrame, factor: int = 10) -> DataFrame
         F.col("price") > F.col("median_price") * factor, "too_high"
     )
     same = [F.col(g).eqNullSafe(F.col(f"group_{g}")) for g in groups]
-    return lines.join(medians, same).withColumn("verdict", verdict).where("verdict is not null").select(
+    return lines.join(F.broadcast(medians), same).withColumn("verdict", verdict).where("verdict is not null").select(
         "date_mutation", "code_postal", "commune", "type_local", "dept_code", "price", "median_price", "verdict"
     )
 

@@ -85,3 +85,23 @@ def test_department_overview_reads_sales_through_shared_sums(spark, small_folder
     scans = [line for line in captured.getvalue().splitlines() if "FileScan parquet" in line]
     assert scans, "the plan should scan the raw tables"
     assert not any("valeur_fonciere" in line for line in scans)
+
+
+def test_sale_lines_are_not_moved_to_find_implausible_prices(spark, small_folder):
+    # As with tables that Spark takes for too large to broadcast unasked.
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = jobs.implausible_sale_prices(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_implausible_prices_keep_null_kinds_and_repeats(spark):
+    rows = [("75001", None, "100,00")] * 3 + [("75001", None, "9,99")] * 2 + [(None, "Maison", "5,00"), (None, "Maison", "5,00"), (None, "Maison", "51,00")]
+    columns = [F.lit(None).cast("string").alias(c) for c in ("date_mutation", "commune")]
+    lines = spark.createDataFrame(rows, "code_postal string, type_local string, valeur_fonciere string").select("*", *columns)
+    found = sorted((r["type_local"] or "", str(r["price"]), r["verdict"]) for r in market.implausible_sale_prices(lines).collect())
+    assert found == [("", "9.99", "too_low")] * 2 + [("Maison", "51.00", "too_high")]
